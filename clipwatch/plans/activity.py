@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from clipwatch.config import AuditConfig
 from clipwatch.functions.aggregates import count_where, lenient_sum, ratio
 from clipwatch.functions.time import seconds_between
-from clipwatch.operators.histogram import equal_width_histogram
+from clipwatch.operators.histogram import equal_width_histogram, histogram_sql
 from clipwatch.operators.sequence import previous_in_order
+from clipwatch.plans.audit import AUDIT_CTES
 from clipwatch.sources.schemas import CLEAN_CLIP_COLUMNS
 
 AVERAGE_METRICS = [
@@ -143,3 +144,61 @@ def activity_distributions(activity: DataFrame, cfg: AuditConfig) -> DataFrame:
 def clip_length_histogram(cohort_clips: DataFrame, cfg: AuditConfig) -> DataFrame:
     """Histogram of reported clip durations (seconds) of the cohort."""
     return equal_width_histogram(cohort_clips, None, "duration_seconds", cfg.histogram_bins)
+
+
+# Reference SQL (DuckDB dialect): plain per-employee windows, for comparison with the bucketed
+# DataFrame implementation.
+ACTIVITY_CTE_FRAGMENT = r""",
+gaps AS (
+  SELECT c.*,
+         CASE WHEN Clip_Start IS NOT NULL
+              THEN floor(epoch(Clip_Start))::BIGINT - floor(epoch(lag(Clip_End) OVER w))::BIGINT END AS Gap_Seconds
+  FROM cohort_clips c
+  WINDOW w AS (PARTITION BY Employee_ID, Clip_Start IS NULL ORDER BY Clip_Start, Clip_ID)
+),
+gaps_h AS (SELECT *, Gap_Seconds / 3600.0 AS Gap_Hours FROM gaps),
+emp_activity AS (
+  SELECT Employee_ID, Clips, Days_With_Footage, Footage_Hours, Gaps,
+         Clips / nullif(Days_With_Footage, 0) AS Average_Clips_per_Day,
+         Footage_Hours / nullif(Days_With_Footage, 0) AS Average_Footage_Hours_per_Day,
+         Average_Clip_Length,
+         Gaps / nullif(Days_With_Footage, 0) AS Average_Gaps_per_Day
+  FROM (
+    SELECT Employee_ID, count(*)::BIGINT AS Clips, count(DISTINCT CAST(Clip_Start AS DATE))::BIGINT AS Days_With_Footage,
+           coalesce(sum(Duration_Hours), 0)::DOUBLE AS Footage_Hours,
+           count(*) FILTER (WHERE Gap_Seconds > 900 AND Gap_Seconds < 28800)::BIGINT AS Gaps,
+           avg(Duration_Hours) AS Average_Clip_Length
+    FROM gaps GROUP BY Employee_ID)
+)"""
+
+ACTIVITY_CTES = AUDIT_CTES + ACTIVITY_CTE_FRAGMENT
+
+CLIP_GAPS_SQL = "WITH " + ACTIVITY_CTES + "\nSELECT * FROM gaps_h"
+EMPLOYEE_ACTIVITY_SQL = "WITH " + ACTIVITY_CTES + "\nSELECT * FROM emp_activity"
+FACILITY_ACTIVITY_SQL = "WITH " + ACTIVITY_CTES + r"""
+SELECT HR_Location, Staff, Clips, Footage_Hours, Clips / Staff AS Average_Clips_per_Staff,
+       Footage_Hours / Staff AS Average_Hours_per_Staff, Average_Clip_Length, g / Staff AS Average_Gaps_per_Staff
+FROM (
+  SELECT c.HR_Location, count(DISTINCT g.Employee_ID)::BIGINT AS Staff, count(DISTINCT g.Clip_ID)::BIGINT AS Clips,
+         sum(g.Duration_Hours) AS Footage_Hours, avg(g.Duration_Hours) AS Average_Clip_Length,
+         count(*) FILTER (WHERE g.Gap_Seconds > 900 AND g.Gap_Seconds < 28800) AS g
+  FROM gaps g JOIN cohort c ON c.Employee_ID = g.Employee_ID GROUP BY c.HR_Location)"""
+CLIP_SPAN_GAPS_SQL = "WITH " + AUDIT_CTES + r""",
+spans AS (
+  SELECT Employee_ID,
+         CASE WHEN Clip_Start IS NOT NULL
+              THEN floor(epoch(Clip_End))::BIGINT - floor(epoch(lag(Clip_Start) OVER w))::BIGINT END AS Span_Seconds
+  FROM cohort_clips
+  WINDOW w AS (PARTITION BY Employee_ID, Clip_Start IS NULL ORDER BY Camera_Serial_Number, Clip_Start, Clip_ID)
+)
+SELECT Employee_ID, count(*)::BIGINT AS Clips,
+       count(*) FILTER (WHERE Span_Seconds > 900 AND Span_Seconds < 28800)::BIGINT AS Gaps
+FROM spans GROUP BY Employee_ID"""
+
+
+ACTIVITY_DISTRIBUTIONS_SQL = "WITH " + ACTIVITY_CTES + histogram_sql(
+    " UNION ALL ".join(f"SELECT '{m}' AS g, {m} AS v FROM emp_activity" for m in AVERAGE_METRICS), "Metric"
+)
+CLIP_LENGTH_HISTOGRAM_SQL = "WITH " + AUDIT_CTES + histogram_sql(
+    "SELECT 0 AS g, duration_seconds AS v FROM cohort_clips", None
+)

@@ -232,3 +232,97 @@ def entity_extract(t: AuditTables, cfg: AuditConfig, employee_id: str | None = N
         )
     )
     return clips.unionByName(shifts)
+
+
+# Reference SQL (DuckDB dialect) for the audit checks; see ``prepare.CLEAN_INPUTS_CTES``.
+AUDIT_CTES = prepare.CLEAN_INPUTS_CTES + r""",
+cohort AS (
+  SELECT r.* FROM roster_clean r
+  WHERE r.HR_Job_Type IN ('Correctional', 'Correctional Supervisor')
+    AND r.HR_Location IN (SELECT site FROM facility_sites WHERE secure)
+    AND (r.Termination_Date IS NULL OR r.Termination_Date >= DATE '2019-04-01')
+    AND r.Hire_Date <= DATE '2019-01-21'
+),
+cohort_clips AS (SELECT * FROM clips_clean WHERE Employee_ID IN (SELECT Employee_ID FROM cohort)),
+cohort_shifts AS (SELECT * FROM shifts_clean WHERE Employee_ID IN (SELECT Employee_ID FROM cohort)),
+clip_ids AS (SELECT DISTINCT Employee_ID FROM clips_clean WHERE Employee_ID IS NOT NULL),
+shift_ids AS (SELECT DISTINCT Employee_ID FROM shifts_clean WHERE Employee_ID IS NOT NULL),
+orphans AS (
+  SELECT Employee_ID, 'ID not in HR system' AS Reason FROM clip_ids
+  WHERE Employee_ID NOT IN (SELECT Employee_ID FROM roster_clean)
+  UNION ALL
+  SELECT Employee_ID, 'ID not in HR system' AS Reason FROM shift_ids
+  WHERE Employee_ID NOT IN (SELECT Employee_ID FROM roster_clean)
+),
+missing AS (
+  SELECT c.*, 'Missing from footage data' AS Reason FROM cohort c
+  WHERE NOT EXISTS (SELECT 1 FROM clip_ids i WHERE i.Employee_ID = c.Employee_ID)
+  UNION ALL
+  SELECT c.*, 'Missing from shift data' AS Reason FROM cohort c
+  WHERE NOT EXISTS (SELECT 1 FROM shift_ids i WHERE i.Employee_ID = c.Employee_ID)
+),
+not_employed_roster AS (
+  SELECT Employee_ID FROM roster_clean
+  WHERE Employee_ID NOT IN (SELECT Employee_ID FROM cohort)
+    AND (Hire_Date > DATE '2019-04-21' OR Termination_Date < DATE '2019-04-01')
+),
+not_employed AS (
+  SELECT Employee_ID, 'Not employed at time of footage' AS Reason FROM not_employed_roster
+  WHERE Employee_ID IN (SELECT Employee_ID FROM clip_ids)
+  UNION ALL
+  SELECT Employee_ID, 'Not employed at time of shift' AS Reason FROM not_employed_roster
+  WHERE Employee_ID IN (SELECT Employee_ID FROM shift_ids)
+),
+label_pairs AS (
+  SELECT r.*, cr.Footage_Job_Type, sl.Shift_Job_Type, sl.Shift_Location
+  FROM roster_clean r
+  LEFT JOIN (SELECT DISTINCT Employee_ID, Footage_Job_Type FROM clips_clean) cr ON cr.Employee_ID = r.Employee_ID
+  LEFT JOIN (SELECT DISTINCT Employee_ID, Shift_Job_Type, Shift_Location FROM shifts_clean) sl
+    ON sl.Employee_ID = r.Employee_ID
+),
+mismatches AS (
+  SELECT *, 'Job Type or Location Label Mismatch' AS Reason FROM label_pairs
+  WHERE coalesce(Footage_Job_Type <> HR_Job_Type, false) OR coalesce(Footage_Job_Type <> Shift_Job_Type, false)
+     OR coalesce(HR_Job_Type <> Shift_Job_Type, false) OR coalesce(HR_Location <> Shift_Location, false)
+),
+exclusion AS (
+  SELECT DISTINCT Employee_ID FROM (
+    SELECT Employee_ID FROM orphans UNION ALL SELECT Employee_ID FROM missing
+    UNION ALL SELECT Employee_ID FROM not_employed)
+)"""
+
+ELIGIBLE_COHORT_SQL = "WITH " + AUDIT_CTES + "\nSELECT * FROM cohort"
+COHORT_CLIPS_SQL = "WITH " + AUDIT_CTES + "\nSELECT * FROM cohort_clips"
+COHORT_SHIFTS_SQL = "WITH " + AUDIT_CTES + "\nSELECT * FROM cohort_shifts"
+ORPHAN_IDS_SQL = "WITH " + AUDIT_CTES + "\nSELECT * FROM orphans"
+EXPECTED_BUT_MISSING_SQL = "WITH " + AUDIT_CTES + "\nSELECT * FROM missing"
+ACTIVE_NOT_EMPLOYED_SQL = "WITH " + AUDIT_CTES + "\nSELECT * FROM not_employed"
+LABEL_MISMATCH_SQL = (
+    "WITH " + AUDIT_CTES + "\nSELECT Employee_ID, HR_Job_Type, HR_Location, Hire_Date, Termination_Date, "
+    "Footage_Job_Type, Shift_Job_Type, Shift_Location, Reason FROM mismatches"
+)
+FOLLOWUP_LIST_SQL = "WITH " + AUDIT_CTES + r"""
+SELECT Employee_ID, Reason, NULL::VARCHAR AS HR_Job_Type, NULL::VARCHAR AS HR_Location, NULL::DATE AS Hire_Date,
+       NULL::DATE AS Termination_Date, NULL::VARCHAR AS Footage_Job_Type, NULL::VARCHAR AS Shift_Job_Type,
+       NULL::VARCHAR AS Shift_Location FROM orphans
+UNION ALL
+SELECT Employee_ID, Reason, HR_Job_Type, HR_Location, Hire_Date, Termination_Date, NULL, NULL, NULL FROM missing
+UNION ALL
+SELECT Employee_ID, Reason, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM not_employed
+UNION ALL
+SELECT Employee_ID, Reason, HR_Job_Type, HR_Location, Hire_Date, Termination_Date, Footage_Job_Type,
+       Shift_Job_Type, Shift_Location FROM mismatches"""
+QUALITY_EXCLUSION_SHARE_SQL = "WITH " + AUDIT_CTES + r"""
+SELECT count(*) FILTER (WHERE e.Employee_ID IS NOT NULL) / nullif(count(*), 0)::DOUBLE AS Clip_Share,
+       sum(c.Duration_Hours) FILTER (WHERE e.Employee_ID IS NOT NULL) / nullif(sum(c.Duration_Hours), 0) AS Hours_Share
+FROM clips_clean c LEFT JOIN exclusion e ON e.Employee_ID = c.Employee_ID"""
+TOTAL_EXCLUSION_SHARE_SQL = "WITH " + AUDIT_CTES + r"""
+SELECT 1 - (SELECT count(*) FROM cohort_clips) / nullif((SELECT count(*) FROM clips_clean), 0)::DOUBLE AS Clip_Share,
+       1 - (SELECT sum(Duration_Hours) FROM cohort_clips) / nullif((SELECT sum(Duration_Hours) FROM clips_clean), 0)
+         AS Hours_Share"""
+ENTITY_EXTRACT_SQL = "WITH " + AUDIT_CTES + r"""
+SELECT Employee_ID, 'clip' AS Kind, Clip_ID AS Record_ID, Clip_Start AS "Start", Clip_End AS "End" FROM cohort_clips
+WHERE Employee_ID = '7000001' AND Clip_Start <= TIMESTAMP '2019-04-03 00:00:00'
+UNION ALL
+SELECT Employee_ID, 'shift', Shift_ID, Shift_Start, Shift_End FROM cohort_shifts
+WHERE Employee_ID = '7000001' AND Shift_Start <= TIMESTAMP '2019-04-03 00:00:00'"""

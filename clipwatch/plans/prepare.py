@@ -72,3 +72,41 @@ def prepare_roster(raw_roster: DataFrame) -> DataFrame:
         parse_us_date("hire_date").alias("Hire_Date"),
         parse_us_date("termination_date").alias("Termination_Date"),
     ).select(*CLEAN_ROSTER_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over the raw exports registered as views under their table
+# names.  It states the same cleaning independently of the DataFrame code and is used by the tests.
+CLEAN_INPUTS_CTES = r"""
+clips_clean AS (
+  SELECT clip_id AS Clip_ID,
+         nullif(regexp_replace(employee_id, '^\s+|\s+$', '', 'g'), '') AS Employee_ID,
+         camera_serial_number AS Camera_Serial_Number,
+         employee_role AS Footage_Job_Type,
+         try_cast(trim(duration_seconds) AS DOUBLE) AS duration_seconds,
+         try_cast(trim(duration_seconds) AS DOUBLE) / 3600.0 AS Duration_Hours,
+         try_cast(regexp_replace(trim(created_date_record_start), '(Z|[+-][0-9]{2}:?[0-9]{2})$', '') AS TIMESTAMP) AS Clip_Start,
+         try_cast(regexp_replace(trim(date_record_end), '(Z|[+-][0-9]{2}:?[0-9]{2})$', '') AS TIMESTAMP) AS Clip_End,
+         uploaded_at AS Uploaded_At
+  FROM (SELECT DISTINCT * FROM camera_clips)
+),
+shifts_clean AS (
+  SELECT shift_id AS Shift_ID,
+         CAST(employee_id AS VARCHAR) AS Employee_ID,
+         job_type AS Shift_Job_Type,
+         facility AS Shift_Location,
+         try_cast(CAST(start_date AS VARCHAR) || ' ' || right(trim(start_time), 8) AS TIMESTAMP) AS Shift_Start,
+         try_cast(CAST(end_date AS VARCHAR) || ' ' || right(trim(end_time), 8) AS TIMESTAMP) AS Shift_End
+  FROM (SELECT DISTINCT * FROM shift_records)
+),
+roster_clean AS (
+  SELECT regexp_replace(employee_id, '^\s+|\s+$', '', 'g') AS Employee_ID,
+         job_type AS HR_Job_Type,
+         location AS HR_Location,
+         CAST(try_strptime(trim(hire_date), '%m/%d/%Y') AS DATE) AS Hire_Date,
+         CAST(try_strptime(trim(termination_date), '%m/%d/%Y') AS DATE) AS Termination_Date
+  FROM hr_roster
+)"""
+
+PREPARE_CLIPS_SQL = "WITH " + CLEAN_INPUTS_CTES + "\nSELECT * FROM clips_clean"
+PREPARE_SHIFTS_SQL = "WITH " + CLEAN_INPUTS_CTES + "\nSELECT * FROM shifts_clean"
+PREPARE_ROSTER_SQL = "WITH " + CLEAN_INPUTS_CTES + "\nSELECT * FROM roster_clean"

@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 
 from clipwatch.config import AuditConfig
 from clipwatch.functions.aggregates import count_where, lenient_sum, mean_where, ratio
-from clipwatch.operators.histogram import equal_width_histogram
+from clipwatch.operators.histogram import equal_width_histogram, histogram_sql
 from clipwatch.operators.intervals import split_fixed
+from clipwatch.plans.activity import ACTIVITY_CTE_FRAGMENT
+from clipwatch.plans.audit import AUDIT_CTES
 
 MULTI_CAMERA_REASON = "Assigned to multiple cameras at the same time"
 NO_SHIFT_REASON = "Missing in Shift Data"
@@ -355,3 +357,174 @@ def comparison_distributions(hour_cmp: DataFrame, shift_cmp: DataFrame, cfg: Aud
         "Employee_ID", *[F.col(m).cast("double").alias(m) for m in metrics]
     ).unpivot("Employee_ID", metrics, "Metric", "v")
     return equal_width_histogram(long, "Metric", "v", cfg.histogram_bins)
+
+
+# Reference SQL (DuckDB dialect).  Unlike the DataFrame code, it splits intervals with an hour
+# grid and a range join, so the two agree only if both implement the same semantics.
+
+HOURLY_CTES = AUDIT_CTES + r""",
+clip_secs AS (
+  SELECT Employee_ID, Camera_Serial_Number, floor(epoch(Clip_Start))::BIGINT AS s, floor(epoch(Clip_End))::BIGINT AS e
+  FROM cohort_clips WHERE Clip_Start IS NOT NULL AND Clip_End IS NOT NULL AND Clip_End > Clip_Start
+),
+shift_secs AS (
+  SELECT Employee_ID, Shift_Start, Shift_End, floor(epoch(Shift_Start))::BIGINT AS s, floor(epoch(Shift_End))::BIGINT AS e
+  FROM cohort_shifts WHERE Shift_Start IS NOT NULL AND Shift_End IS NOT NULL AND Shift_End > Shift_Start
+),
+hour_grid AS (
+  SELECT g AS h FROM (
+    SELECT min(lo) AS lo, max(hi) AS hi FROM (
+      SELECT min(s) - (min(s) % 3600) AS lo, max(e) AS hi FROM clip_secs
+      UNION ALL SELECT min(s) - (min(s) % 3600), max(e) FROM shift_secs)
+  ), generate_series(lo, hi, 3600) AS t(g)
+),
+clip_slices AS (
+  SELECT c.Employee_ID, c.Camera_Serial_Number, g.h, least(c.e, g.h + 3600) - greatest(c.s, g.h) AS secs
+  FROM clip_secs c JOIN hour_grid g ON g.h < c.e AND g.h + 3600 > c.s
+),
+footage_hours AS (
+  SELECT Employee_ID, Camera_Serial_Number, make_timestamp(h * 1000000) AS Interval_Start,
+         make_timestamp((h + 3600) * 1000000) AS Interval_End, sum(secs)::BIGINT AS Footage_Duration_Within_Interval
+  FROM clip_slices WHERE secs > 1 GROUP BY ALL
+),
+shift_slices AS (
+  SELECT c.Employee_ID, c.Shift_Start, c.Shift_End, g.h, least(c.e, g.h + 3600) - greatest(c.s, g.h) AS secs
+  FROM shift_secs c JOIN hour_grid g ON g.h < c.e AND g.h + 3600 > c.s
+),
+shift_hours AS (
+  SELECT Employee_ID, make_timestamp(h * 1000000) AS Interval_Start, make_timestamp((h + 3600) * 1000000) AS Interval_End,
+         Shift_Start, Shift_End, sum(secs)::BIGINT AS Shift_Duration_Within_Interval
+  FROM shift_slices WHERE secs > 1 GROUP BY ALL
+),
+aligned AS (
+  SELECT coalesce(f.Employee_ID, s.Employee_ID) AS Employee_ID,
+         coalesce(f.Interval_Start, s.Interval_Start) AS Interval_Start,
+         coalesce(f.Interval_End, s.Interval_End) AS Interval_End,
+         f.Camera_Serial_Number, f.Footage_Duration_Within_Interval,
+         s.Shift_Start, s.Shift_End, s.Shift_Duration_Within_Interval
+  FROM footage_hours f FULL JOIN shift_hours s
+    ON f.Employee_ID = s.Employee_ID AND f.Interval_Start = s.Interval_Start AND f.Interval_End = s.Interval_End
+),
+aligned_roster AS (
+  SELECT a.*, c.HR_Job_Type, c.HR_Location, c.Hire_Date, c.Termination_Date
+  FROM aligned a JOIN cohort c ON c.Employee_ID = a.Employee_ID
+),
+shift_cov AS (
+  SELECT Employee_ID, HR_Location, Shift_Start, sum(Shift_Duration_Within_Interval)::BIGINT AS Shift_Duration,
+         coalesce(sum(Footage_Duration_Within_Interval), 0)::BIGINT AS Footage_Within_Shift,
+         coalesce(sum(Footage_Duration_Within_Interval), 0) / sum(Shift_Duration_Within_Interval) AS Percent_of_Shift_With_Footage
+  FROM aligned_roster WHERE Shift_Start IS NOT NULL GROUP BY Employee_ID, HR_Location, Shift_Start
+),
+no_shift AS (
+  SELECT HR_Location, floor(sum(Footage_Duration_Within_Interval) / 3600)::BIGINT AS Footage_Hours_No_Shift,
+         count(DISTINCT Employee_ID)::BIGINT AS Employee_IDs_With_Missing_Shift
+  FROM aligned_roster WHERE Shift_Duration_Within_Interval IS NULL GROUP BY HR_Location
+),
+no_footage AS (
+  SELECT HR_Location, floor(sum(Shift_Duration_Within_Interval) / 3600)::BIGINT AS Shift_Hours_No_Footage,
+         count(DISTINCT Employee_ID)::BIGINT AS Employee_IDs_With_Missing_Footage
+  FROM aligned_roster WHERE Footage_Duration_Within_Interval IS NULL GROUP BY HR_Location
+),
+matrix AS (
+  SELECT HR_Location, Has_Footage, Has_Shift, Footage_Hours, Shift_Hours, Employee_IDs,
+         Footage_Hours / sum(Footage_Hours) OVER (PARTITION BY HR_Location) AS Percent_of_Total_Footage_Hours,
+         Shift_Hours / sum(Shift_Hours) OVER (PARTITION BY HR_Location) AS Percent_of_Total_Shift_Hours
+  FROM (
+    SELECT HR_Location, Footage_Duration_Within_Interval IS NOT NULL AS Has_Footage,
+           Shift_Duration_Within_Interval IS NOT NULL AS Has_Shift,
+           CASE WHEN Footage_Duration_Within_Interval IS NOT NULL THEN sum(Footage_Duration_Within_Interval) / 3600.0 END AS Footage_Hours,
+           CASE WHEN Shift_Duration_Within_Interval IS NOT NULL THEN sum(Shift_Duration_Within_Interval) / 3600.0 END AS Shift_Hours,
+           count(DISTINCT Employee_ID)::BIGINT AS Employee_IDs
+    FROM aligned_roster GROUP BY 1, 2, 3)
+),
+hour_cmp AS (
+  SELECT Employee_ID, HR_Location,
+         coalesce(sum(Footage_Duration_Within_Interval), 0) / 3600.0 AS Hours_Footage_Total,
+         count(*) FILTER (WHERE Footage_Duration_Within_Interval IS NOT NULL AND Shift_Duration_Within_Interval IS NULL)::BIGINT AS Hours_Footage_No_Shift,
+         coalesce(sum(Shift_Duration_Within_Interval), 0) / 3600.0 AS Hours_Shift_Total,
+         count(*) FILTER (WHERE Shift_Duration_Within_Interval IS NOT NULL AND Footage_Duration_Within_Interval IS NULL)::BIGINT AS Hours_Shift_No_Footage,
+         coalesce(sum(Shift_Duration_Within_Interval), 0) = 0 AS Missing_Shift_Data,
+         coalesce(sum(Footage_Duration_Within_Interval), 0) = 0 AS Missing_Camera_Data
+  FROM aligned_roster GROUP BY Employee_ID, HR_Location
+),
+shift_cmp AS (
+  SELECT Employee_ID, HR_Location,
+         count(*) FILTER (WHERE Percent_of_Shift_With_Footage = 0)::BIGINT AS Zero_Footage_Shifts,
+         avg(Percent_of_Shift_With_Footage) FILTER (WHERE Percent_of_Shift_With_Footage > 0) AS Average_Percent_of_Other_Shifts_Recorded
+  FROM shift_cov GROUP BY Employee_ID, HR_Location
+)"""
+
+CLIPS_BY_HOUR_SQL = "WITH " + HOURLY_CTES + "\nSELECT * FROM footage_hours"
+SHIFTS_BY_HOUR_SQL = "WITH " + HOURLY_CTES + "\nSELECT * FROM shift_hours"
+ALIGNED_BY_HOUR_SQL = "WITH " + HOURLY_CTES + "\nSELECT * FROM aligned_roster"
+BUCKET_OVER_CAPACITY_SQL = "WITH " + HOURLY_CTES + "\nSELECT * FROM footage_hours WHERE Footage_Duration_Within_Interval > 3601"
+MULTIPLE_DEVICES_SQL = "WITH " + HOURLY_CTES + r"""
+SELECT DISTINCT Employee_ID, 'Assigned to multiple cameras at the same time' AS Reason FROM footage_hours
+GROUP BY Employee_ID, Interval_Start HAVING count(*) > 1"""
+FOLLOWUP_LIST_COVERAGE_SQL = "WITH " + HOURLY_CTES + r"""
+SELECT DISTINCT Employee_ID, 'Assigned to multiple cameras at the same time' AS Reason FROM footage_hours
+GROUP BY Employee_ID, Interval_Start HAVING count(*) > 1
+UNION ALL
+SELECT Employee_ID, 'Missing in Shift Data' FROM cohort WHERE Employee_ID NOT IN (SELECT Employee_ID FROM shift_ids)"""
+SHIFT_COVERAGE_SQL = "WITH " + HOURLY_CTES + "\nSELECT * FROM shift_cov"
+ACTIVITY_WITHOUT_SHIFT_SQL = "WITH " + HOURLY_CTES + "\nSELECT * FROM no_shift"
+SHIFT_WITHOUT_ACTIVITY_SQL = "WITH " + HOURLY_CTES + "\nSELECT * FROM no_footage"
+MISMATCH_SUMMARY_SQL = "WITH " + HOURLY_CTES + "\nSELECT * FROM no_shift JOIN no_footage USING (HR_Location)"
+OVERLAP_MATRIX_SQL = "WITH " + HOURLY_CTES + "\nSELECT * FROM matrix"
+FACILITY_COVERAGE_SQL = "WITH " + HOURLY_CTES + r"""
+SELECT HR_Location, sum(Footage_Within_Shift) / 3600.0 AS Footage_Hours, sum(Shift_Duration) / 3600.0 AS Shift_Hours,
+       count(DISTINCT Employee_ID)::BIGINT AS Employee_IDs,
+       (sum(Footage_Within_Shift) / 3600.0) / (sum(Shift_Duration) / 3600.0) AS Percent_of_Total_Shift_Hours_Recorded
+FROM shift_cov WHERE Percent_of_Shift_With_Footage > 0 GROUP BY HR_Location"""
+EMPLOYEE_HOUR_COMPARISON_SQL = "WITH " + HOURLY_CTES + r"""
+SELECT Employee_ID, HR_Location, Hours_Footage_Total, Hours_Footage_No_Shift, Hours_Shift_Total, Hours_Shift_No_Footage,
+       Missing_Shift_Data, Missing_Camera_Data FROM hour_cmp"""
+ONE_SIDED_EMPLOYEES_SQL = "WITH " + HOURLY_CTES + r"""
+SELECT count(*) FILTER (WHERE Missing_Shift_Data)::BIGINT AS Employees_Missing_Shift_Data,
+       count(*) FILTER (WHERE Missing_Camera_Data)::BIGINT AS Employees_Missing_Camera_Data FROM hour_cmp"""
+EMPLOYEE_SHIFT_COMPARISON_SQL = "WITH " + HOURLY_CTES + "\nSELECT * FROM shift_cmp"
+COVERAGE_SHARES_SQL = "WITH " + HOURLY_CTES + r"""
+SELECT HR_Location, 'footage' AS Measure, Has_Shift AS Paired, Percent_of_Total_Footage_Hours AS Share FROM matrix WHERE Has_Footage
+UNION ALL
+SELECT HR_Location, 'shift', Has_Footage, Percent_of_Total_Shift_Hours FROM matrix WHERE Has_Shift"""
+DAILY_SITE_COVERAGE_SQL = "WITH " + HOURLY_CTES + r"""
+SELECT HR_Location, CAST(Interval_Start AS DATE) AS Day,
+       coalesce(sum(Footage_Duration_Within_Interval), 0) / 3600.0 AS Footage_Hours,
+       coalesce(sum(Shift_Duration_Within_Interval), 0) / 3600.0 AS Shift_Hours,
+       coalesce(sum(Footage_Duration_Within_Interval) FILTER (WHERE Shift_Duration_Within_Interval IS NOT NULL), 0) / 3600.0
+         AS Paired_Footage_Hours,
+       count(DISTINCT Employee_ID)::BIGINT AS Employees
+FROM aligned_roster GROUP BY 1, 2"""
+
+
+COVERAGE_DISTRIBUTIONS_SQL = "WITH " + HOURLY_CTES + histogram_sql(
+    "SELECT 'all_shifts' AS g, Percent_of_Shift_With_Footage AS v FROM shift_cov "
+    "UNION ALL SELECT 'recorded_shifts', Percent_of_Shift_With_Footage FROM shift_cov WHERE Percent_of_Shift_With_Footage > 0 "
+    "UNION ALL SELECT 'employee_mean', Average_Percent_of_Other_Shifts_Recorded FROM shift_cmp",
+    "Measure",
+)
+COMPARISON_DISTRIBUTIONS_SQL = "WITH " + HOURLY_CTES + r""",
+both_sides AS (
+  SELECT h.Employee_ID, h.Hours_Footage_No_Shift, h.Hours_Shift_No_Footage, s.Zero_Footage_Shifts,
+         s.Average_Percent_of_Other_Shifts_Recorded
+  FROM hour_cmp h LEFT JOIN shift_cmp s ON s.Employee_ID = h.Employee_ID
+  WHERE NOT h.Missing_Shift_Data AND NOT h.Missing_Camera_Data
+)""" + histogram_sql(
+    "SELECT 'Hours_Footage_No_Shift' AS g, Hours_Footage_No_Shift::DOUBLE AS v FROM both_sides "
+    "UNION ALL SELECT 'Hours_Shift_No_Footage', Hours_Shift_No_Footage::DOUBLE FROM both_sides "
+    "UNION ALL SELECT 'Zero_Footage_Shifts', Zero_Footage_Shifts::DOUBLE FROM both_sides "
+    "UNION ALL SELECT 'Average_Percent_of_Other_Shifts_Recorded', Average_Percent_of_Other_Shifts_Recorded FROM both_sides",
+    "Metric",
+)
+EMPLOYEE_SCORECARD_SQL = "WITH " + HOURLY_CTES + ACTIVITY_CTE_FRAGMENT + r"""
+, cmp AS (
+  SELECT coalesce(h.Employee_ID, s.Employee_ID) AS Employee_ID, coalesce(h.HR_Location, s.HR_Location) AS HR_Location,
+         h.Hours_Footage_Total, h.Hours_Footage_No_Shift, h.Hours_Shift_Total, h.Hours_Shift_No_Footage,
+         h.Missing_Shift_Data, h.Missing_Camera_Data, s.Zero_Footage_Shifts, s.Average_Percent_of_Other_Shifts_Recorded
+  FROM hour_cmp h FULL JOIN shift_cmp s ON s.Employee_ID = h.Employee_ID AND s.HR_Location = h.HR_Location
+)
+SELECT coalesce(c.Employee_ID, a.Employee_ID) AS Employee_ID, c.HR_Location, c.Hours_Footage_Total, c.Hours_Footage_No_Shift,
+       c.Hours_Shift_Total, c.Hours_Shift_No_Footage, c.Missing_Shift_Data, c.Missing_Camera_Data, c.Zero_Footage_Shifts,
+       c.Average_Percent_of_Other_Shifts_Recorded, a.Clips, a.Days_With_Footage, a.Footage_Hours, a.Gaps,
+       a.Average_Clips_per_Day, a.Average_Footage_Hours_per_Day, a.Average_Clip_Length, a.Average_Gaps_per_Day
+FROM cmp c FULL JOIN emp_activity a ON a.Employee_ID = c.Employee_ID"""
