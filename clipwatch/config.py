@@ -38,7 +38,7 @@ class AuditConfig:
     min_slice_seconds: int = 1
     capacity_slack_seconds: int = 1
     session_gap_seconds: int = 900
-    sweep_bucket_seconds: int = 86400
+    sweep_bucket_seconds: int = 3600
     histogram_bins: int = 30
     extract_employee_id: str = "7000001"
     extract_cutoff: dt.datetime = dt.datetime(2019, 4, 3, 0, 0, 0)

@@ -251,3 +251,49 @@ def activity_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def clip_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     a = analysis(spark, data_dir)
     return activity.clip_length_histogram(a.cohort_clips(), a.cfg)
+
+
+# --- exact interval metrics -----------------------------------------------------------------
+
+
+def time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return exact.clip_time_grid(a.cohort_clips(), a.cfg)
+
+
+def interval_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return exact.clip_hour_slices(a.cohort_clips(), a.cfg)
+
+
+def interval_split_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exact.shift_quarter_hour_slices(analysis(spark, data_dir).cohort_shifts(), 900)
+
+
+def interval_split_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exact.clip_calendar_slices(analysis(spark, data_dir).cohort_clips())
+
+
+def interval_overlap_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return exact.clip_shift_overlaps(a.cohort_clips(), a.cohort_shifts(), a.cfg)
+
+
+def exact_shift_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return exact.exact_shift_coverage(a.cohort_clips(), a.cohort_shifts(), a.cfg)
+
+
+def recorded_union_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return exact.recorded_union_coverage(a.cohort_clips(), a.cohort_shifts(), a.cfg)
+
+
+def recording_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return exact.recording_sessions(a.cohort_clips(), a.cfg)
+
+
+def concurrent_camera_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return exact.concurrent_camera_use(a.cohort_clips(), a.cfg)
