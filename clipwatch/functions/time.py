@@ -27,11 +27,13 @@ def _col(c: str | Column) -> Column:
 
 
 def epoch_seconds(ts: str | Column) -> Column:
-    """Whole seconds from the wall-clock epoch, sub-second part floored away (null stays null)."""
-    ts = _col(ts)
-    truncated = (ts - epoch_ntz()).cast("bigint")
-    # The interval cast truncates toward zero; step back one second for fractional pre-epoch values.
-    return F.when(ts < from_epoch_seconds(truncated), truncated - 1).otherwise(truncated)
+    """Whole seconds from the wall-clock epoch, sub-second part dropped (null stays null).
+
+    ``unix_timestamp`` on a ``TIMESTAMP_NTZ`` reads the value as wall clock and never consults the
+    session time zone; it is a single cheap expression, which matters because the optimizer may
+    copy it into pushed-down filters.
+    """
+    return F.unix_timestamp(_col(ts).cast("timestamp_ntz"))
 
 
 def from_epoch_seconds(secs: str | Column) -> Column:

@@ -20,7 +20,8 @@ MONDAY_ORIGIN_SECONDS = 4 * 86400
 
 
 def _valid(start: Column, end: Column) -> Column:
-    return start.isNotNull() & end.isNotNull() & (end > start)
+    # A null endpoint makes the comparison null, which the filter drops as well.
+    return end > start
 
 
 def split_fixed(
