@@ -297,3 +297,30 @@ def recording_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def concurrent_camera_use(spark: SparkSession, data_dir: str) -> DataFrame:
     a = analysis(spark, data_dir)
     return exact.concurrent_camera_use(a.cohort_clips(), a.cfg)
+
+
+# --- screening and monitoring ---------------------------------------------------------------
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screening.column_profile(prepare.prepare_clips(analysis(spark, data_dir).t.camera_clips))
+
+
+def ordered_clip_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screening.ordered_clip_listing(analysis(spark, data_dir).cohort_clips())
+
+
+def approx_staff_per_site_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return screening.approx_staff_per_site_day(a.cohort_clips(), a.cohort())
+
+
+def approx_clip_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return screening.approx_clip_length_quantiles(a.cohort_clips(), a.cohort())
+
+
+def red_flag_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    sessions = exact.recording_sessions(a.cohort_clips(), a.cfg)
+    return screening.red_flag_screen(a.cohort(), a.employee_activity(), a.aligned(), sessions, a.cfg)
