@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clipwatch.config import DEFAULT_CONFIG, AuditConfig
-from clipwatch.plans import activity, audit, exact, prepare, reconciliation, screening
+from clipwatch.plans import activity, audit, exact, ingest, prepare, reconciliation, screening, stages
 from clipwatch.sources.tables import AuditTables, load_tables
 
 
@@ -324,3 +324,54 @@ def red_flag_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     a = analysis(spark, data_dir)
     sessions = exact.recording_sessions(a.cohort_clips(), a.cfg)
     return screening.red_flag_screen(a.cohort(), a.employee_activity(), a.aligned(), sessions, a.cfg)
+
+
+# --- staged runs, ingestion and reports -----------------------------------------------------
+
+
+def audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the audit stage afresh and return its follow-up list."""
+    store = stages.default_store(spark)
+    rid = stages.run_audit(spark, data_dir, store)
+    return store.read(stages.AUDIT, "followup_list", rid)
+
+
+def activity_metrics_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the activity stage on the staged audit of these inputs; returns employee metrics."""
+    store = stages.default_store(spark)
+    rid = stages.run_activity(store, stages.ensure_audit(spark, data_dir, store))
+    return store.read(stages.ACTIVITY, "employee_activity", rid)
+
+
+def reconciliation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the reconciliation stage on the staged audit of these inputs; returns the mismatch summary."""
+    store = stages.default_store(spark)
+    rid = stages.run_reconciliation(store, stages.ensure_audit(spark, data_dir, store))
+    return store.read(stages.RECONCILIATION, "mismatch_summary", rid)
+
+
+def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run (or resume) all three stages; returns the mismatch summary."""
+    store = stages.default_store(spark)
+    runs = stages.run_full_analysis(spark, data_dir, store)
+    return store.read(stages.RECONCILIATION, "mismatch_summary", runs[stages.RECONCILIATION])
+
+
+def clip_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    accepted, _ = ingest.ingest_clips(stages.default_store(spark), analysis(spark, data_dir).t.camera_clips)
+    return accepted
+
+
+def shift_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    accepted, _ = ingest.ingest_shifts(stages.default_store(spark), analysis(spark, data_dir).t.shift_records)
+    return accepted
+
+
+def clip_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.merge_uploads_by_day(spark, stages.default_store(spark), analysis(spark, data_dir).t.camera_clips)
+
+
+def followup_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = stages.default_store(spark)
+    path = store.path("followup_report", store.new_run("followup_report"), "report")
+    return ingest.export_followup_report(spark, followup_list(spark, data_dir), path)

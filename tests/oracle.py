@@ -80,3 +80,13 @@ def assert_same(spark_df, data_dir: str, sql: str):
         for a, b in zip(sorted(rs, key=_sort_key), qs):
             assert all(_close(x, y) for x, y in zip(a, b)), (a, b)
     return len(s_rows)
+
+
+def norm_rows(rows) -> Counter:
+    """Rows as a multiset, floats rounded to 9 significant digits."""
+
+    def norm(v):
+        v = norm_value(v)
+        return float(f"{v:.9g}") if isinstance(v, float) else v
+
+    return Counter(tuple(norm(v) for v in r) for r in rows)
