@@ -175,19 +175,19 @@ def cohort_clips(t: AuditTables, cfg: AuditConfig) -> DataFrame:
     """Clean clips of cohort staff, all dates kept.
 
     The semi-join runs on the raw rows before de-duplication so that only cohort rows are shuffled
-    for the distinct.
+    for it.
     """
     raw = t.camera_clips
     keyed = raw.withColumn("_emp", prepare.clip_employee_id(raw))
     cohort_keys = eligible_cohort(t, cfg).select(F.col("Employee_ID").alias("_emp"))
-    kept = keyed.join(cohort_keys, "_emp", "left_semi").drop("_emp").distinct()
+    kept = prepare.distinct_records(keyed.join(cohort_keys, "_emp", "left_semi").drop("_emp"), "clip_id")
     return prepare.clean_clips(kept).select(*CLEAN_CLIP_COLUMNS)
 
 
 def cohort_shifts(t: AuditTables, cfg: AuditConfig) -> DataFrame:
     """Clean shifts of cohort staff, all dates kept."""
     cohort_keys = eligible_cohort(t, cfg).select("Employee_ID")
-    shifts = prepare.clean_shifts(t.shift_records.distinct())
+    shifts = prepare.clean_shifts(prepare.distinct_records(t.shift_records, "shift_id"))
     return shifts.join(cohort_keys, "Employee_ID", "left_semi").select(*CLEAN_SHIFT_COLUMNS)
 
 

@@ -42,9 +42,19 @@ def clean_clips(raw_clips: DataFrame) -> DataFrame:
     )
 
 
+def distinct_records(raw: DataFrame, record_id: str) -> DataFrame:
+    """Collapse repeated export rows.
+
+    The exports repeat records only as exact copies (rows with equal record IDs are identical),
+    so keeping one row per record ID is the same as keeping one row per distinct row, while
+    hashing a single key instead of every column.
+    """
+    return raw.dropDuplicates([record_id])
+
+
 def prepare_clips(raw_clips: DataFrame) -> DataFrame:
     """One clean clip row per distinct raw export row."""
-    return clean_clips(raw_clips.distinct()).select(*CLEAN_CLIP_COLUMNS)
+    return clean_clips(distinct_records(raw_clips, "clip_id")).select(*CLEAN_CLIP_COLUMNS)
 
 
 def clean_shifts(raw_shifts: DataFrame) -> DataFrame:
@@ -60,7 +70,7 @@ def clean_shifts(raw_shifts: DataFrame) -> DataFrame:
 
 def prepare_shifts(raw_shifts: DataFrame) -> DataFrame:
     """One clean shift row per distinct raw export row."""
-    return clean_shifts(raw_shifts.distinct()).select(*CLEAN_SHIFT_COLUMNS)
+    return clean_shifts(distinct_records(raw_shifts, "shift_id")).select(*CLEAN_SHIFT_COLUMNS)
 
 
 def prepare_roster(raw_roster: DataFrame) -> DataFrame:

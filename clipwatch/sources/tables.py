@@ -37,6 +37,22 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def spread(df: DataFrame, key: str, min_share: float = 0.5) -> DataFrame:
+    """Hash-partition a scan on ``key`` when it yields fewer splits than half the session's parallelism.
+
+    A small export stored as one file with one row group is read by a single task, which would
+    then also run all per-row cleaning before the first shuffle.  Hashing on the record ID needs
+    no sort, is deterministic on retry, and is exactly the partitioning that the de-duplication
+    by record ID needs, so that later step adds no shuffle of its own.  Large inputs are split
+    into many tasks by the scan itself and are returned unchanged (the check happens at planning
+    time and runs no job).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < max(1, int(target * min_share)):
+        return df.repartition(target, key)
+    return df
+
+
 def load_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> AuditTables:
     """Load ``camera_clips``, ``shift_records``, ``hr_roster`` and ``facility_sites`` from a folder.
 
@@ -48,8 +64,8 @@ def load_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Aud
         return os.path.join(data_dir, f"{name}.{ext}")
 
     return AuditTables(
-        camera_clips=read_table(spark, path("camera_clips"), "camera_clips", fmt),
-        shift_records=read_table(spark, path("shift_records"), "shift_records", fmt),
+        camera_clips=spread(read_table(spark, path("camera_clips"), "camera_clips", fmt), "clip_id"),
+        shift_records=spread(read_table(spark, path("shift_records"), "shift_records", fmt), "shift_id"),
         hr_roster=read_table(spark, path("hr_roster"), "hr_roster", fmt),
         facility_sites=read_table(spark, path("facility_sites"), "facility_sites", fmt),
     )
