@@ -18,8 +18,18 @@ EPOCH = dt.datetime(1970, 1, 1, 0, 0, 0)
 UTC_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 
+def ntz_literal(value: dt.datetime | dt.date | str) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal that no session time zone can shift.
+
+    A Python ``datetime`` literal becomes a zone-aware ``TIMESTAMP`` first, and casting that to
+    ``TIMESTAMP_NTZ`` would go through the session zone; text casts straight to wall clock.
+    """
+    text = value if isinstance(value, str) else value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value.isoformat()
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def epoch_ntz() -> Column:
-    return F.lit(EPOCH).cast("timestamp_ntz")
+    return ntz_literal(EPOCH)
 
 
 def _col(c: str | Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clipwatch.config import AuditConfig
 from clipwatch.functions.aggregates import count_where, ratio
 from clipwatch.functions.text import numeric_id_text
+from clipwatch.functions.time import ntz_literal
 from clipwatch.plans import prepare
 from clipwatch.sources.schemas import CLEAN_CLIP_COLUMNS, CLEAN_ROSTER_COLUMNS, CLEAN_SHIFT_COLUMNS
 from clipwatch.sources.tables import AuditTables
@@ -208,7 +209,7 @@ def total_exclusion_share(t: AuditTables, cfg: AuditConfig) -> DataFrame:
 def entity_extract(t: AuditTables, cfg: AuditConfig, employee_id: str | None = None, cutoff=None) -> DataFrame:
     """One employee's clips and shifts that start on or before a cutoff, as a case file."""
     emp = cfg.extract_employee_id if employee_id is None else employee_id
-    until = F.lit(cfg.extract_cutoff if cutoff is None else cutoff).cast("timestamp_ntz")
+    until = ntz_literal(cfg.extract_cutoff if cutoff is None else cutoff)
     clips = (
         cohort_clips(t, cfg)
         .where((F.col("Employee_ID") == F.lit(emp)) & (F.col("Clip_Start") <= until))

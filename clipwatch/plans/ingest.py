@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clipwatch.functions.time import ntz_literal
 from clipwatch.plans import prepare
 from clipwatch.plans.audit import AUDIT_CTES, FOLLOWUP_COLUMNS
 from clipwatch.sources.reports import read_report_text, write_report
@@ -103,7 +104,7 @@ def merge_uploads_by_day(spark: SparkSession, store: StageStore, raw_clips: Data
     ]
     table = None
     for day in days:
-        lo = F.lit(day).cast("timestamp_ntz")
+        lo = ntz_literal(day)
         batch_raw = raw_clips.where(
             (F.col("uploaded_at") >= lo) & (F.col("uploaded_at") < F.timestamp_add("DAY", F.lit(1), lo))
         )
