@@ -170,19 +170,14 @@ def concurrent_camera_use(cohort_clips: DataFrame, cfg: AuditConfig) -> DataFram
     slices = seconds_slices(
         cohort_clips, "Clip_Start", "Clip_End", b, ["Employee_ID", "Camera_Serial_Number", "Clip_ID"]
     )
-    total = concurrency(slices, ["Employee_ID"], "Clip_ID", b).groupBy("Employee_ID").agg(
-        F.sum("__pairs").alias("__p"), F.sum("__pair_seconds").alias("__ps")
-    )
-    same = (
-        concurrency(slices, ["Employee_ID", "Camera_Serial_Number"], "Clip_ID", b)
-        .groupBy("Employee_ID")
-        .agg(F.sum("__pairs").alias("__sp"), F.sum("__pair_seconds").alias("__sps"))
-    )
-    joined = total.join(same, "Employee_ID", "left")
-    pairs = (F.col("__p") - F.coalesce(F.col("__sp"), F.lit(0))).cast("bigint")
-    secs = (F.col("__ps") - F.coalesce(F.col("__sps"), F.lit(0))).cast("bigint")
-    return joined.select("Employee_ID", pairs.alias("Overlapping_Pairs"), secs.alias("Overlap_Seconds")).where(
-        F.col("Overlapping_Pairs") > 0
+    per_bucket = concurrency(slices, ["Employee_ID"], "Camera_Serial_Number", "Clip_ID", b)
+    return (
+        per_bucket.groupBy("Employee_ID")
+        .agg(
+            F.sum("__pairs").cast("bigint").alias("Overlapping_Pairs"),
+            F.sum("__pair_seconds").cast("bigint").alias("Overlap_Seconds"),
+        )
+        .where(F.col("Overlapping_Pairs") > 0)
     )
 
 
