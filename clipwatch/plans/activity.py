@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clipwatch.config import AuditConfig
 from clipwatch.functions.aggregates import count_where, lenient_sum, ratio
+from clipwatch.functions.columns import columns_containing
 from clipwatch.functions.time import seconds_between
 from clipwatch.operators.histogram import equal_width_histogram, histogram_sql
 from clipwatch.operators.sequence import previous_in_order
@@ -135,9 +136,8 @@ def clip_span_gaps(cohort_clips: DataFrame, cfg: AuditConfig) -> DataFrame:
 
 def activity_distributions(activity: DataFrame, cfg: AuditConfig) -> DataFrame:
     """Histogram tables of the four per-employee averages, each over its own range."""
-    long = activity.select("Employee_ID", *AVERAGE_METRICS).unpivot(
-        "Employee_ID", AVERAGE_METRICS, "Metric", "v"
-    )
+    metrics = columns_containing(activity, "average")
+    long = activity.select("Employee_ID", *metrics).unpivot("Employee_ID", metrics, "Metric", "v")
     return equal_width_histogram(long, "Metric", "v", cfg.histogram_bins)
 
 

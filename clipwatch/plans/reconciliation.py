@@ -196,17 +196,26 @@ def facility_coverage(shift_cov: DataFrame) -> DataFrame:
     )
 
 
-def employee_hour_comparison(aligned: DataFrame) -> DataFrame:
-    """Per employee: hour totals of each side, one-sided row counts and empty-source flags."""
+def employee_hour_comparison(aligned: DataFrame, swapped_labels: bool = False) -> DataFrame:
+    """Per employee: hour totals of each side, one-sided row counts and empty-source flags.
+
+    ``Hours_Footage_No_Shift`` counts hour rows with footage and no shift, ``Hours_Shift_No_Footage``
+    the opposite (row counts, not hours).  ``swapped_labels=True`` exchanges the two counts, for
+    comparison with reports that published them under each other's names.
+    """
     f = F.col("Footage_Duration_Within_Interval")
     s = F.col("Shift_Duration_Within_Interval")
+    footage_only = count_where(f.isNotNull() & s.isNull())
+    shift_only = count_where(s.isNotNull() & f.isNull())
+    if swapped_labels:
+        footage_only, shift_only = shift_only, footage_only
     return (
         aligned.groupBy("Employee_ID", "HR_Location")
         .agg(
             (lenient_sum(f) / F.lit(3600.0)).alias("Hours_Footage_Total"),
-            count_where(f.isNotNull() & s.isNull()).alias("Hours_Footage_No_Shift"),
+            footage_only.alias("Hours_Footage_No_Shift"),
             (lenient_sum(s) / F.lit(3600.0)).alias("Hours_Shift_Total"),
-            count_where(s.isNotNull() & f.isNull()).alias("Hours_Shift_No_Footage"),
+            shift_only.alias("Hours_Shift_No_Footage"),
         )
         .withColumns(
             {

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clipwatch.functions.columns import normalize_names
 from clipwatch.sources.schemas import RAW_SCHEMAS
 
 
@@ -53,6 +54,25 @@ def spread(df: DataFrame, key: str, min_share: float = 0.5) -> DataFrame:
     return df
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV report with a header, inferring column types; ``NA`` and empty fields are null.
+
+    Column names have white space replaced by underscores.  Inference costs an extra pass over
+    the files, so the exports themselves are read with declared schemas (:func:`read_table`);
+    this reader suits reports whose layout is not known in advance.
+    """
+    df = (
+        spark.read.option("header", True)
+        .option("inferSchema", True)
+        .option("nullValue", "NA")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .csv(path)
+    )
+    return normalize_names(df)
+
+
 def load_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> AuditTables:
     """Load ``camera_clips``, ``shift_records``, ``hr_roster`` and ``facility_sites`` from a folder.
 
