@@ -22,7 +22,7 @@ from clipwatch.config import AuditConfig
 from clipwatch.functions.aggregates import ratio
 from clipwatch.functions.time import epoch_seconds, from_epoch_seconds, seconds_between
 from clipwatch.operators.intervals import overlap_join, split_calendar, split_fixed, time_grid
-from clipwatch.operators.sweep import chained_groups, concurrency, seconds_slices, union_islands
+from clipwatch.operators.sweep import chained_groups, concurrency, seconds_slices, slices_from_seconds, union_islands
 from clipwatch.plans.audit import AUDIT_CTES
 
 
@@ -132,31 +132,40 @@ def recorded_union_coverage(cohort_clips: DataFrame, cohort_shifts: DataFrame, c
 
 
 def recording_sessions(cohort_clips: DataFrame, cfg: AuditConfig) -> DataFrame:
-    """Clips of one employee chained into sessions broken only by idle gaps over the session gap."""
+    """Clips of one employee chained into sessions broken only by idle gaps over the session gap.
+
+    Everything downstream of the chaining reads one narrow input (employee, clip, start and end
+    seconds), so the bucketed windows are computed once and their exchanges reused.  Session
+    bounds, clip counts and covered seconds all come from the clips' bucket slices: islands of
+    overlapping slices never cross a session, a clip is counted at the slice holding its start.
+    """
     clips = _valid(cohort_clips, "Clip_Start", "Clip_End").select(
-        "Employee_ID", "Clip_ID", "Clip_Start", "Clip_End",
-        epoch_seconds("Clip_Start").alias("__s"), epoch_seconds("Clip_End").alias("__e"),
+        "Employee_ID", "Clip_ID", epoch_seconds("Clip_Start").alias("__s"), epoch_seconds("Clip_End").alias("__e")
     )
     chained = chained_groups(
         clips, ["Employee_ID"], "__s", "__e", "Clip_ID", cfg.session_gap_seconds, cfg.sweep_bucket_seconds
     )
-    sessions = chained.groupBy("Employee_ID", "__chain").agg(
-        F.min("__s").alias("__first"), F.max("__e").alias("__last"), F.count(F.lit(1)).alias("Clips")
-    )
-    slices = seconds_slices(
-        chained.select("Employee_ID", "Clip_ID", "__chain", "Clip_Start", "Clip_End"),
-        "Clip_Start", "Clip_End", cfg.sweep_bucket_seconds, ["Employee_ID", "__chain", "Clip_ID"],
-    )
-    islands = union_islands(slices, ["Employee_ID", "__chain", "__bucket"], "Clip_ID")
-    covered = islands.groupBy("Employee_ID", "__chain").agg(
-        F.sum(F.col("__is_e") - F.col("__is_s")).alias("Covered_Seconds")
+    slices = slices_from_seconds(
+        chained, "__s", "__e", cfg.sweep_bucket_seconds, ["Employee_ID", "__chain", "Clip_ID"]
+    ).withColumn("__starts_here", (F.col("__os") >= F.col("__bucket")).cast("int"))
+    islands = union_islands(
+        slices, ["Employee_ID", "__chain", "__bucket"], "Clip_ID", extra=[F.sum("__starts_here").alias("__clips")]
     )
-    return sessions.join(covered, ["Employee_ID", "__chain"], "inner").select(
-        "Employee_ID",
-        from_epoch_seconds("__first").alias("Session_Start"),
-        from_epoch_seconds("__last").alias("Session_End"),
-        "Clips",
-        F.col("Covered_Seconds").cast("bigint").alias("Covered_Seconds"),
+    return (
+        islands.groupBy("Employee_ID", "__chain")
+        .agg(
+            F.min("__is_s").alias("__first"),
+            F.max("__is_e").alias("__last"),
+            F.sum("__clips").cast("bigint").alias("Clips"),
+            F.sum(F.col("__is_e") - F.col("__is_s")).cast("bigint").alias("Covered_Seconds"),
+        )
+        .select(
+            "Employee_ID",
+            from_epoch_seconds("__first").alias("Session_Start"),
+            from_epoch_seconds("__last").alias("Session_End"),
+            "Clips",
+            "Covered_Seconds",
+        )
     )
 
 
