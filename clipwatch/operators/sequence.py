@@ -9,8 +9,8 @@ Here the rows are also split by a time bucket of the ordering timestamp:
 2. a summary keeps the last row of every such partition (one row per entity and bucket, with
    map-side partial aggregation), and a second, tiny ``lag`` over that summary finds the
    previous non-empty bucket's last row;
-3. the first row of each partition takes its predecessor from that summary (an equi-join on
-   ``(entity, major keys, bucket)``, which is also the first step's partitioning).
+3. the first row of each partition takes its predecessor from that summary (an equi-join of
+   those first rows only -- one per entity and bucket -- with the summary).
 
 The result is exactly the row-by-row lag in the total order ``(major keys, time, tie-breakers)``.
 """
@@ -56,9 +56,11 @@ def previous_in_order(
     across = Window.partitionBy(*entity_keys).orderBy(*[F.col(c) for c in major], F.col("__bucket"))
     boundary = last_rows.select(*part, F.lag("__last").over(across).alias("__bucket_prev"))
 
-    joined = timed.join(boundary, part, "left")
-    result = joined.withColumn(prev_col, F.coalesce(F.col("__local_prev"), F.col("__bucket_prev"))).drop(
-        "__local_prev", "__bucket_prev", "__bucket"
-    )
+    # Only the first row of each partition needs the predecessor from the bucket summary, so
+    # only those rows (at most one per entity and bucket) take part in the join.
+    is_first = F.col("__local_prev").isNull()
+    firsts = timed.where(is_first).join(boundary, part, "left").withColumn(prev_col, F.col("__bucket_prev"))
+    others = timed.where(~is_first).withColumn(prev_col, F.col("__local_prev"))
+    result = firsts.drop("__bucket_prev").unionByName(others).drop("__local_prev", "__bucket")
     untimed = untimed.withColumn(prev_col, F.lit(None).cast(result.schema[prev_col].dataType))
     return result.unionByName(untimed)
