@@ -12,25 +12,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipwatch.config import DEFAULT_CONFIG, AuditConfig
 from clipwatch.plans import activity, audit, exact, ingest, prepare, reconciliation, screening, stages
+from clipwatch.session import reliable_checkpoint
 from clipwatch.sources.tables import AuditTables, load_tables
 
 
 class Analysis:
-    """The derived tables of one audit, built lazily from the four exports."""
+    """The derived tables of one audit, built lazily from the four exports.
 
-    def __init__(self, tables: AuditTables, cfg: AuditConfig = DEFAULT_CONFIG):
+    With ``materialize=True`` the cohort, cohort clips and cohort shifts are written once to the
+    shared checkpoint folder (a reliable checkpoint) and every report built from this object reads
+    that copy.  Reports that combine several branches over the same clips (the scorecard, the red
+    flag screen, the distribution tables) then clean and de-duplicate the raw exports once instead
+    of once per branch.
+    """
+
+    def __init__(self, tables: AuditTables, cfg: AuditConfig = DEFAULT_CONFIG, materialize: bool = False):
         self.t = tables
         self.cfg = cfg
+        self.materialize = materialize
+        self._memo: dict[str, DataFrame] = {}
+
+    def _kept(self, name: str, build) -> DataFrame:
+        if not self.materialize:
+            return build()
+        if name not in self._memo:
+            self._memo[name] = reliable_checkpoint(build())
+        return self._memo[name]
 
     # audit
     def cohort(self) -> DataFrame:
-        return audit.eligible_cohort(self.t, self.cfg)
+        return self._kept("cohort", lambda: audit.eligible_cohort(self.t, self.cfg))
 
     def cohort_clips(self) -> DataFrame:
-        return audit.cohort_clips(self.t, self.cfg)
+        return self._kept("cohort_clips", lambda: audit.cohort_clips(self.t, self.cfg))
 
     def cohort_shifts(self) -> DataFrame:
-        return audit.cohort_shifts(self.t, self.cfg)
+        return self._kept("cohort_shifts", lambda: audit.cohort_shifts(self.t, self.cfg))
 
     # reconciliation
     def clips_by_hour(self) -> DataFrame:
@@ -62,8 +79,10 @@ class Analysis:
         return activity.employee_activity(self.clip_gaps(), self.cfg)
 
 
-def analysis(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> Analysis:
-    return Analysis(load_tables(spark, data_dir), cfg)
+def analysis(
+    spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG, materialize: bool = False
+) -> Analysis:
+    return Analysis(load_tables(spark, data_dir), cfg, materialize)
 
 
 # --- cleaning -------------------------------------------------------------------------------
@@ -200,17 +219,17 @@ def employee_shift_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = analysis(spark, data_dir)
+    a = analysis(spark, data_dir, materialize=True)
     return reconciliation.employee_scorecard(a.hour_comparison(), a.shift_comparison(), a.employee_activity())
 
 
 def coverage_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = analysis(spark, data_dir)
+    a = analysis(spark, data_dir, materialize=True)
     return reconciliation.coverage_distributions(a.shift_coverage(), a.shift_comparison(), a.cfg)
 
 
 def comparison_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = analysis(spark, data_dir)
+    a = analysis(spark, data_dir, materialize=True)
     return reconciliation.comparison_distributions(a.hour_comparison(), a.shift_comparison(), a.cfg)
 
 
@@ -321,7 +340,7 @@ def approx_clip_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def red_flag_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = analysis(spark, data_dir)
+    a = analysis(spark, data_dir, materialize=True)
     sessions = exact.recording_sessions(a.cohort_clips(), a.cfg)
     return screening.red_flag_screen(a.cohort(), a.employee_activity(), a.aligned(), sessions, a.cfg)
 
