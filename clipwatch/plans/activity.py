@@ -87,17 +87,25 @@ def employee_activity(gaps: DataFrame, cfg: AuditConfig, day_key: str = "date")
 def facility_activity(gaps: DataFrame, cohort: DataFrame, cfg: AuditConfig) -> DataFrame:
     """Per roster site: staff with footage, clips, hours and per-staff averages.
 
-    Clip IDs are unique among cleaned clips (repeated export rows are identical and collapse), so
-    the clip count is a plain count rather than a distinct count over a shuffled ID set.
+    Clips are first summed per employee (with map-side partial aggregation, so a shared login
+    costs no more than anyone else), and only those per-employee rows meet the roster.  Clip IDs
+    are unique among cleaned clips (repeated export rows are identical and collapse), so the clip
+    count is a plain count rather than a distinct count over a shuffled ID set.
     """
-    sited = gaps.join(cohort.select("Employee_ID", "HR_Location"), "Employee_ID", "inner")
-    agg = sited.groupBy("HR_Location").agg(
-        F.count_distinct("Employee_ID").alias("Staff"),
-        F.count("Clip_ID").alias("Clips"),
-        F.sum("Duration_Hours").alias("Footage_Hours"),
-        F.avg("Duration_Hours").alias("Average_Clip_Length"),
+    per_emp = gaps.groupBy("Employee_ID").agg(
+        F.count("Clip_ID").alias("__clips"),
+        F.sum("Duration_Hours").alias("__hours"),
+        F.count("Duration_Hours").alias("__n_hours"),
         count_where(_significant("Gap_Seconds", cfg)).alias("__gaps"),
     )
+    sited = per_emp.join(cohort.select("Employee_ID", "HR_Location"), "Employee_ID", "inner")
+    agg = sited.groupBy("HR_Location").agg(
+        F.count(F.lit(1)).alias("Staff"),
+        F.sum("__clips").alias("Clips"),
+        F.sum("__hours").alias("Footage_Hours"),
+        ratio(F.sum("__hours"), F.sum("__n_hours")).alias("Average_Clip_Length"),
+        F.sum("__gaps").alias("__gaps"),
+    )
     staff = F.col("Staff")
     return agg.select(
         "HR_Location",

@@ -160,15 +160,26 @@ def exclusion_ids(t: AuditTables, cfg: AuditConfig) -> DataFrame:
     return out.distinct()
 
 
+def _clips_per_employee(t: AuditTables) -> DataFrame:
+    """Clip count and reported-hours sum per cleaned employee ID (null ID is one group).
+
+    Summing per employee first (map-side partial aggregation) means the share reports join one
+    row per employee with the ID lists, however many clips a single login holds.
+    """
+    clips = prepare.prepare_clips(t.camera_clips)
+    return clips.groupBy("Employee_ID").agg(
+        F.count(F.lit(1)).alias("__clips"), F.sum("Duration_Hours").alias("__hours")
+    )
+
+
 def quality_exclusion_share(t: AuditTables, cfg: AuditConfig) -> DataFrame:
     """Share of all clips, and of reported hours, that belong to IDs on the exclusion list."""
-    clips = prepare.prepare_clips(t.camera_clips).select("Employee_ID", "Duration_Hours")
     flagged = exclusion_ids(t, cfg).withColumn("_listed", F.lit(True))
-    joined = clips.join(flagged, "Employee_ID", "left")
+    joined = _clips_per_employee(t).join(flagged, "Employee_ID", "left")
     listed = F.coalesce(F.col("_listed"), F.lit(False))
     return joined.agg(
-        ratio(count_where(listed), F.count(F.lit(1))).alias("Clip_Share"),
-        ratio(F.sum(F.when(listed, F.col("Duration_Hours"))), F.sum("Duration_Hours")).alias("Hours_Share"),
+        ratio(F.sum(F.when(listed, F.col("__clips")).otherwise(0)), F.sum("__clips")).alias("Clip_Share"),
+        ratio(F.sum(F.when(listed, F.col("__hours"))), F.sum("__hours")).alias("Hours_Share"),
     )
 
 
@@ -194,15 +205,12 @@ def cohort_shifts(t: AuditTables, cfg: AuditConfig) -> DataFrame:
 
 def total_exclusion_share(t: AuditTables, cfg: AuditConfig) -> DataFrame:
     """Share of all clips, and of reported hours, left out of the analysis for any reason."""
-    clips = prepare.prepare_clips(t.camera_clips).select("Employee_ID", "Duration_Hours")
     cohort_keys = eligible_cohort(t, cfg).select("Employee_ID").withColumn("_kept", F.lit(True))
-    joined = clips.join(cohort_keys, "Employee_ID", "left")
+    joined = _clips_per_employee(t).join(cohort_keys, "Employee_ID", "left")
     kept = F.coalesce(F.col("_kept"), F.lit(False))
     return joined.agg(
-        (F.lit(1.0) - ratio(count_where(kept), F.count(F.lit(1)))).alias("Clip_Share"),
-        (F.lit(1.0) - ratio(F.sum(F.when(kept, F.col("Duration_Hours"))), F.sum("Duration_Hours"))).alias(
-            "Hours_Share"
-        ),
+        (F.lit(1.0) - ratio(F.sum(F.when(kept, F.col("__clips")).otherwise(0)), F.sum("__clips"))).alias("Clip_Share"),
+        (F.lit(1.0) - ratio(F.sum(F.when(kept, F.col("__hours"))), F.sum("__hours"))).alias("Hours_Share"),
     )
 
 
