@@ -245,25 +245,25 @@ def daily_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clip_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis(spark, data_dir).clip_gaps()
+    return analysis(spark, data_dir, materialize=True).clip_gaps()
 
 
 def employee_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis(spark, data_dir).employee_activity()
+    return analysis(spark, data_dir, materialize=True).employee_activity()
 
 
 def facility_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = analysis(spark, data_dir)
+    a = analysis(spark, data_dir, materialize=True)
     return activity.facility_activity(a.clip_gaps(), a.cohort(), a.cfg)
 
 
 def clip_span_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = analysis(spark, data_dir)
+    a = analysis(spark, data_dir, materialize=True)
     return activity.clip_span_gaps(a.cohort_clips(), a.cfg)
 
 
 def activity_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = analysis(spark, data_dir)
+    a = analysis(spark, data_dir, materialize=True)
     return activity.activity_distributions(a.employee_activity(), a.cfg)
 
 
@@ -299,22 +299,22 @@ def interval_overlap_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_shift_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = analysis(spark, data_dir)
+    a = analysis(spark, data_dir, materialize=True)
     return exact.exact_shift_coverage(a.cohort_clips(), a.cohort_shifts(), a.cfg)
 
 
 def recorded_union_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = analysis(spark, data_dir)
+    a = analysis(spark, data_dir, materialize=True)
     return exact.recorded_union_coverage(a.cohort_clips(), a.cohort_shifts(), a.cfg)
 
 
 def recording_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = analysis(spark, data_dir)
+    a = analysis(spark, data_dir, materialize=True)
     return exact.recording_sessions(a.cohort_clips(), a.cfg)
 
 
 def concurrent_camera_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = analysis(spark, data_dir)
+    a = analysis(spark, data_dir, materialize=True)
     return exact.concurrent_camera_use(a.cohort_clips(), a.cfg)
 
 

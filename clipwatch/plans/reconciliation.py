@@ -17,6 +17,9 @@ Semantics worth knowing (kept on purpose, they define the published metrics):
 All functions take DataFrames (cohort clips, cohort shifts, cohort) so that a stage run can feed
 them from staged tables; the hourly split is per row and the aggregates shuffle on
 (employee, hour[, camera/shift]) -- a key that spreads a busy shared login over many tasks.
+After the hourly aggregation one employee has at most (cameras x hours x shifts) rows, however
+many clips it recorded, so the alignment's join with the roster on the employee ID cannot be
+swamped by a shared login.
 """
 
 from __future__ import annotations
