@@ -1,0 +1,153 @@
+"""Reading exports delivered as spreadsheet workbooks (``.xlsx``).
+
+The camera and timekeeping systems export workbooks.  ``scan_workbooks_text`` lists every
+workbook under a path with Spark's ``binaryFile`` source and decodes the first sheet of each one
+inside ``mapInPandas``, so many workbooks are read in parallel (one workbook cannot be split: a
+task reads a whole file).  Cells come back as text under the caller's column names, matched to
+the sheet's header row after white space in header names becomes underscores.
+``scan_workbooks_typed`` then casts the text to a declared schema: numbers with ``try_cast``,
+dates and times from spreadsheet serial numbers (days since 1899-12-30, time as a day fraction).
+
+The decoder is deliberately small: it reads cell values (shared strings, inline strings, numbers,
+booleans) and ignores styles, formulas and other sheets.  Workers need this package importable,
+as for any library code shipped to a cluster.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import xml.etree.ElementTree as ET
+import zipfile
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+
+def _column_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _first_sheet_path(z: zipfile.ZipFile) -> str:
+    try:
+        wb = ET.fromstring(z.read("xl/workbook.xml"))
+        first = wb.find("m:sheets/m:sheet", _NS)
+        rid = first.get(_REL_NS)
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        for rel in rels:
+            if rel.get("Id") == rid:
+                target = rel.get("Target").lstrip("/")
+                return target if target.startswith("xl/") else "xl/" + target
+    except KeyError:
+        pass
+    return "xl/worksheets/sheet1.xml"
+
+
+def _cell_text(cell, shared: list[str]) -> str | None:
+    kind = cell.get("t")
+    if kind == "inlineStr":
+        return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
+    v = cell.find("m:v", _NS)
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    return v.text
+
+
+def sheet_rows(content: bytes) -> list[list[str | None]]:
+    """Cell text of the first sheet of a workbook, row by row (missing cells are None)."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        shared = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
+            for si in sst.findall("m:si", _NS):
+                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
+    rows = []
+    for row in sheet.iter(f"{{{_NS['m']}}}row"):
+        values: dict[int, str | None] = {}
+        for i, cell in enumerate(row.findall("m:c", _NS)):
+            ref = cell.get("r")
+            values[_column_index(ref) if ref else i] = _cell_text(cell, shared)
+        width = max(values) + 1 if values else 0
+        rows.append([values.get(i) for i in range(width)])
+    return rows
+
+
+def _header_key(name: str | None) -> str:
+    return re.sub(r"\s+", "_", (name or "").strip())
+
+
+def scan_workbooks_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Rows of the first sheet of every ``.xlsx`` under ``path``, as text, in ``columns``."""
+    import pandas as pd
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("content")
+    wanted = [_header_key(c) for c in columns]
+    out_schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+
+    def decode(batches):
+        for pdf in batches:
+            records = []
+            for content in pdf["content"]:
+                rows = sheet_rows(bytes(content))
+                if not rows:
+                    continue
+                index = {_header_key(h): i for i, h in enumerate(rows[0])}
+                for r in rows[1:]:
+                    if not any(v not in (None, "") for v in r):
+                        continue
+                    records.append([r[index[w]] if w in index and index[w] < len(r) else None for w in wanted])
+            yield pd.DataFrame(records, columns=columns, dtype=object)
+
+    return files.mapInPandas(decode, out_schema)
+
+
+def _from_serial_date(text: Column) -> Column:
+    serial = text.try_cast("double")
+    return F.when(serial.isNotNull(), F.date_add(F.lit("1899-12-30").cast("date"), F.floor(serial).cast("int"))).otherwise(
+        F.try_to_date(text)
+    )
+
+
+def _from_serial_time(text: Column) -> Column:
+    serial = text.try_cast("double")
+    secs = F.round((serial - F.floor(serial)) * 86400).cast("bigint")
+    as_clock = F.format_string(
+        "%02d:%02d:%02d", (secs / 3600).cast("int"), ((secs % 3600) / 60).cast("int"), (secs % 60).cast("int")
+    )
+    return F.when(serial.isNotNull(), as_clock).otherwise(text)
+
+
+def scan_workbooks_typed(spark: SparkSession, path: str, schema: T.StructType, time_columns: list[str] = ()) -> DataFrame:
+    """Workbook rows cast to ``schema``; unparsable cells become null.
+
+    Date columns accept serial numbers or ISO text.  Columns named in ``time_columns`` are
+    text columns holding a time of day; serials are rendered as ``HH:MM:SS``.
+    """
+    text = scan_workbooks_text(spark, path, [f.name for f in schema])
+    cols = []
+    for f in schema:
+        c = F.col(f"`{f.name}`")
+        if f.name in time_columns:
+            cols.append(_from_serial_time(c).alias(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            cols.append(c)
+        elif isinstance(f.dataType, T.DateType):
+            cols.append(_from_serial_date(c).alias(f.name))
+        elif isinstance(f.dataType, T.IntegralType):
+            cols.append(c.try_cast("double").try_cast(f.dataType).alias(f.name))
+        else:
+            cols.append(c.try_cast(f.dataType).alias(f.name))
+    return text.select(*cols)

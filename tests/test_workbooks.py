@@ -1,0 +1,81 @@
+"""Workbook scans on small workbooks written by the test (the rows are made up for the test)."""
+
+import datetime as dt
+import os
+import zipfile
+
+from pyspark.sql import types as T
+
+from clipwatch.sources.workbooks import scan_workbooks_text, scan_workbooks_typed, sheet_rows
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+
+def write_workbook(path, rows):
+    """A minimal workbook: rows of ('s', text) shared strings, ('i', text) inline, ('n', number) or None."""
+    shared = []
+    xml_rows = []
+    for r_i, row in enumerate(rows, start=1):
+        cells = []
+        for c_i, cell in enumerate(row):
+            if cell is None:
+                continue
+            ref = f"{chr(65 + c_i)}{r_i}"
+            kind, value = cell
+            if kind == "s":
+                shared.append(value)
+                cells.append(f'<c r="{ref}" t="s"><v>{len(shared) - 1}</v></c>')
+            elif kind == "i":
+                cells.append(f'<c r="{ref}" t="inlineStr"><is><t>{value}</t></is></c>')
+            else:
+                cells.append(f'<c r="{ref}"><v>{value}</v></c>')
+        xml_rows.append(f'<row r="{r_i}">{"".join(cells)}</row>')
+    sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(xml_rows)}</sheetData></worksheet>'
+    sst = f'<sst xmlns="{MAIN}">' + "".join(f"<si><t>{s}</t></si>" for s in shared) + "</sst>"
+    workbook = (
+        f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+        '<sheet name="Export" sheetId="1" r:id="rId1"/></sheets></workbook>'
+    )
+    rels = (
+        '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>'
+    )
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", workbook)
+        z.writestr("xl/_rels/workbook.xml.rels", rels)
+        z.writestr("xl/sharedStrings.xml", sst)
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+
+
+HEADER = [("s", "Employee ID"), ("s", "Job Type"), ("s", "Start_Date"), ("s", "Start_Time"), ("s", "Hours")]
+
+
+def test_scan_text_and_typed(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "exports")
+    os.makedirs(folder)
+    write_workbook(
+        os.path.join(folder, "week1.xlsx"),
+        [HEADER, [("n", "7000001"), ("s", "Correctional"), ("n", "43556"), ("n", "0.25"), ("n", "8")],
+         [("n", "7000002"), None, ("n", "43557"), ("n", "0.270833333333333"), ("i", "n/a")]],
+    )
+    write_workbook(os.path.join(folder, "week2.xlsx"), [HEADER, [("n", "7000003"), ("i", "Medical"), None, None, ("n", "12")]])
+    assert sheet_rows(open(os.path.join(folder, "week2.xlsx"), "rb").read())[1][0] == "7000003"
+
+    text = scan_workbooks_text(spark, folder, ["Employee_ID", "Job_Type", "Missing_Column"])
+    rows = sorted(tuple(r) for r in text.collect())
+    assert rows == [("7000001", "Correctional", None), ("7000002", None, None), ("7000003", "Medical", None)]
+
+    schema = T.StructType(
+        [
+            T.StructField("Employee_ID", T.LongType()),
+            T.StructField("Job_Type", T.StringType()),
+            T.StructField("Start_Date", T.DateType()),
+            T.StructField("Start_Time", T.StringType()),
+            T.StructField("Hours", T.DoubleType()),
+        ]
+    )
+    typed = {r.Employee_ID: r for r in scan_workbooks_typed(spark, folder, schema, ["Start_Time"]).collect()}
+    assert typed[7000001].Start_Date == dt.date(2019, 4, 1) and typed[7000001].Start_Time == "06:00:00"
+    assert typed[7000002].Start_Time == "06:30:00" and typed[7000002].Hours is None
+    assert typed[7000003].Start_Date is None and typed[7000003].Hours == 12.0
