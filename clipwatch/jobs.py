@@ -322,7 +322,9 @@ def concurrent_camera_use(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screening.column_profile(prepare.prepare_clips(analysis(spark, data_dir).t.camera_clips))
+    # Statistics, distinct counts and quantiles read the cleaned clips three times: clean them once.
+    clean = reliable_checkpoint(prepare.prepare_clips(analysis(spark, data_dir).t.camera_clips))
+    return screening.column_profile(clean)
 
 
 def ordered_clip_listing(spark: SparkSession, data_dir: str) -> DataFrame:

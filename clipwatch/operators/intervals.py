@@ -7,7 +7,6 @@ needs no grid table, no join and no shuffle, and the plan stays one whole-stage-
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

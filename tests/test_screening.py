@@ -2,7 +2,6 @@
 
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
