@@ -99,13 +99,16 @@ def run_reconciliation(store: StageStore, audit_run: str, cfg: AuditConfig = DEF
     shift_hours = w(reconciliation.shifts_by_hour(shifts, cfg), "shifts_by_hour")
     w(reconciliation.bucket_over_capacity(footage_hours, cfg), "bucket_over_capacity")
     shift_ids = shifts.select("Employee_ID").where(F.col("Employee_ID").isNotNull()).distinct()
-    w(reconciliation.followup_list_coverage(footage_hours, cohort, shift_ids), "followup_list_coverage")
+    followup2 = w(reconciliation.followup_list_coverage(footage_hours, cohort, shift_ids), "followup_list_coverage")
+    write_report(followup2, store.path(RECONCILIATION, rid, "followup_list_coverage_report"))
     aligned = w(reconciliation.aligned_by_hour(footage_hours, shift_hours, cohort), "aligned_by_hour")
     mismatch = w(reconciliation.mismatch_summary(aligned), "mismatch_summary")
     write_report(mismatch, store.path(RECONCILIATION, rid, "mismatch_summary_report"))
     matrix = w(reconciliation.overlap_matrix(aligned), "overlap_matrix")
+    write_report(matrix, store.path(RECONCILIATION, rid, "overlap_matrix_report"))
     shift_cov = w(reconciliation.shift_coverage(aligned), "shift_coverage")
-    w(reconciliation.facility_coverage(shift_cov), "facility_coverage")
+    facility = w(reconciliation.facility_coverage(shift_cov), "facility_coverage")
+    write_report(facility, store.path(RECONCILIATION, rid, "facility_coverage_report"))
     hour_cmp = w(reconciliation.employee_hour_comparison(aligned), "employee_hour_comparison")
     shift_cmp = w(reconciliation.employee_shift_comparison(shift_cov), "employee_shift_comparison")
     emp = activity.employee_activity(activity.clip_gaps(clips, cfg), cfg)
