@@ -113,7 +113,7 @@ def merge_uploads_by_day(spark: SparkSession, store: StageStore, raw_clips: Data
         table = store.write(merged, "clip_table", run_id, "clips")
         store.commit("clip_table", run_id, str(day))
     if table is None:
-        return prepare.prepare_clips(raw_clips.limit(0))
+        return prepare.prepare_clips(raw_clips.where(F.lit(False)))
     return table
 
 
