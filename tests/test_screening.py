@@ -87,3 +87,18 @@ def test_red_flag_screen_covers_cohort(spark):
     ).count()
     assert bad == 0
     assert screen.where(F.col("Red_Flags") > 0).count() > 0
+
+
+def test_positions_split_a_hot_key_across_partitions(spark):
+    from pyspark.sql import Window
+
+    from clipwatch.operators.ordering import global_position
+
+    d = os.path.join(data_root(), "odd")
+    df = jobs.cohort_clips(spark, d).select("Employee_ID", "Clip_ID")
+    order = [F.col("Employee_ID"), F.col("Clip_ID")]
+    got = global_position(df, order, partitions=17)
+    want = df.withColumn("Position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    hot = got.where(F.col("Employee_ID") == "6000000")
+    assert hot.count() > 1000
