@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clipwatch.config import DEFAULT_CONFIG, AuditConfig
-from clipwatch.plans import activity, audit, exact, ingest, prepare, reconciliation, screening, stages
+from clipwatch.plans import activity, audit, exact, ingest, monitoring, prepare, reconciliation, screening, stages
 from clipwatch.session import reliable_checkpoint
 from clipwatch.sources.tables import AuditTables, load_tables
 
@@ -347,6 +347,20 @@ def red_flag_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.red_flag_screen(a.cohort(), a.employee_activity(), a.aligned(), sessions, a.cfg)
 
 
+
+def shift_recording_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return monitoring.shift_recording_alignment(a.cohort_clips(), a.cohort_shifts(), a.cfg)
+
+
+def camera_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.camera_sharing(prepare.prepare_clips(analysis(spark, data_dir).t.camera_clips))
+
+
+def upload_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return monitoring.upload_latency(a.cohort_clips(), a.cohort())
+
 # --- staged runs, ingestion and reports -----------------------------------------------------
 
 
