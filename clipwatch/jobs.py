@@ -318,6 +318,11 @@ def concurrent_camera_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.concurrent_camera_use(a.cohort_clips(), a.cfg)
 
 
+
+def exact_overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return exact.exact_overlap_matrix(a.cohort_clips(), a.cohort_shifts(), a.cohort(), a.cfg)
+
 # --- screening and monitoring ---------------------------------------------------------------
 
 

@@ -7,7 +7,8 @@ reports measure time exactly:
 * ``exact_shift_coverage``   -- footage seconds inside each shift (overlapping clips each count);
 * ``recorded_union_coverage``-- seconds of each shift covered by at least one camera;
 * ``recording_sessions``     -- clips chained into sessions broken by idle gaps over 15 minutes;
-* ``concurrent_camera_use``  -- clip pairs on different cameras that truly overlap.
+* ``concurrent_camera_use``  -- clip pairs on different cameras that truly overlap;
+* ``exact_overlap_matrix``   -- per site, seconds with footage only, shift only and both.
 
 None of them needs a nested-loop join or a per-employee task: they are built from the binned
 overlap join and the bucketed sweeps of :mod:`clipwatch.operators.sweep`.
@@ -19,10 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipwatch.config import AuditConfig
-from clipwatch.functions.aggregates import ratio
+from clipwatch.functions.aggregates import count_where, ratio
 from clipwatch.functions.time import epoch_seconds, from_epoch_seconds, seconds_between
 from clipwatch.operators.intervals import overlap_join, split_calendar, split_fixed, time_grid
-from clipwatch.operators.sweep import chained_groups, concurrency, seconds_slices, slices_from_seconds, union_islands
+from clipwatch.operators.sweep import (
+    chained_groups,
+    concurrency,
+    presence_seconds,
+    seconds_slices,
+    slices_from_seconds,
+    union_islands,
+)
 from clipwatch.plans.audit import AUDIT_CTES
 
 
@@ -190,6 +198,62 @@ def concurrent_camera_use(cohort_clips: DataFrame, cfg: AuditConfig) -> DataFram
     )
 
 
+
+def exact_overlap_matrix(
+    cohort_clips: DataFrame, cohort_shifts: DataFrame, cohort: DataFrame, cfg: AuditConfig
+) -> DataFrame:
+    """Per site and presence pattern, exact hours instead of shared hour buckets.
+
+    For each employee, time is footage only (some camera recording, no shift scheduled), shift
+    only, or both; overlapping clips or shifts count once.  Per site and pattern: the hours, the
+    employees with any time in that pattern, and the pattern's share of the site's footage time
+    (footage patterns) and shift time (shift patterns).  Comparing it with the hour-bucket matrix
+    sizes the error that shared buckets introduce.  Seconds come from the two-sided sweep per
+    (employee, time bucket) and are summed per employee before meeting the roster-sized cohort.
+    """
+    b = cfg.sweep_bucket_seconds
+    clip_slices = seconds_slices(cohort_clips, "Clip_Start", "Clip_End", b, ["Employee_ID"])
+    shift_slices = seconds_slices(cohort_shifts, "Shift_Start", "Shift_End", b, ["Employee_ID"])
+    per_employee = (
+        presence_seconds(clip_slices, shift_slices, ["Employee_ID"])
+        .groupBy("Employee_ID")
+        .agg(
+            F.sum("__only_first").alias("__fo"),
+            F.sum("__only_second").alias("__so"),
+            F.sum("__both").alias("__bo"),
+        )
+    )
+    per_site = (
+        per_employee.join(cohort.select("Employee_ID", "HR_Location"), "Employee_ID", "inner")
+        .groupBy("HR_Location")
+        .agg(
+            F.sum("__fo").alias("__fo"),
+            F.sum("__so").alias("__so"),
+            F.sum("__bo").alias("__bo"),
+            count_where(F.col("__fo") > 0).alias("__nf"),
+            count_where(F.col("__so") > 0).alias("__ns"),
+            count_where(F.col("__bo") > 0).alias("__nb"),
+        )
+    )
+    pattern = F.explode(
+        F.array(
+            F.struct(F.lit(True).alias("f"), F.lit(False).alias("s"), F.col("__fo").alias("sec"), F.col("__nf").alias("n")),
+            F.struct(F.lit(False).alias("f"), F.lit(True).alias("s"), F.col("__so").alias("sec"), F.col("__ns").alias("n")),
+            F.struct(F.lit(True).alias("f"), F.lit(True).alias("s"), F.col("__bo").alias("sec"), F.col("__nb").alias("n")),
+        )
+    )
+    rows = per_site.select("HR_Location", "__fo", "__so", "__bo", pattern.alias("__p"))
+    sec = F.col("__p.sec")
+    return rows.select(
+        "HR_Location",
+        F.col("__p.f").alias("Has_Footage"),
+        F.col("__p.s").alias("Has_Shift"),
+        (sec / F.lit(3600.0)).alias("Hours"),
+        F.col("__p.n").cast("bigint").alias("Employee_IDs"),
+        F.when(F.col("__p.f"), ratio(sec, F.col("__fo") + F.col("__bo"))).alias("Percent_of_Footage_Hours"),
+        F.when(F.col("__p.s"), ratio(sec, F.col("__so") + F.col("__bo"))).alias("Percent_of_Shift_Hours"),
+    )
+
 # Reference SQL (DuckDB dialect): brute-force pairs and plain windows, for comparison with the
 # bucketed DataFrame implementations above.
 EXACT_CTES = AUDIT_CTES + r""",
@@ -296,3 +360,48 @@ FROM vclips a JOIN vclips b
   ON a.Employee_ID = b.Employee_ID AND a.Clip_ID < b.Clip_ID AND a.Camera_Serial_Number <> b.Camera_Serial_Number
  AND a.s < b.e AND b.s < a.e
 GROUP BY a.Employee_ID"""
+
+
+EXACT_OVERLAP_MATRIX_SQL = "WITH " + EXACT_CTES + r""",
+f_ord AS (
+  SELECT Employee_ID, s, e, max(e) OVER (PARTITION BY Employee_ID ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe
+  FROM vclips
+),
+f_isl AS (
+  SELECT Employee_ID, isl, min(s) AS s, max(e) AS e FROM (
+    SELECT *, sum(CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END)
+                OVER (PARTITION BY Employee_ID ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS isl FROM f_ord)
+  GROUP BY Employee_ID, isl
+),
+s_ord AS (
+  SELECT Employee_ID, s, e, max(e) OVER (PARTITION BY Employee_ID ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe
+  FROM vshifts
+),
+s_isl AS (
+  SELECT Employee_ID, isl, min(s) AS s, max(e) AS e FROM (
+    SELECT *, sum(CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END)
+                OVER (PARTITION BY Employee_ID ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS isl FROM s_ord)
+  GROUP BY Employee_ID, isl
+),
+f_tot AS (SELECT Employee_ID, sum(e - s) AS f FROM f_isl GROUP BY Employee_ID),
+s_tot AS (SELECT Employee_ID, sum(e - s) AS s FROM s_isl GROUP BY Employee_ID),
+b_tot AS (
+  SELECT f.Employee_ID, sum(least(f.e, s.e) - greatest(f.s, s.s)) AS b
+  FROM f_isl f JOIN s_isl s ON f.Employee_ID = s.Employee_ID AND f.s < s.e AND f.e > s.s
+  GROUP BY f.Employee_ID
+),
+per_emp AS (
+  SELECT Employee_ID, coalesce(f, 0) - coalesce(b, 0) AS fo, coalesce(s, 0) - coalesce(b, 0) AS so, coalesce(b, 0) AS bo
+  FROM f_tot FULL JOIN s_tot USING (Employee_ID) LEFT JOIN b_tot USING (Employee_ID)
+),
+site AS (
+  SELECT HR_Location, sum(fo) AS fo, sum(so) AS so, sum(bo) AS bo,
+         count(*) FILTER (WHERE fo > 0) AS nf, count(*) FILTER (WHERE so > 0) AS ns, count(*) FILTER (WHERE bo > 0) AS nb
+  FROM per_emp JOIN cohort USING (Employee_ID) GROUP BY HR_Location
+)
+SELECT HR_Location, true AS Has_Footage, false AS Has_Shift, fo / 3600.0 AS Hours, nf AS Employee_IDs,
+       fo / nullif(fo + bo, 0) AS Percent_of_Footage_Hours, NULL::DOUBLE AS Percent_of_Shift_Hours FROM site
+UNION ALL
+SELECT HR_Location, false, true, so / 3600.0, ns, NULL::DOUBLE, so / nullif(so + bo, 0) FROM site
+UNION ALL
+SELECT HR_Location, true, true, bo / 3600.0, nb, bo / nullif(fo + bo, 0), bo / nullif(so + bo, 0) FROM site"""

@@ -29,11 +29,23 @@ def _cases(a):
             exact.recorded_union_coverage(clips, shifts, SMALL),
             exact.RECORDED_UNION_COVERAGE_SQL,
         ),
+        "exact_overlap_matrix": (
+            exact.exact_overlap_matrix(clips, shifts, a.cohort(), SMALL),
+            exact.EXACT_OVERLAP_MATRIX_SQL,
+        ),
     }
 
 
 @pytest.mark.parametrize(
-    "name", ["clip_gaps", "clip_span_gaps", "recording_sessions", "concurrent_camera_use", "recorded_union_coverage"]
+    "name",
+    [
+        "clip_gaps",
+        "clip_span_gaps",
+        "recording_sessions",
+        "concurrent_camera_use",
+        "recorded_union_coverage",
+        "exact_overlap_matrix",
+    ],
 )
 def test_small_buckets_match_reference(spark, name):
     data_dir = os.path.join(data_root(), "odd")

@@ -19,6 +19,7 @@ CASES = {
     "recorded_union_coverage": (jobs.recorded_union_coverage, exact.RECORDED_UNION_COVERAGE_SQL),
     "recording_sessions": (jobs.recording_sessions, exact.RECORDING_SESSIONS_SQL),
     "concurrent_camera_use": (jobs.concurrent_camera_use, exact.CONCURRENT_CAMERA_USE_SQL),
+    "exact_overlap_matrix": (jobs.exact_overlap_matrix, exact.EXACT_OVERLAP_MATRIX_SQL),
 }
 
 

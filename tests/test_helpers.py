@@ -72,3 +72,38 @@ def test_swapped_labels_option(spark):
     swapped = reconciliation.employee_hour_comparison(aligned, swapped_labels=True).first()
     assert (plain.Hours_Footage_No_Shift, plain.Hours_Shift_No_Footage) == (1, 2)
     assert (swapped.Hours_Footage_No_Shift, swapped.Hours_Shift_No_Footage) == (2, 1)
+
+
+def test_presence_seconds_against_second_by_second_count(spark):
+    """Two-sided sweep equals counting every second of a small built timeline."""
+    import random
+
+    from clipwatch.operators.sweep import presence_seconds, slices_from_seconds
+
+    rng = random.Random(7)
+    a_rows, b_rows = [], []
+    for key in ("k1", "k2"):
+        for _ in range(25):
+            s = rng.randrange(0, 5000)
+            a_rows.append((key, s, s + rng.randrange(1, 900)))
+        for _ in range(6):
+            s = rng.randrange(0, 5000)
+            b_rows.append((key, s, s + rng.randrange(1, 1500)))
+    # touching, repeated and nested intervals
+    a_rows += [("k3", 0, 100), ("k3", 100, 200), ("k3", 100, 200), ("k3", 50, 60)]
+    b_rows += [("k3", 150, 150 + 600), ("k4", 10, 20)]
+    schema = "k string, s long, e long"
+    first = slices_from_seconds(spark.createDataFrame(a_rows, schema), "s", "e", 300, ["k"])
+    second = slices_from_seconds(spark.createDataFrame(b_rows, schema), "s", "e", 300, ["k"])
+    got = {
+        r.k: (r.f, r.s, r.b)
+        for r in presence_seconds(first, second, ["k"]).groupBy("k").agg(
+            F.sum("__only_first").alias("f"), F.sum("__only_second").alias("s"), F.sum("__both").alias("b")
+        ).collect()
+    }
+    want = {}
+    for key in {r[0] for r in a_rows + b_rows}:
+        sa = {t for k, s, e in a_rows if k == key for t in range(s, e)}
+        sb = {t for k, s, e in b_rows if k == key for t in range(s, e)}
+        want[key] = (len(sa - sb), len(sb - sa), len(sa & sb))
+    assert got == want
