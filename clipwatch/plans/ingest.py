@@ -70,6 +70,11 @@ def merge_clip_batch(table: DataFrame | None, batch: DataFrame) -> DataFrame:
     A batch row is inserted when its Clip_ID is new and replaces the stored row when its
     Uploaded_At is later or equal; otherwise the stored row stays.  Within a batch the latest
     upload of a clip wins.  The result has the clean clip columns.
+
+    The stored table is never shuffled: its rows are split by an anti join and a semi join
+    against the batch's clip IDs (a broadcast when Spark finds the batch small enough, a
+    sort-merge join otherwise), untouched rows pass straight through, and only the stored rows
+    whose IDs the batch carries meet the batch rows to pick a winner.
     """
     latest = Window.partitionBy("Clip_ID").orderBy(F.col("Uploaded_At").desc_nulls_last())
     incoming = (
@@ -80,14 +85,19 @@ def merge_clip_batch(table: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
     if table is None:
         return incoming
-    old = table.select(*[F.col(c).alias(f"__old_{c}") for c in CLEAN_CLIP_COLUMNS])
-    joined = incoming.join(old, incoming["Clip_ID"] == old["__old_Clip_ID"], "full")
+    ids = incoming.select("Clip_ID")
+    untouched = table.select(*CLEAN_CLIP_COLUMNS).join(ids, "Clip_ID", "left_anti")
+    touched = table.join(ids, "Clip_ID", "left_semi").select(
+        *[F.col(c).alias(f"__old_{c}") for c in CLEAN_CLIP_COLUMNS]
+    )
+    joined = incoming.join(touched, incoming["Clip_ID"] == touched["__old_Clip_ID"], "left")
     # A batch row wins unless the stored row was uploaded strictly later.
     newer_or_equal = F.coalesce(F.col("Uploaded_At") >= F.col("__old_Uploaded_At"), F.lit(True))
-    take_new = F.col("Clip_ID").isNotNull() & (F.col("__old_Clip_ID").isNull() | newer_or_equal)
-    return joined.select(
+    take_new = F.col("__old_Clip_ID").isNull() | newer_or_equal
+    resolved = joined.select(
         *[F.when(take_new, F.col(c)).otherwise(F.col(f"__old_{c}")).alias(c) for c in CLEAN_CLIP_COLUMNS]
     )
+    return untouched.unionByName(resolved)
 
 
 def merge_uploads_by_day(spark: SparkSession, store: StageStore, raw_clips: DataFrame) -> DataFrame:
