@@ -71,10 +71,11 @@ def merge_clip_batch(table: DataFrame | None, batch: DataFrame) -> DataFrame:
     Uploaded_At is later or equal; otherwise the stored row stays.  Within a batch the latest
     upload of a clip wins.  The result has the clean clip columns.
 
-    The stored table is never shuffled: its rows are split by an anti join and a semi join
-    against the batch's clip IDs (a broadcast when Spark finds the batch small enough, a
-    sort-merge join otherwise), untouched rows pass straight through, and only the stored rows
-    whose IDs the batch carries meet the batch rows to pick a winner.
+    The stored rows are split by an anti join and a semi join against the batch's clip IDs:
+    untouched rows pass straight through, and only the stored rows whose IDs the batch carries
+    meet the batch rows to pick a winner.  When Spark finds the day's IDs small enough to
+    broadcast (its size check), the stored table is only scanned, never shuffled; a larger batch
+    falls back to sort-merge joins.
     """
     latest = Window.partitionBy("Clip_ID").orderBy(F.col("Uploaded_At").desc_nulls_last())
     incoming = (
