@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clipwatch.functions.time import ntz_literal
 from clipwatch.plans import prepare
 from clipwatch.plans.audit import AUDIT_CTES, FOLLOWUP_COLUMNS
 from clipwatch.sources.reports import read_report_text, write_report
@@ -105,20 +104,23 @@ def merge_uploads_by_day(spark: SparkSession, store: StageStore, raw_clips: Data
     """Merge the export day by day (by upload date) into a staged clip table, in date order.
 
     Each merged version is written as a new run of the ``clip_table`` stage, so a reader always
-    sees a complete version and a failed merge leaves the previous version in place.
+    sees a complete version and a failed merge leaves the previous version in place.  The export
+    is first landed once, partitioned by upload day, so each day's merge reads only its own
+    partition instead of scanning the whole export again.
     """
+    landing_run = store.new_run("clip_uploads")
+    landed = store.write(
+        raw_clips.withColumn("upload_day", F.to_date("uploaded_at")), "clip_uploads", landing_run, "by_day",
+        partition_by=["upload_day"],
+    )
     # One row per upload day: bounded by the calendar span, not by the number of clips.
     days = [
         r[0]
-        for r in raw_clips.select(F.to_date("uploaded_at").alias("d")).where(F.col("d").isNotNull())
-        .distinct().orderBy("d").collect()
+        for r in landed.select("upload_day").where(F.col("upload_day").isNotNull()).distinct().orderBy("upload_day").collect()
     ]
     table = None
     for day in days:
-        lo = ntz_literal(day)
-        batch_raw = raw_clips.where(
-            (F.col("uploaded_at") >= lo) & (F.col("uploaded_at") < F.timestamp_add("DAY", F.lit(1), lo))
-        )
+        batch_raw = landed.where(F.col("upload_day") == F.lit(day)).drop("upload_day")
         merged = merge_clip_batch(table, prepare.prepare_clips(batch_raw))
         run_id = store.new_run("clip_table")
         table = store.write(merged, "clip_table", run_id, "clips")
