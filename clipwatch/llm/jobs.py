@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipwatch.llm import decontamination, mixing, pii, quality
+from clipwatch.llm import decontamination, lines, mixing, pages, pii, quality, simhash
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,25 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(pii.span_list(F.col("base")), 256).alias("base_sha256"),
         pii.span_list(F.concat("base", "more")).alias("spans"),
     )
+
+
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document before and after dropping those that many documents share.
+
+    ``kept_sha256`` is the SHA-256 of the lines that stay, joined by line feeds.
+    """
+    kept = lines.drop_shared_lines(table(spark, data_dir, "documents"))
+    return kept.select("doc.doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest ID in its group of near-duplicates."""
+    groups = simhash.near_duplicate_groups(table(spark, data_dir, "documents"))
+    code = F.lower(F.lpad(F.hex("code"), 16, "0"))
+    return groups.select("doc_id", code.alias("fingerprint"), "component_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page with its length in code points."""
+    texts = pages.extract_main_text(table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
