@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipwatch.llm import decontamination, lines, mixing, pages, pii, quality, simhash
+from clipwatch.llm import decontamination, lines, mixing, pages, pii, quality, repeats, simhash, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page with its length in code points."""
     texts = pages.extract_main_text(table(spark, data_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of low quality and toxicity for every document, and whether it is rejected for either."""
+    docs = table(spark, data_dir, "documents")
+    chain = toxicity.fit_chain(toxicity.labelled_sample(docs, table(spark, data_dir, "labels")))
+    return toxicity.classify(docs, chain)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document inside strings of 200 bytes that occur elsewhere, and a digest of the rest."""
+    kept = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
