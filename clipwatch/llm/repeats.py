@@ -24,8 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipwatch.llm.text import stored
+
 #: Bytes of a gram.
-GRAM = 64
+GRAM = 32
 #: Odd factor of the rolling hash, its inverse modulo 2^64, and a random number for every byte.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
@@ -106,6 +108,37 @@ def _sample(length: int):
     return sample
 
 
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each sampled position with its neighbours in the order of names; drop those whose gram is unique.
+
+    ``whole``: the neighbourhood occurs elsewhere.  ``open``: others with the same gram do not, or may
+    not, so its text is needed; of equal neighbourhoods one or two are marked.
+    """
+    names = ["gram", "around"]
+    before, waiting = None, None
+
+    def judge(rows: pa.Table, after: pa.Table | None) -> list[pa.RecordBatch]:
+        around_it = [t.select(names) for t in (before, rows, after) if t is not None]
+        gram, around = (pa.concat_tables(around_it)[n].to_numpy() for n in names)
+        same_gram = np.concatenate(([False], gram[1:] == gram[:-1], [False]))
+        same = same_gram & np.concatenate(([False], around[1:] == around[:-1], [False]))
+        first = 0 if before is None else 1
+        previous, following = slice(first, first + len(rows)), slice(first + 1, first + 1 + len(rows))
+        whole = same[previous] | same[following]
+        other = (same_gram & ~same)[previous] | (same_gram & ~same)[following]
+        marked = rows.append_column("whole", pa.array(whole)).append_column("open", pa.array(other)).filter(pa.array(whole | other))
+        return marked.drop_columns(["around"]).combine_chunks().to_batches(max_chunksize=None)
+
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if waiting is not None:
+            yield from judge(waiting, table.slice(0, 1))
+            before = waiting.slice(len(waiting) - 1)
+        waiting = table if len(table) else waiting
+    if waiting is not None:
+        yield from judge(waiting, None)
+
+
 def _fetch(length: int):
     """Text of the neighbourhoods named in ``open``."""
 
@@ -116,7 +149,7 @@ def _fetch(length: int):
                 data = (text.as_py() or "").encode()
                 for place in places:
                     start = max(0, place["at"] + GRAM - length)
-                    rows.append((place["gram"], key, start, place["single"], data[start : place["at"] + length]))
+                    rows.append((place["gram"], key, start, not place["whole"], data[start : place["at"] + length]))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
@@ -174,21 +207,18 @@ def _meet(length: int):
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """Parts of texts that are covered by repeated strings: ``key``, ``start``, ``end`` in bytes.
 
-    ``docs`` has ``key``, which tells rows apart that differ, and ``text``.  Spans of a key may overlap.
+    ``docs`` has ``doc_id``, ``text`` and ``key``, which tells rows apart that differ.  Spans may overlap.
     """
-    sample = docs.mapInArrow(_sample(length), "key long, at long, gram long, around long")
-    around = sample.groupBy("gram", "around").agg(F.count("*").alias("copies"), F.min(F.struct("key", "at")).alias("place"))
-    # Grams that occur more than once, with a neighbourhood that does not.
-    ends = around.groupBy("gram").agg(F.sum("copies").alias("all"), F.min("copies").alias("least")).where("all > 1 and least = 1")
-    single = (F.col("copies") == 1).alias("single")
-    places = around.join(ends, "gram").select("place.key", F.struct("place.at", "gram", single).alias("_open"))
-    wanted = places.groupBy("key").agg(F.collect_list("_open").alias("open"))
-    texts = docs.join(wanted, "key").select("key", "text", "open").mapInArrow(
+    sample = docs.select("key", "text").mapInArrow(_sample(length), "key long, at long, gram long, around long")
+    ordered = sample.repartition("gram").sortWithinPartitions("gram", "around")
+    marked = stored(ordered.mapInArrow(_mark, "key long, at long, gram long, whole boolean, open boolean"), "repeats")
+    places = marked.where("open").groupBy("key").agg(F.collect_list(F.struct("at", "gram", "whole")).alias("open"))
+    # All columns of the documents pass, so that this join and the last one share one shuffle of the texts.
+    texts = docs.join(places, "key").mapInArrow(
         _fetch(length), "gram long, key long, start long, single boolean, bytes binary"
     )
     near_ends = texts.repartition("gram").sortWithinPartitions("gram").mapInArrow(_meet(length), "key long, start long, end long")
-    copied = around.where("copies > 1").select("gram", "around")
-    inside = sample.join(copied, ["gram", "around"]).select(
+    inside = marked.where("whole").select(
         "key", F.greatest(F.lit(0), F.col("at") + GRAM - length).alias("start"), (F.col("at") + length).alias("end")
     )
     return inside.unionByName(near_ends)
@@ -220,9 +250,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     on the input.  Strings do not cross texts.  A null text is empty.  Repeated rows are texts of their own.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    spans = repeated_spans(keyed.select("key", "text"), length)
+    spans = repeated_spans(keyed, length)
     listed = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     kind = keyed.schema["doc_id"].dataType.simpleString()
-    return keyed.join(listed, "key", "left").select("doc_id", "text", "spans").mapInArrow(
+    return keyed.join(listed, "key", "left").mapInArrow(
         _remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
     )

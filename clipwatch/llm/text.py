@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipwatch.session import unique_name, work_folder
+
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -71,3 +73,13 @@ def running_start(
         .withColumn(name, F.col("_offset") + F.coalesce(F.sum(value).over(within), F.lit(0)))
         .drop("_bucket", "_group", "_offset_bucket", "_offset")
     )
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder under ``spark.checkpoint.dir`` and read it back.
+
+    For results that are read more than once and would be large as a checkpoint.
+    """
+    folder = work_folder(df.sparkSession, unique_name(name))
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
