@@ -45,58 +45,60 @@ def item_windows(benchmark: DataFrame, length: int = 10) -> DataFrame:
     )
 
 
-def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Occurrences of benchmark windows in documents: ``doc_id``, ``start`` (word number), ``window_words``, ``item_ids``.
+def scan_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_words`` and ``found``: windows of the document that may be in ``windows``, each
+    with ``start`` (word number), ``window_words`` and ``window``.
 
-    Up to ``SET_LIMIT`` windows, documents are filtered against the set of their hashes as they are
-    read.  Beyond that, every document window goes into the join, which returns the same rows.
+    Up to ``SET_LIMIT`` windows, those of the documents are held against the set of their hashes as the
+    text is read.  Beyond that, ``found`` has all windows of a document.
     """
     lengths = [r[0] for r in windows.select("window_words").distinct().collect()]
     hashed = [r[0] for r in windows.select(F.xxhash64(F.split("window", " "))).limit(SET_LIMIT + 1).collect()]
     words = docs.select("doc_id", normal_words(F.col("text")).alias("_words"))
 
-    def starts(length: int) -> Column:
-        every = indices(F.size("_words") - length + 1)
+    def candidates(length: int) -> Column:
+        starts = indices(F.size("_words") - length + 1)
         if len(hashed) <= SET_LIMIT:
-            every = F.filter(every, lambda i: F.xxhash64(_window(F.col("_words"), i, length)).isin(hashed))
-        return F.transform(every, lambda i: F.struct(i.alias("start"), F.lit(length).alias("window_words")))
-
-    if not lengths:
-        found = F.array().cast("array<struct<start:int,window_words:int>>")
-    else:
-        found = F.flatten(F.array(*map(starts, sorted(lengths))))
-    candidates = (
-        words.withColumn("_found", F.explode(found))
-        .select("doc_id", "_found.*", F.array_join(_window(F.col("_words"), F.col("_found.start"), F.col("_found.window_words")), " ").alias("window"))
-    )
-    return candidates.join(windows, ["window", "window_words"]).select("doc_id", "start", "window_words", "item_ids")
+            starts = F.filter(starts, lambda i: F.xxhash64(_window(F.col("_words"), i, length)).isin(hashed))
+        text = lambda i: F.array_join(_window(F.col("_words"), i, length), " ")
+        return F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(length).alias("window_words"), text(i).alias("window")))
+
+    none = F.array().cast("array<struct<start:int,window_words:int,window:string>>")
+    found = F.flatten(F.array(*map(candidates, sorted(lengths)))) if lengths else none
+    scanned = words.select("doc_id", F.size("_words").cast("long").alias("n_words"), found.alias("found"))
+    return reliable_checkpoint(scanned) if len(hashed) <= SET_LIMIT else scanned
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
-    """Documents that hold benchmark passages.
+    """How much of each document is benchmark text.
 
-    Returns ``doc_id``, ``n_hit`` (words inside any occurrence of a window) and ``item_ids`` (sorted
-    as strings) for documents with at least one occurrence.  Null and empty texts have no words.
-    Rows that repeat a ``doc_id`` are judged as one document.
+    Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence of a window) and
+    ``item_ids`` (items with occurring windows, sorted as strings).  Null and empty texts have no
+    words.  Rows that repeat a ``doc_id`` each get the hits of all of them.
     """
-    hits = find_windows(docs, reliable_checkpoint(item_windows(benchmark, length)))
+    windows = reliable_checkpoint(item_windows(benchmark, length))
+    scanned = scan_windows(docs, windows)
     inside = F.transform("_spans", lambda s: F.sequence(s.start, s.start + s.window_words - 1))
-    return (
-        hits.groupBy("doc_id")
+    hits = (
+        scanned.select(F.col("doc_id").alias("_doc"), F.explode("found").alias("_found"))
+        .select("_doc", "_found.*")
+        .join(windows, ["window", "window_words"])
+        .groupBy("_doc")
         .agg(
             F.collect_set(F.struct("start", "window_words")).alias("_spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         )
-        .select("doc_id", F.size(F.array_distinct(F.flatten(inside))).cast("long").alias("n_hit"), "item_ids")
+        .select("_doc", F.size(F.array_distinct(F.flatten(inside))).cast("long").alias("n_hit"), "item_ids")
+    )
+    return scanned.join(hits, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(
+        "doc_id",
+        "n_words",
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
     )
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage; all columns stay."""
-    hit = contamination(docs, benchmark, length).select(F.col("doc_id").alias("_hit"))
+    hit = contamination(docs, benchmark, length).where("n_hit > 0").select(F.col("doc_id").alias("_hit"))
     return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_hit")), "left_anti")
-
-
-def word_count(text: Column) -> Column:
-    """Number of normalised words; 0 for null.  Case does not matter to the count."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0)).cast("long")

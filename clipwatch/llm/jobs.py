@@ -28,17 +28,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``items_sha256`` is the SHA-256 of the item IDs, sorted as strings and joined by commas.
     """
-    docs = table(spark, data_dir, "documents")
-    found = decontamination.contamination(docs, table(spark, data_dir, "benchmark"))
-    items = F.coalesce("item_ids", F.array().cast("array<string>"))
-    sizes = docs.select("doc_id", decontamination.word_count(F.col("text")).alias("n_words"))
-    return sizes.join(found.withColumnRenamed("doc_id", "_doc"), F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(
+    found = decontamination.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select(
         "doc_id",
         "n_words",
-        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
-        F.col("n_hit").isNotNull().alias("contaminated"),
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
     )
 
 
