@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipwatch.session import reliable_checkpoint
+
 #: Toxicity comes after low quality, as shouting and spam hint at it.
 CATEGORIES = ("low_quality", "toxic")
 #: Labelled documents that the models learn from, about; a random but repeatable choice.
@@ -27,7 +29,7 @@ FOLDS = 4
 #: Letters of a stem; longer words have one of each length.
 SHORT, LONG = 5, 7
 #: Features of a category at most, and how many standard deviations from chance they must be.
-FEATURES, DEVIATIONS = 500, 5.0
+FEATURES, DEVIATIONS = 250, 5.0
 LEAST_DOCS = 3
 RIDGE = 0.3
 #: A document is in a category from this probability on.
@@ -89,14 +91,17 @@ def choose_stems(labelled: DataFrame, categories: Sequence[str]) -> dict[str, in
         .agg(F.count("*").alias("docs"), *(F.sum(c).alias(c) for c in categories))
         .where(F.col("docs") >= LEAST_DOCS)
     )
-    chosen: set[str] = set()
+    far = []
     for category in categories:
         share = totals[category] / max(1, totals["docs"])
-        if 0 < share < 1:
-            expected = F.col("docs") * share
-            spread = F.sqrt(expected * (1 - share) * (1 - F.col("docs") / (totals["docs"] + 1)))
-            far = counts.select("stem", F.abs((F.col(category) - expected) / spread).alias("far")).where(F.col("far") > DEVIATIONS)
-            chosen |= {r["stem"] for r in far.orderBy(F.desc("far"), "stem").limit(FEATURES).collect()}
+        expected = F.col("docs") * share
+        spread = F.sqrt(expected * (1 - share) * (1 - F.col("docs") / (totals["docs"] + 1)))
+        far.append(F.coalesce(F.abs(F.try_divide(F.col(category) - expected, spread)), F.lit(0.0)).alias(category))
+    telling = reliable_checkpoint(counts.select("stem", *far).where(" or ".join(f"{c} > {DEVIATIONS}" for c in categories)))
+    chosen: set[str] = set()
+    for category in categories:
+        best = telling.where(F.col(category) > DEVIATIONS).orderBy(F.desc(category), "stem").limit(FEATURES)
+        chosen |= {r["stem"] for r in best.select("stem").collect()}
     return {stem: n for n, stem in enumerate(sorted(chosen))}
 
 
@@ -105,7 +110,7 @@ def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     weights = np.zeros(x.shape[1])
     for _ in range(20):
         p = _chance(x, weights)
-        slope = (x * (p * (1 - p))[:, None]).T @ x + RIDGE * np.eye(len(weights))
+        slope = (x * (p * (1 - p)).astype(x.dtype)[:, None]).T @ x + RIDGE * np.eye(len(weights))
         step = np.linalg.solve(slope, x.T @ (p - y) + RIDGE * weights)
         weights -= step
         if np.abs(step).max() < 1e-6:
@@ -114,7 +119,7 @@ def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def _chance(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+    return 1 / (1 + np.exp(-np.clip(x @ weights.astype(x.dtype), -30, 30)))
 
 
 def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> Chain:
@@ -133,14 +138,14 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> Ch
     kind = labelled.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, x binary, " + ", ".join(f"{c} double" for c in categories)
     rows = labelled.mapInPandas(features, schema).toPandas().sort_values("doc_id", ignore_index=True)
-    x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), len(stems)).astype(float)
+    x = np.frombuffer(b"".join(rows.pop("x")), np.float32).reshape(len(rows), len(stems))
     fold = np.random.default_rng(0).integers(FOLDS, size=len(rows))
-    constant = np.ones((len(rows), 1))
-    earlier = np.empty((len(rows), 0))
+    constant = np.ones((len(rows), 1), np.float32)
+    earlier = np.empty((len(rows), 0), np.float32)
     weights = []
     for category in categories:
         known, y = np.hstack([x, earlier, constant]), rows[category].to_numpy()
-        held_out = np.zeros(len(rows))
+        held_out = np.zeros(len(rows), np.float32)
         for n in range(FOLDS):
             held_out[fold == n] = _chance(known[fold == n], _fit(known[fold != n], y[fold != n]))
         weights.append(_fit(known, y))
