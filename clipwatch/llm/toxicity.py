@@ -24,7 +24,7 @@ from clipwatch.session import reliable_checkpoint
 #: Toxicity comes after low quality, as shouting and spam hint at it.
 CATEGORIES = ("low_quality", "toxic")
 #: Labelled documents that the models learn from, about; a random but repeatable choice.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 8_000
 FOLDS = 4
 #: Letters of a stem; longer words have one of each length.
 SHORT, LONG = 5, 7
