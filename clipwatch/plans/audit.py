@@ -179,28 +179,34 @@ def quality_exclusion_share(t: AuditTables, cfg: AuditConfig) -> DataFrame:
     listed = F.coalesce(F.col("_listed"), F.lit(False))
     return joined.agg(
         ratio(F.sum(F.when(listed, F.col("__clips")).otherwise(0)), F.sum("__clips")).alias("Clip_Share"),
-        ratio(F.sum(F.when(listed, F.col("__hours"))), F.sum("__hours")).alias("Hours_Share"),
+        ratio(F.sum(F.when(listed, F.col("__hours")).otherwise(0.0)), F.sum("__hours")).alias("Hours_Share"),
     )
 
 
-def cohort_clips(t: AuditTables, cfg: AuditConfig) -> DataFrame:
-    """Clean clips of cohort staff, all dates kept.
+def _of_cohort(keyed: DataFrame, t: AuditTables, cfg: AuditConfig, employee_id: str | None) -> DataFrame:
+    """Raw rows whose cleaned ID ``_emp`` is in the cohort, and is ``employee_id`` if given."""
+    if employee_id is not None:
+        keyed = keyed.where(F.col("_emp") == F.lit(employee_id))
+    cohort_keys = eligible_cohort(t, cfg).select(F.col("Employee_ID").alias("_emp"))
+    return keyed.join(cohort_keys, "_emp", "left_semi").drop("_emp")
+
 
-    The semi-join runs on the raw rows before de-duplication so that only cohort rows are shuffled
-    for it.
+def cohort_clips(t: AuditTables, cfg: AuditConfig, employee_id: str | None = None) -> DataFrame:
+    """Clean clips of cohort staff, all dates kept; of one employee if ``employee_id`` is given.
+
+    Both filters run on the raw rows before de-duplication, so that only the rows that stay are
+    shuffled for it.
     """
-    raw = t.camera_clips
-    keyed = raw.withColumn("_emp", prepare.clip_employee_id(raw))
-    cohort_keys = eligible_cohort(t, cfg).select(F.col("Employee_ID").alias("_emp"))
-    kept = prepare.distinct_records(keyed.join(cohort_keys, "_emp", "left_semi").drop("_emp"), "clip_id")
+    keyed = t.camera_clips.withColumn("_emp", prepare.clip_employee_id(t.camera_clips))
+    kept = prepare.distinct_records(_of_cohort(keyed, t, cfg, employee_id), "clip_id")
     return prepare.clean_clips(kept).select(*CLEAN_CLIP_COLUMNS)
 
 
-def cohort_shifts(t: AuditTables, cfg: AuditConfig) -> DataFrame:
-    """Clean shifts of cohort staff, all dates kept."""
-    cohort_keys = eligible_cohort(t, cfg).select("Employee_ID")
-    shifts = prepare.clean_shifts(prepare.distinct_records(t.shift_records, "shift_id"))
-    return shifts.join(cohort_keys, "Employee_ID", "left_semi").select(*CLEAN_SHIFT_COLUMNS)
+def cohort_shifts(t: AuditTables, cfg: AuditConfig, employee_id: str | None = None) -> DataFrame:
+    """Clean shifts of cohort staff, all dates kept; of one employee if ``employee_id`` is given."""
+    keyed = t.shift_records.withColumn("_emp", numeric_id_text("employee_id"))
+    kept = prepare.distinct_records(_of_cohort(keyed, t, cfg, employee_id), "shift_id")
+    return prepare.clean_shifts(kept).select(*CLEAN_SHIFT_COLUMNS)
 
 
 def total_exclusion_share(t: AuditTables, cfg: AuditConfig) -> DataFrame:
@@ -210,7 +216,7 @@ def total_exclusion_share(t: AuditTables, cfg: AuditConfig) -> DataFrame:
     kept = F.coalesce(F.col("_kept"), F.lit(False))
     return joined.agg(
         (F.lit(1.0) - ratio(F.sum(F.when(kept, F.col("__clips")).otherwise(0)), F.sum("__clips"))).alias("Clip_Share"),
-        (F.lit(1.0) - ratio(F.sum(F.when(kept, F.col("__hours"))), F.sum("__hours"))).alias("Hours_Share"),
+        (F.lit(1.0) - ratio(F.sum(F.when(kept, F.col("__hours")).otherwise(0.0)), F.sum("__hours"))).alias("Hours_Share"),
     )
 
 
@@ -219,8 +225,8 @@ def entity_extract(t: AuditTables, cfg: AuditConfig, employee_id: str | None = N
     emp = cfg.extract_employee_id if employee_id is None else employee_id
     until = ntz_literal(cfg.extract_cutoff if cutoff is None else cutoff)
     clips = (
-        cohort_clips(t, cfg)
-        .where((F.col("Employee_ID") == F.lit(emp)) & (F.col("Clip_Start") <= until))
+        cohort_clips(t, cfg, emp)
+        .where(F.col("Clip_Start") <= until)
         .select(
             "Employee_ID",
             F.lit("clip").alias("Kind"),
@@ -230,8 +236,8 @@ def entity_extract(t: AuditTables, cfg: AuditConfig, employee_id: str | None = N
         )
     )
     shifts = (
-        cohort_shifts(t, cfg)
-        .where((F.col("Employee_ID") == F.lit(emp)) & (F.col("Shift_Start") <= until))
+        cohort_shifts(t, cfg, emp)
+        .where(F.col("Shift_Start") <= until)
         .select(
             "Employee_ID",
             F.lit("shift").alias("Kind"),

@@ -28,7 +28,7 @@ from clipwatch.operators.profile import profile_columns
 from clipwatch.plans import activity, audit, prepare, reconciliation, screening
 from clipwatch.session import work_folder
 from clipwatch.sources.reports import write_report
-from clipwatch.sources.schemas import CLEAN_CLIP_COLUMNS, CLEAN_ROSTER_COLUMNS, CLEAN_SHIFT_COLUMNS
+from clipwatch.sources.schemas import CLEAN_CLIP_COLUMNS, CLEAN_ROSTER_COLUMNS, CLEAN_SHIFT_COLUMNS, RAW_SCHEMAS
 from clipwatch.sources.staging import StageStore
 from clipwatch.sources.tables import load_tables
 
@@ -39,12 +39,18 @@ def default_store(spark: SparkSession) -> StageStore:
     return StageStore(spark, work_folder(spark, "stages"))
 
 
-def audit_fingerprint(data_dir: str, cfg: AuditConfig) -> str:
-    return f"{AUDIT}|{os.path.abspath(data_dir)}|{cfg!r}"
+def audit_fingerprint(spark: SparkSession, data_dir: str, cfg: AuditConfig) -> str:
+    """Settings and state of the input files; it changes when any of them is replaced or added."""
+    paths = [os.path.join(data_dir, f"{name}.parquet") for name in RAW_SCHEMAS]
+    files = spark.read.format("binaryFile").load(paths).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    count, state = files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    return f"{AUDIT}|{data_dir}|{count}|{state}|{cfg!r}"
 
 
 def run_audit(spark: SparkSession, data_dir: str, store: StageStore, cfg: AuditConfig = DEFAULT_CONFIG) -> str:
     """Run the audit stage into a new run folder; returns the run id once it is complete."""
+    # Taken first: files replaced while the stage runs make it stale.
+    fingerprint = audit_fingerprint(spark, data_dir, cfg)
     t = load_tables(spark, data_dir)
     rid = store.new_run(AUDIT)
     store.write(screening.column_profile(prepare.prepare_clips(t.camera_clips)), AUDIT, rid, "profile_clips")
@@ -63,7 +69,7 @@ def run_audit(spark: SparkSession, data_dir: str, store: StageStore, cfg: AuditC
     write_report(followup, store.path(AUDIT, rid, "followup_list_report"))
     store.write(audit.quality_exclusion_share(t, cfg), AUDIT, rid, "quality_exclusion_share")
     store.write(audit.total_exclusion_share(t, cfg), AUDIT, rid, "total_exclusion_share")
-    store.commit(AUDIT, rid, audit_fingerprint(data_dir, cfg))
+    store.commit(AUDIT, rid, fingerprint)
     return rid
 
 
@@ -123,7 +129,7 @@ def run_reconciliation(store: StageStore, audit_run: str, cfg: AuditConfig = DEF
 
 def ensure_audit(spark: SparkSession, data_dir: str, store: StageStore, cfg: AuditConfig = DEFAULT_CONFIG) -> str:
     """The newest completed audit of these inputs, running the audit if there is none."""
-    return store.latest(AUDIT, audit_fingerprint(data_dir, cfg)) or run_audit(spark, data_dir, store, cfg)
+    return store.latest(AUDIT, audit_fingerprint(spark, data_dir, cfg)) or run_audit(spark, data_dir, store, cfg)
 
 
 def run_full_analysis(

@@ -16,6 +16,7 @@ import datetime as dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,7 +64,10 @@ class StageStore:
         """Run id of the newest completed run of ``stage`` (with this fingerprint, if given)."""
         try:
             m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except Exception:
+        except AnalysisException as error:
+            # Before the first completed run there is no manifest; any other fault is an error.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         m = m.where(F.col("stage") == stage)
         if fingerprint is not None:

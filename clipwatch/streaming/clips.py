@@ -4,10 +4,9 @@ Raw clip records arrive as files in a landing folder (one or more files per uplo
 streaming queries here:
 
 * clean every record exactly as the batch cleaning does (:func:`clipwatch.plans.prepare.clean_clips`);
-* drop repeated records across micro-batches with ``dropDuplicates`` on the clip ID and upload
-  time, under a watermark on the upload time: copies of a record carry the same upload time, so the
-  dedup state of an upload is released once the watermark passes it, while uploads that arrive
-  out of order by up to ``watermark_delay`` are still recognised;
+* drop repeated records across micro-batches with ``dropDuplicates`` on the clip ID, so that a record
+  is kept once however late it arrives; the state holds one ID per clip, spread over the executors.
+  Where late records may be lost, ``watermark_delay`` bounds that state;
 * write with Spark's file sink, whose checkpoint and metadata log make the output exactly-once:
   a query stopped at any point and restarted from its checkpoint neither loses nor repeats rows.
 
@@ -29,19 +28,22 @@ from clipwatch.plans import prepare
 from clipwatch.sources.schemas import CAMERA_CLIPS, CLEAN_CLIP_COLUMNS
 
 
-def raw_clip_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
+def raw_clip_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Raw clip records from a landing folder, oldest files first, with the declared schema."""
-    return (
-        spark.readStream.schema(CAMERA_CLIPS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("latestFirst", "false")
-        .format(fmt)
-        .load(landing_dir)
-    )
+    reader = spark.readStream.schema(CAMERA_CLIPS).option("latestFirst", "false").format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(landing_dir)
+
 
+def clean_clip_stream(raw: DataFrame, watermark_delay: str | None = None) -> DataFrame:
+    """Cleaned clips, each record once, from a stream of raw clip records.
 
-def clean_clip_stream(raw: DataFrame, watermark_delay: str = "13 days") -> DataFrame:
-    """Cleaned clips, each record once, from a stream of raw clip records."""
+    Without ``watermark_delay`` the state keeps the ID of every clip, so a record is kept however late
+    it is uploaded.  With it, state is bounded and records later than the delay are lost.
+    """
+    if watermark_delay is None:
+        return prepare.clean_clips(raw).dropDuplicates(["Clip_ID"]).select(*CLEAN_CLIP_COLUMNS)
     # Watermarks need an instant; the wall-clock upload time read as UTC serves, and copies of a
     # record share it.
     event = F.timestamp_seconds(F.unix_timestamp("Uploaded_At"))
@@ -60,8 +62,8 @@ def start_clip_ingest(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
-    watermark_delay: str = "13 days",
+    max_files_per_trigger: int | None = None,
+    watermark_delay: str | None = None,
 ) -> StreamingQuery:
     """Start the clean-clip ingestion; the table at ``table_dir`` is Parquet (exactly-once)."""
     clean = clean_clip_stream(raw_clip_stream(spark, landing_dir, max_files_per_trigger), watermark_delay)
@@ -97,8 +99,8 @@ def start_hourly_footage(
     checkpoint_dir: str,
     cfg: AuditConfig = DEFAULT_CONFIG,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
-    watermark_delay: str = "13 days",
+    max_files_per_trigger: int | None = None,
+    watermark_delay: str | None = None,
 ) -> StreamingQuery:
     """Start maintaining the hourly footage slice log of cohort clips (stream-static join to the cohort)."""
     clean = clean_clip_stream(raw_clip_stream(spark, landing_dir, max_files_per_trigger), watermark_delay)

@@ -1,13 +1,19 @@
 """Staged runs, ingestion, merges and report export."""
 
 import os
+import shutil
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from clipwatch import jobs
-from clipwatch.plans import ingest, prepare, stages
+from clipwatch.config import DEFAULT_CONFIG
+from clipwatch.plans import audit, ingest, prepare, stages
+from clipwatch.sources.reports import read_report_text, write_report
+from clipwatch.sources.schemas import RAW_SCHEMAS
 from clipwatch.sources.staging import StageStore
+from clipwatch.streaming.clips import start_clip_ingest
 from tests.conftest import data_root
 from tests.oracle import assert_same, norm_rows
 
@@ -114,3 +120,36 @@ def test_followup_report_round_trip(spark, scratch_dir, sample):
     with open(os.path.join(path, files[0]), encoding="utf-8") as fh:
         header = fh.readline().strip()
     assert header.split(",") == back.columns
+
+
+def test_replaced_exports_start_a_new_audit(spark, store, scratch_dir):
+    source, folder = os.path.join(data_root(), "sf0.001"), os.path.join(scratch_dir, "exports")
+    shutil.copytree(source, folder, ignore=lambda d, names: [n for n in names if n.split(".")[0] not in RAW_SCHEMAS])
+    first = stages.ensure_audit(spark, folder, store)
+    assert stages.ensure_audit(spark, folder, store) == first
+    shutil.copy(os.path.join(data_root(), "odd", "hr_roster.parquet"), folder)
+    spark.catalog.refreshByPath(folder)
+    assert stages.ensure_audit(spark, folder, store) != first
+
+
+def test_report_keeps_white_space(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "report")
+    write_report(spark.createDataFrame([(" Correctional ", None)], "a string, b string"), path)
+    assert [tuple(r) for r in read_report_text(spark, path, ["a", "b"]).collect()] == [(" Correctional ", "NA")]
+
+
+def test_all_is_excluded_without_a_cohort(spark):
+    t = jobs.analysis(spark, os.path.join(data_root(), "sf0.001")).t
+    nobody = replace(t, hr_roster=t.hr_roster.limit(0))
+    assert tuple(audit.total_exclusion_share(nobody, DEFAULT_CONFIG).first()) == (1.0, 1.0)
+
+
+def test_stream_keeps_a_record_that_is_two_months_late(spark, scratch_dir):
+    raw = spark.read.parquet(os.path.join(data_root(), "sf0.001", "camera_clips.parquet"))
+    one = raw.where("employee_id is not null and date_record_end is not null").limit(1)
+    landing, table, state = (os.path.join(scratch_dir, n) for n in ("landing", "table", "state"))
+    for clip_id, days in (("1", 0), ("2", 1), ("3", -60), ("3", -60)):
+        late = one.withColumn("clip_id", F.lit(clip_id)).withColumn("uploaded_at", F.expr(f"uploaded_at + interval {days} days"))
+        late.coalesce(1).write.mode("append").parquet(landing)
+        start_clip_ingest(spark, landing, table, state).awaitTermination()
+    assert sorted(r[0] for r in spark.read.parquet(table).select("Clip_ID").collect()) == ["1", "2", "3"]
