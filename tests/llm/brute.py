@@ -58,3 +58,44 @@ def personal_data(text):
         if 8 <= len(re.sub("[^0-9]", "", m[0])) <= 15:
             out.append(("phone", *m.span()))
     return out
+
+
+def without_repeats(texts, length):
+    """For each text: bytes, removed bytes and runs, and the bytes outside strings found at another place."""
+    data = [(t or "").encode() for t in texts]
+    often = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
+    result = []
+    for d in data:
+        gone = {j for i in range(len(d) - length + 1) if often[d[i : i + length]] > 1 for j in range(i, i + length)}
+        runs = sum(j - 1 not in gone for j in gone)
+        result.append((len(d), len(gone), runs, bytes(b for j, b in enumerate(d) if j not in gone)))
+    return result
+
+
+def shared_lines_dropped(docs, least_docs=3, least_chars=20):
+    """For each (doc_id, text): lines, dropped lines and the text that stays."""
+    key = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
+    holders = {}
+    for doc_id, text in docs:
+        for line in set(map(key, (text or "").split("\n"))):
+            holders.setdefault(line, []).append(doc_id)
+    often = {k: max(ids) for k, ids in holders.items() if len(k) >= least_chars and len(ids) >= least_docs}
+    result = []
+    for doc_id, text in docs:
+        lines = (text or "").split("\n")
+        kept = [line for line in lines if often.get(key(line), doc_id) == doc_id]
+        result.append((len(lines), len(lines) - len(kept), "\n".join(kept)))
+    return result
+
+
+def near_groups(codes, radius=3):
+    """Smallest ID reachable from each ID over codes that differ in at most ``radius`` bits."""
+    root = {i: i for i in codes}
+    changed = True
+    while changed:
+        changed = False
+        for a in codes:
+            for b in codes:
+                if root[b] < root[a] and (codes[a] ^ codes[b]).bit_count() <= radius:
+                    root[a], changed = root[b], True
+    return root
