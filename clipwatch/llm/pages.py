@@ -45,7 +45,7 @@ UNSEEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidde
 RUN_TOKENS = 8
 RUN_PAGES, RUN_SHARE = 3, 0.1
 #: HTML characters of one host that are compared in one task.
-SHARD_CHARS = 16_000_000
+SHARD_CHARS = 4_000_000
 #: Rows of a table of hosts up to which it is broadcast.
 BROADCAST_HOSTS = 100_000
 
