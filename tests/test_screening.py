@@ -102,3 +102,8 @@ def test_positions_split_a_hot_key_across_partitions(spark):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
     hot = got.where(F.col("Employee_ID") == "6000000")
     assert hot.count() > 1000
+
+
+def test_no_red_flag_for_a_sign_that_is_absent(spark):
+    flags = jobs.red_flag_screen(spark, os.path.join(data_root(), "sf0.001"))
+    assert flags.where("Long_Gaps and Gaps_per_Day = 0 or Unmatched_Clips and Unmatched_Footage_Share = 0").count() == 0
