@@ -19,7 +19,7 @@ from clipwatch.sources.tables import AuditTables, load_tables
 class Analysis:
     """The derived tables of one audit, built lazily from the four exports.
 
-    With ``materialize=True`` the cohort, cohort clips and cohort shifts are written once to the
+    With ``materialize=True`` the cohort, cohort clips, cohort shifts and hourly alignment are written once to the
     shared checkpoint folder (a reliable checkpoint) and every report built from this object reads
     that copy.  Reports that combine several branches over the same clips (the scorecard, the red
     flag screen, the distribution tables) then clean and de-duplicate the raw exports once instead
@@ -57,7 +57,9 @@ class Analysis:
         return reconciliation.shifts_by_hour(self.cohort_shifts(), self.cfg)
 
     def aligned(self) -> DataFrame:
-        return reconciliation.aligned_by_hour(self.clips_by_hour(), self.shifts_by_hour(), self.cohort())
+        return self._kept(
+            "aligned", lambda: reconciliation.aligned_by_hour(self.clips_by_hour(), self.shifts_by_hour(), self.cohort())
+        )
 
     def shift_coverage(self) -> DataFrame:
         return reconciliation.shift_coverage(self.aligned())

@@ -3,13 +3,11 @@
 All operators work on whole wall-clock seconds (see :mod:`clipwatch.functions.time`).  Splitting is
 a per-row ``explode(sequence(...))``: every row generates its own buckets inside one task, so it
 needs no grid table, no join and no shuffle, and a long row's buckets are spread over reducers by
-the bucket key of whatever aggregates them.  The time grid, and splits that ask for it, also
-spread the *generation* of implausibly long rows over tasks; see :func:`explode_buckets`.
+the bucket key of whatever aggregates them.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +17,8 @@ from clipwatch.functions.time import epoch_seconds, floor_seconds, from_epoch_se
 SUNDAY_ORIGIN_SECONDS = 3 * 86400
 MONDAY_ORIGIN_SECONDS = 4 * 86400
 
-# A row spanning more buckets than this is cut into chunks of this many buckets, and the chunks
-# are spread over tasks before the buckets are generated.
-SPREAD_BUCKETS = 4096
+# Buckets of a time grid that one task generates at a time.
+GRID_CHUNK = 4096
 
 
 def _valid(start: Column, end: Column) -> Column:
@@ -29,37 +26,13 @@ def _valid(start: Column, end: Column) -> Column:
     return end > start
 
 
-def explode_buckets(
-    df: DataFrame, first: Column, last: Column, width_seconds: int, out_col: str, spread_buckets: int | None = None
-) -> DataFrame:
+def explode_buckets(df: DataFrame, first: Column, last: Column, width_seconds: int, out_col: str) -> DataFrame:
     """``df`` with one row per bucket start from ``first`` to ``last`` (step ``width_seconds``) in ``out_col``.
 
-    By default every row generates its buckets in its own task.  With ``spread_buckets`` set, a
-    row spanning more buckets than that is first cut into chunks of ``spread_buckets`` buckets,
-    the chunks are hash-spread over the shuffle partitions (a fixed count, so adaptive execution
-    cannot merge the small chunk rows back into one task), and each chunk generates its own
-    buckets, so a mistyped end date decades away cannot make one task produce millions of rows.
-    The price is a second pass over ``df`` to pick out the long rows, so it suits inputs that are
-    cheap to read twice.  Every bucket of every row is produced exactly once either way.  Rows
-    with a null bound, or with ``last`` before ``first``, give nothing.
+    Rows with a null bound, or with ``last`` before ``first``, give nothing.
     """
-    w = int(width_seconds)
-    step = F.lit(w).cast("bigint")
-    if spread_buckets is None:
-        return df.withColumn(out_col, F.explode(F.when(last >= first, F.sequence(first, last, step))))
-    staged = df.withColumns({"__bf": first, "__bl": last})
-    span = F.col("__bl") - F.col("__bf")
-    chunk = int(spread_buckets) * w
-    direct = staged.where((span >= 0) & (span < F.lit(chunk))).withColumn(out_col, F.explode(F.sequence("__bf", "__bl", step)))
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = (
-        staged.where(span >= F.lit(chunk))
-        .withColumn("__cf", F.explode(F.sequence("__bf", "__bl", F.lit(chunk).cast("bigint"))))
-        .repartition(parts, "__cf", "__bf", "__bl")
-    )
-    chunk_last = F.least(F.col("__cf") + F.lit(chunk - w), F.col("__bl"))
-    spread = chunks.withColumn(out_col, F.explode(F.sequence(F.col("__cf"), chunk_last, step))).drop("__cf")
-    return direct.unionByName(spread).drop("__bf", "__bl")
+    buckets = F.sequence(first, last, F.lit(int(width_seconds)).cast("bigint"))
+    return df.withColumn(out_col, F.explode(F.when(last >= first, buckets)))
 
 
 def split_fixed(
@@ -71,15 +44,13 @@ def split_fixed(
     interval_start: str = "Interval_Start",
     interval_end: str = "Interval_End",
     seconds_col: str = "Seconds_Duration_Within_Interval",
-    spread_buckets: int | None = None,
 ) -> DataFrame:
     """One row per input row and overlapped bucket ``[o + k*w, o + (k+1)*w)``.
 
     Sub-second parts of both endpoints are dropped first.  Rows with a null endpoint or whose end is
     not after the start give nothing; only positive overlaps are emitted, so an interval ending on a
     boundary gives no row for the next bucket.  The seconds of a row's slices sum to its length.
-    Every input column is kept.  ``spread_buckets`` (e.g. :data:`SPREAD_BUCKETS`) spreads the
-    splitting of rows longer than that many buckets over tasks, see :func:`explode_buckets`.
+    Every input column is kept.
     """
     s_sec, e_sec = "__s", "__e"
     w = int(width_seconds)
@@ -88,7 +59,7 @@ def split_fixed(
     )
     first = floor_seconds(F.col(s_sec), w, origin_seconds)
     last = floor_seconds(F.col(e_sec) - F.lit(1), w, origin_seconds)
-    exploded = explode_buckets(staged, first, last, w, "__b", spread_buckets)
+    exploded = explode_buckets(staged, first, last, w, "__b")
     secs = F.least(F.col(e_sec), F.col("__b") + F.lit(w)) - F.greatest(F.col(s_sec), F.col("__b"))
     return (
         exploded.withColumns(
@@ -165,16 +136,19 @@ def time_grid(
     """Consecutive buckets from the floored earliest start to the ceiled latest end of valid rows.
 
     The bounds are one global aggregate (partial per task, then a single merge of two numbers); the
-    grid itself is generated from them and has one row per bucket of the data's time span.  That
-    span is set by the most extreme row, so a grid longer than :data:`SPREAD_BUCKETS` buckets is
-    generated in chunks spread over tasks rather than by the single task holding the bounds.
+    grid itself is generated from them and has one row per bucket of the data's time span.  One
+    mistyped date can stretch that span by decades, so the grid is generated in chunks of
+    :data:`GRID_CHUNK` buckets that are spread over tasks.
     """
     w = int(width_seconds)
     s, e = epoch_seconds(start_col), epoch_seconds(end_col)
     bounds = df.where(_valid(s, e)).agg(F.min(s).alias("lo"), F.max(e).alias("hi")).where(F.col("lo").isNotNull())
     lo = floor_seconds(F.col("lo"), w, origin_seconds)
     hi_floor = floor_seconds(F.col("hi") - F.lit(1), w, origin_seconds)
-    return explode_buckets(bounds, lo, hi_floor, w, "__b", SPREAD_BUCKETS).select(
+    step, chunk = F.lit(w).cast("bigint"), F.lit(GRID_CHUNK * w).cast("bigint")
+    chunks = bounds.select(hi_floor.alias("__last"), F.explode(F.sequence(lo, hi_floor, chunk)).alias("__from")).repartition("__from")
+    chunk_last = F.least(F.col("__last"), F.col("__from") + chunk - step)
+    return chunks.select(F.explode(F.sequence("__from", chunk_last, step)).alias("__b")).select(
         from_epoch_seconds(F.col("__b")).alias(interval_start),
         from_epoch_seconds(F.col("__b") + F.lit(w)).alias(interval_end),
     )

@@ -6,11 +6,13 @@ Here the rows are also split by a time bucket of the ordering timestamp:
 
 1. ``lag`` runs inside ``(entity, major keys, bucket)`` partitions, which are bounded by one
    entity's activity in one bucket and spread over all tasks;
-2. a summary keeps the last row of every such partition (one row per entity and bucket, with
-   map-side partial aggregation), and a second, tiny ``lag`` over that summary finds the
-   previous non-empty bucket's last row;
-3. the first row of each partition takes its predecessor from that summary (an equi-join of
-   those first rows only -- one per entity and bucket -- with the summary).
+2. a summary keeps the last row of every such partition (map-side partial aggregation), and a second
+   ``lag`` over that summary finds the last row of the previous non-empty bucket.  It runs inside
+   ``(entity, major keys)``, so it sees one row per bucket of time;
+3. where major keys are given, a third ``lag`` over one row per entity and major keys links the first
+   bucket of each to the end of the one before;
+4. the first row of each partition takes its predecessor from the summary, by an equi-join on the
+   keys that the rows are already partitioned by.
 
 The result is exactly the row-by-row lag in the total order ``(major keys, time, tie-breakers)``.
 """
@@ -35,10 +37,9 @@ def previous_in_order(
 ) -> DataFrame:
     """Add ``prev_col``: a struct of the ``carry`` columns of the previous row of the same entity.
 
-    Order within an entity is ``major_keys`` (ascending, nulls first), then ``time_col``, then
-    ``tie_breakers``.  Rows with a null ``time_col`` are neither given a predecessor nor used as
+    Order within an entity is ``major_keys`` (ascending), then ``time_col``, then ``tie_breakers``.  Rows with a null ``time_col`` are neither given a predecessor nor used as
     one; they are returned with ``prev_col`` null.  ``prev_col`` is null for an entity's first row.
-    Entity keys must not be null.
+    Entity and major keys must not be null.
     """
     major = list(major_keys or [])
     part = entity_keys + major + ["__bucket"]
@@ -53,14 +54,17 @@ def previous_in_order(
     timed = timed.withColumn("__local_prev", F.lag(carried).over(local))
 
     last_rows = timed.groupBy(*part).agg(F.max_by(carried, F.struct(*order)).alias("__last"))
-    across = Window.partitionBy(*entity_keys).orderBy(*[F.col(c) for c in major], F.col("__bucket"))
-    boundary = last_rows.select(*part, F.lag("__last").over(across).alias("__bucket_prev"))
-
-    # Only the first row of each partition needs the predecessor from the bucket summary, so
-    # only those rows (at most one per entity and bucket) take part in the join.
-    is_first = F.col("__local_prev").isNull()
-    firsts = timed.where(is_first).join(boundary, part, "left").withColumn(prev_col, F.col("__bucket_prev"))
-    others = timed.where(~is_first).withColumn(prev_col, F.col("__local_prev"))
-    result = firsts.drop("__bucket_prev").unionByName(others).drop("__local_prev", "__bucket")
+    within = Window.partitionBy(*entity_keys, *major).orderBy("__bucket")
+    boundary = last_rows.withColumn("__before", F.lag("__last").over(within))
+    if major:
+        ends = last_rows.groupBy(*entity_keys, *major).agg(F.max_by("__last", "__bucket").alias("__end"))
+        across = Window.partitionBy(*entity_keys).orderBy(*major)
+        links = ends.select(*entity_keys, *major, F.lag("__end").over(across).alias("__link"))
+        boundary = boundary.join(links, entity_keys + major).withColumn("__before", F.coalesce("__before", "__link"))
+    result = (
+        timed.join(boundary.select(*part, "__before"), part, "left")
+        .withColumn(prev_col, F.coalesce("__local_prev", "__before"))
+        .drop("__before", "__local_prev", "__bucket")
+    )
     untimed = untimed.withColumn(prev_col, F.lit(None).cast(result.schema[prev_col].dataType))
     return result.unionByName(untimed)

@@ -109,15 +109,18 @@ def test_presence_seconds_against_second_by_second_count(spark):
     assert got == want
 
 
-def test_explode_buckets_spreads_long_rows_without_losing_buckets(spark):
-    """Long rows take the chunked path; every bucket of every row appears exactly once."""
-    from clipwatch.operators.intervals import explode_buckets
-
-    rows = [("a", 0, 0), ("b", 0, 90), ("c", 10, 10 + 10 * 57), ("c", 10, 10 + 10 * 57), ("d", None, 50), ("e", 30, 20)]
-    df = spark.createDataFrame(rows, "k string, f long, l long")
-    got = sorted((r.k, r.b) for r in explode_buckets(df, F.col("f"), F.col("l"), 10, "b", spread_buckets=4).collect())
-    want = sorted((k, b) for k, f, l in rows if f is not None and l is not None for b in range(f, l + 1, 10))
-    assert got == want
+def test_time_grid_spans_decades_without_losing_buckets(spark):
+    """A grid far longer than one chunk has every hour exactly once."""
+    import datetime as dt
+
+    from clipwatch.operators.intervals import time_grid
+
+    start, end = dt.datetime(2019, 4, 1, 6, 30), dt.datetime(2021, 4, 1, 7, 0)
+    df = spark.createDataFrame([(start, end), (end, start), (None, end)], "s timestamp_ntz, e timestamp_ntz")
+    got = sorted(r.Interval_Start for r in time_grid(df, "s", "e").collect())
+    first = start.replace(minute=0)
+    assert got == [first + dt.timedelta(hours=h) for h in range(int((end - first).total_seconds() // 3600))]
+    assert time_grid(df.limit(0), "s", "e").count() == 0
 
 
 def test_split_fixed_handles_a_decades_long_interval(spark):
@@ -126,22 +129,19 @@ def test_split_fixed_handles_a_decades_long_interval(spark):
 
     from clipwatch.operators.intervals import split_fixed
 
-    from clipwatch.operators.intervals import SPREAD_BUCKETS
-
     start, end = dt.datetime(2019, 4, 1, 6, 30), dt.datetime(2031, 4, 1, 7, 0)
     df = spark.createDataFrame(
         [("x", start, end), ("y", start, dt.datetime(2019, 4, 1, 8, 0))], "id string, s timestamp_ntz, e timestamp_ntz"
     )
     hours = int((end - start).total_seconds() // 3600) + 1
-    for spread in (None, SPREAD_BUCKETS):
-        out = (
-            split_fixed(df, "s", "e", 3600, spread_buckets=spread)
-            .groupBy("id")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum("Seconds_Duration_Within_Interval").alias("secs"),
-                F.count_distinct("Interval_Start").alias("d"),
-            )
+    out = (
+        split_fixed(df, "s", "e", 3600)
+        .groupBy("id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("Seconds_Duration_Within_Interval").alias("secs"),
+            F.count_distinct("Interval_Start").alias("d"),
         )
-        got = {r.id: (r.n, r.d, r.secs) for r in out.collect()}
-        assert got == {"x": (hours, hours, int((end - start).total_seconds())), "y": (2, 2, 5400)}
+    )
+    got = {r.id: (r.n, r.d, r.secs) for r in out.collect()}
+    assert got == {"x": (hours, hours, int((end - start).total_seconds())), "y": (2, 2, 5400)}

@@ -82,3 +82,51 @@ def test_daily_merge_scans_the_stored_table_without_shuffling_it(spark, scratch_
     plan = plan_text(ingest.merge_clip_batch(stored, batch))
     assert "stored_clips" in plan
     assert not _shuffled(plan, "stored_clips")
+
+
+def test_histogram_values_are_not_shuffled_by_metric(spark):
+    from clipwatch.operators.histogram import equal_width_histogram
+
+    values = spark.range(1000).selectExpr("if(id % 3 = 0, 'a', 'b') as metric", "id as value")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = plan_text(equal_width_histogram(values, "metric", "value"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_span_gaps_link_cameras_without_gathering_an_employees_hours(spark):
+    """The only window over a whole employee reads one row per camera."""
+    plan = plan_text(jobs.clip_span_gaps(spark, os.path.join(data_root(), "sf0.001")))
+    windows = [line for line in plan.splitlines() if " Window [" in line]
+    over_employee = [w for w in windows if w.split("], [")[1].count("#") == 1]
+    assert len(over_employee) == len([w for w in windows if "__end" in w]) == 1
+
+
+def test_listing_is_shuffled_once_by_range(spark):
+    """Positions come from the sorted range partitions; nothing is shuffled by partition number."""
+    from pyspark.sql import functions as F
+
+    from clipwatch.operators.ordering import global_position
+
+    listed = global_position(spark.range(1000).select((F.col("id") * 7919 % 1000).alias("k")), [F.col("k")])
+    lines = plan_text(listed).splitlines()
+    shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+    assert all("HashAggregate" in below for below in shuffled)
+    assert listed.where("Position != k + 1").count() == 0
+
+
+def test_quantiles_of_a_frequent_value(spark):
+    """Nine of ten values are equal; positions between ranks are interpolated."""
+    import numpy as np
+
+    from clipwatch.operators.ordering import exact_quantiles
+
+    values = {"a": [5.0] * 900 + [float(n) for n in range(100)], "b": [1.0, 2.0], "c": [3.0]}
+    rows = [(g, v) for g, own in values.items() for v in own] + [("d", None)]
+    probs = [0.0, 0.05, 0.25, 0.5, 0.97, 1.0]
+    got = exact_quantiles(spark.createDataFrame(rows, "g string, v double"), "g", "v", probs).collect()
+    assert {r.g for r in got} == set(values)
+    for r in got:
+        assert list(r[1:]) == pytest.approx(list(np.quantile(values[r.g], probs)))
