@@ -8,12 +8,14 @@ Stage runs that write reports and staged tables (``audit_run`` and friends) live
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clipwatch.config import DEFAULT_CONFIG, AuditConfig
-from clipwatch.plans import activity, audit, exact, ingest, monitoring, prepare, reconciliation, screening, stages
+from clipwatch.plans import activity, audit, exact, ingest, monitoring, prepare, reconciliation, registers, screening, stages
 from clipwatch.session import reliable_checkpoint
-from clipwatch.sources.tables import AuditTables, load_tables
+from clipwatch.sources.tables import AuditTables, load_tables, read_table
 
 
 class Analysis:
@@ -368,6 +370,39 @@ def upload_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     a = analysis(spark, data_dir)
     return monitoring.upload_latency(a.cohort_clips(), a.cohort())
 
+
+def monitor_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return monitoring.monitor_review_sample(a.cohort_clips(), a.cohort_shifts(), a.cfg)
+
+
+# --- registers of cameras and attendance ----------------------------------------------------
+
+
+def _register(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, os.path.join(data_dir, f"{name}.parquet"), name)
+
+
+def camera_custody_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = analysis(spark, data_dir).t
+    register = _register(spark, data_dir, "camera_assignments")
+    return registers.camera_custody_audit(prepare.prepare_clips(t.camera_clips), audit.roster(t), register)
+
+
+def shift_attendance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    attendance = _register(spark, data_dir, "shift_attendance")
+    return registers.shift_attendance_audit(prepare.prepare_clips(a.t.camera_clips), a.cohort_shifts(), attendance, a.cfg)
+
+
+def unknown_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = analysis(spark, data_dir).t
+    return registers.unknown_id_suggestions(
+        prepare.prepare_clips(t.camera_clips), prepare.prepare_shifts(t.shift_records), audit.roster(t),
+        _register(spark, data_dir, "camera_assignments"), _register(spark, data_dir, "shift_attendance"),
+    )
+
+
 # --- staged runs, ingestion and reports -----------------------------------------------------
 
 

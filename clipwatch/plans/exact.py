@@ -87,7 +87,7 @@ def clip_shift_overlaps(cohort_clips: DataFrame, cohort_shifts: DataFrame, cfg:
     return pairs.select("Clip_ID", "Shift_ID", "Employee_ID", "Overlap_Seconds")
 
 
-def _valid_shifts(cohort_shifts: DataFrame) -> DataFrame:
+def valid_shifts(cohort_shifts: DataFrame) -> DataFrame:
     return _valid(cohort_shifts, "Shift_Start", "Shift_End").select(
         "Shift_ID", "Employee_ID", "Shift_Start", "Shift_End",
         seconds_between("Shift_End", "Shift_Start").alias("Shift_Seconds"),
@@ -101,7 +101,7 @@ def exact_shift_coverage(cohort_clips: DataFrame, cohort_shifts: DataFrame, cfg:
         .groupBy("Shift_ID", "Employee_ID")
         .agg(F.sum("Overlap_Seconds").alias("__rec"))
     )
-    shifts = _valid_shifts(cohort_shifts)
+    shifts = valid_shifts(cohort_shifts)
     joined = shifts.join(per_shift, ["Shift_ID", "Employee_ID"], "left")
     recorded = F.coalesce(F.col("__rec"), F.lit(0)).cast("bigint")
     return joined.select(
@@ -111,27 +111,32 @@ def exact_shift_coverage(cohort_clips: DataFrame, cohort_shifts: DataFrame, cfg:
     )
 
 
-def recorded_union_coverage(cohort_clips: DataFrame, cohort_shifts: DataFrame, cfg: AuditConfig) -> DataFrame:
-    """Per valid shift: seconds during which at least one of the employee's cameras was recording.
+def recorded_seconds(clips: DataFrame, shifts: DataFrame, cfg: AuditConfig) -> DataFrame:
+    """``Shift_ID``, ``Employee_ID`` and ``Covered_Seconds``, where at least one clip ran inside the shift.
 
     Clip slices are merged into disjoint islands per (employee, hour); shift slices of the same
     (employee, hour) are matched to them by an equi-join and the overlaps summed.
     """
     b = cfg.sweep_bucket_seconds
-    clip_slices = seconds_slices(cohort_clips, "Clip_Start", "Clip_End", b, ["Employee_ID", "Clip_ID"])
+    clip_slices = seconds_slices(clips, "Clip_Start", "Clip_End", b, ["Employee_ID", "Clip_ID"])
     islands = union_islands(clip_slices, ["Employee_ID", "__bucket"], "Clip_ID")
-    shift_slices = seconds_slices(cohort_shifts, "Shift_Start", "Shift_End", b, ["Employee_ID", "Shift_ID"]).select(
+    shift_slices = seconds_slices(shifts, "Shift_Start", "Shift_End", b, ["Employee_ID", "Shift_ID"]).select(
         "Employee_ID", "Shift_ID", "__bucket", F.col("__ss").alias("__fs"), F.col("__se").alias("__fe")
     )
     overlap = F.least("__fe", "__is_e") - F.greatest("__fs", "__is_s")
-    covered = (
+    return (
         shift_slices.join(islands, ["Employee_ID", "__bucket"], "inner")
         .where(overlap > 0)
         .groupBy("Shift_ID", "Employee_ID")
-        .agg(F.sum(overlap).alias("__cov"))
+        .agg(F.sum(overlap).alias("Covered_Seconds"))
     )
-    shifts = _valid_shifts(cohort_shifts)
-    cov = F.coalesce(F.col("__cov"), F.lit(0)).cast("bigint")
+
+
+def recorded_union_coverage(cohort_clips: DataFrame, cohort_shifts: DataFrame, cfg: AuditConfig) -> DataFrame:
+    """Per valid shift: seconds during which at least one of the employee's cameras was recording."""
+    covered = recorded_seconds(cohort_clips, cohort_shifts, cfg)
+    shifts = valid_shifts(cohort_shifts)
+    cov = F.coalesce(F.col("Covered_Seconds"), F.lit(0)).cast("bigint")
     return shifts.join(covered, ["Shift_ID", "Employee_ID"], "left").select(
         "Shift_ID", "Employee_ID", "Shift_Start", "Shift_End", "Shift_Seconds",
         cov.alias("Covered_Seconds"),

@@ -5,7 +5,8 @@
 * ``camera_sharing``            -- camera-days recorded under more than one employee ID, with a
   per-camera label telling shared pool cameras from personal cameras that changed hands;
 * ``upload_latency``            -- per site and recording day, how long footage took to be uploaded
-  after the clip ended, as counts in delay bands plus mean and maximum.
+  after the clip ended, as counts in delay bands plus mean and maximum;
+* ``monitor_review_sample``     -- random moments on shift with the clips running then, to be watched.
 
 Each is built from decomposable aggregates, so every shuffle carries map-side partial results:
 the clip table is never shuffled whole on a single key, and a camera or employee holding a large
@@ -14,15 +15,17 @@ share of all clips only adds rows to its own partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipwatch.config import AuditConfig
 from clipwatch.functions.aggregates import count_where, lenient_sum
-from clipwatch.functions.time import epoch_seconds, from_epoch_seconds
+from clipwatch.functions.time import epoch_seconds, floor_seconds, from_epoch_seconds, ntz_literal
 from clipwatch.operators.intervals import overlap_join
 from clipwatch.plans.audit import AUDIT_CTES
-from clipwatch.plans.exact import EXACT_CTES, _valid_shifts
+from clipwatch.plans.exact import EXACT_CTES, valid_shifts
 
 # Upload delay bands, in hours: [0, 12), [12, 24), [24, 72) and 72 or more.
 UPLOAD_DELAY_BANDS_HOURS = (12, 24, 72)
@@ -31,6 +34,46 @@ POOL_LABEL = "pool"
 CHANGED_HANDS_LABEL = "changed hands"
 
 
+def monitor_review_sample(
+    cohort_clips: DataFrame, cohort_shifts: DataFrame, cfg: AuditConfig, moments: int = 3, seed: int = 1
+) -> DataFrame:
+    """``moments`` random whole minutes on shift per employee, and the clips running at each.
+
+    Every minute of the study window that lies wholly inside a shift of the employee is equally likely
+    and drawn once at most.  Minutes are ranked by a hash of seed, employee and minute, so the draw
+    depends on nothing else, and each shift passes on only its own best ones.  An employee with fewer
+    minutes gets them all.
+    """
+    day = lambda date: epoch_seconds(ntz_literal(dt.datetime.combine(date, dt.time())))
+    start, end = epoch_seconds("Shift_Start"), epoch_seconds("Shift_End")
+    first = F.greatest(floor_seconds(start + F.lit(59), 60), day(cfg.window_start))
+    last = F.least(floor_seconds(end, 60), day(cfg.window_end + dt.timedelta(days=1))) - F.lit(60)
+    ranked = F.transform(
+        F.sequence("_first", "_last", F.lit(60).cast("bigint")),
+        lambda m: F.struct(F.xxhash64(F.lit(seed), "Employee_ID", m).alias("rank"), m.alias("minute")),
+    )
+    drawn = (
+        cohort_shifts.where(end > start).select("Employee_ID", first.alias("_first"), last.alias("_last")).where("_first <= _last")
+        .select("Employee_ID", F.explode(F.slice(F.array_sort(ranked), 1, moments)).alias("_moment")).distinct()
+        .withColumn("_place", F.row_number().over(Window.partitionBy("Employee_ID").orderBy("_moment")))
+        .where(F.col("_place") <= moments)
+        .select(
+            "Employee_ID",
+            F.row_number().over(Window.partitionBy("Employee_ID").orderBy("_moment.minute")).alias("Draw"),
+            from_epoch_seconds(F.col("_moment.minute")).alias("Moment"),
+        )
+    )
+    running = (
+        cohort_clips.select("Employee_ID", "Clip_ID", "Clip_Start", "Clip_End").join(drawn, "Employee_ID")
+        .where((F.col("Clip_Start") <= F.col("Moment")) & (F.col("Moment") < F.col("Clip_End")))
+        .groupBy("Employee_ID", "Draw").agg(F.array_sort(F.collect_set("Clip_ID")).alias("_clips"))
+    )
+    none = F.array().cast("array<string>")
+    return drawn.join(running, ["Employee_ID", "Draw"], "left").select(
+        "Employee_ID", "Draw", "Moment", F.coalesce("_clips", none).alias("Clip_IDs")
+    )
+
+
 def shift_recording_alignment(cohort_clips: DataFrame, cohort_shifts: DataFrame, cfg: AuditConfig) -> DataFrame:
     """Per valid cohort shift: first and last recorded moment inside the shift.
 
@@ -53,7 +96,7 @@ def shift_recording_alignment(cohort_clips: DataFrame, cohort_shifts: DataFrame,
         F.min(inside_start).alias("__first"),
         F.max(inside_end).alias("__last"),
     )
-    joined = _valid_shifts(cohort_shifts).join(per_shift, ["Shift_ID", "Employee_ID"], "left")
+    joined = valid_shifts(cohort_shifts).join(per_shift, ["Shift_ID", "Employee_ID"], "left")
     return joined.select(
         "Shift_ID",
         "Employee_ID",

@@ -51,11 +51,31 @@ FACILITY_SITES = T.StructType(
     ]
 )
 
+CAMERA_ASSIGNMENTS = T.StructType(
+    [
+        T.StructField("assignment_id", T.StringType()),
+        T.StructField("camera_serial_number", T.StringType()),
+        T.StructField("assigned_employee_id", T.StringType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("valid_to", T.DateType()),
+    ]
+)
+
+SHIFT_ATTENDANCE = T.StructType(
+    [
+        T.StructField("shift_id", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("worked_by", T.StringType()),
+    ]
+)
+
 RAW_SCHEMAS = {
     "camera_clips": CAMERA_CLIPS,
     "shift_records": SHIFT_RECORDS,
     "hr_roster": HR_ROSTER,
     "facility_sites": FACILITY_SITES,
+    "camera_assignments": CAMERA_ASSIGNMENTS,
+    "shift_attendance": SHIFT_ATTENDANCE,
 }
 
 # Cleaned clip records (prepare_clips and everything derived from it).

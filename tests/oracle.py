@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["camera_clips", "shift_records", "hr_roster", "facility_sites"]
+TABLES = ["camera_clips", "shift_records", "hr_roster", "facility_sites", "camera_assignments", "shift_attendance"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
