@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from clipwatch.config import DEFAULT_CONFIG, AuditConfig
-from clipwatch.plans import activity, audit, exact, ingest, monitoring, prepare, reconciliation, registers, screening, stages
-from clipwatch.session import reliable_checkpoint
+from clipwatch.plans import activity, audit, exact, ingest, monitoring, prepare, reconciliation, registers, screening, stages, uploads
+from clipwatch.session import reliable_checkpoint, unique_name, work_folder
 from clipwatch.sources.tables import AuditTables, load_tables, read_table
 
 
@@ -445,7 +445,8 @@ def shift_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clip_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.merge_uploads_by_day(spark, stages.default_store(spark), analysis(spark, data_dir).t.camera_clips)
+    folder = work_folder(spark, unique_name("uploads"))
+    return uploads.merge_clips_by_day(spark, folder, analysis(spark, data_dir).t.camera_clips)
 
 
 def followup_report_export(spark: SparkSession, data_dir: str) -> DataFrame:

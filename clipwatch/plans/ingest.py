@@ -1,17 +1,14 @@
-"""Ingesting exports: validation with a quarantine, daily merges and report export.
+"""Ingesting exports: validation with a quarantine, and report export.
 
 ``ingest_clips`` / ``ingest_shifts`` clean an export, keep rows that can be analysed (known
 employee, both times present, end after start) and send every other row to a quarantine table
 with the first failing reason.  Accepted rows are written partitioned by start date, so later
 jobs that read a date range touch only those folders.
-
-``merge_clip_batch`` upserts one batch of uploads into the staged clip table by clip ID; applying
-the same batch twice leaves the table unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwatch.plans import prepare
@@ -63,73 +60,6 @@ def ingest_shifts(store: StageStore, raw_shifts: DataFrame) -> tuple[DataFrame,
     )
 
 
-def merge_clip_batch(table: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of cleaned clips into ``table`` by Clip_ID.
-
-    A batch row is inserted when its Clip_ID is new and replaces the stored row when its
-    Uploaded_At is later or equal; otherwise the stored row stays.  Within a batch the latest
-    upload of a clip wins.  The result has the clean clip columns.
-
-    The stored rows are split by an anti join and a semi join against the batch's clip IDs:
-    untouched rows pass straight through, and only the stored rows whose IDs the batch carries
-    meet the batch rows to pick a winner.  When Spark finds the day's IDs small enough to
-    broadcast (its size check), the stored table is only scanned, never shuffled; a larger batch
-    falls back to sort-merge joins.
-    """
-    latest = Window.partitionBy("Clip_ID").orderBy(F.col("Uploaded_At").desc_nulls_last())
-    incoming = (
-        batch.select(*CLEAN_CLIP_COLUMNS)
-        .withColumn("__rank", F.row_number().over(latest))
-        .where(F.col("__rank") == 1)
-        .drop("__rank")
-    )
-    if table is None:
-        return incoming
-    ids = incoming.select("Clip_ID")
-    untouched = table.select(*CLEAN_CLIP_COLUMNS).join(ids, "Clip_ID", "left_anti")
-    touched = table.join(ids, "Clip_ID", "left_semi").select(
-        *[F.col(c).alias(f"__old_{c}") for c in CLEAN_CLIP_COLUMNS]
-    )
-    joined = incoming.join(touched, incoming["Clip_ID"] == touched["__old_Clip_ID"], "left")
-    # A batch row wins unless the stored row was uploaded strictly later.
-    newer_or_equal = F.coalesce(F.col("Uploaded_At") >= F.col("__old_Uploaded_At"), F.lit(True))
-    take_new = F.col("__old_Clip_ID").isNull() | newer_or_equal
-    resolved = joined.select(
-        *[F.when(take_new, F.col(c)).otherwise(F.col(f"__old_{c}")).alias(c) for c in CLEAN_CLIP_COLUMNS]
-    )
-    return untouched.unionByName(resolved)
-
-
-def merge_uploads_by_day(spark: SparkSession, store: StageStore, raw_clips: DataFrame) -> DataFrame:
-    """Merge the export day by day (by upload date) into a staged clip table, in date order.
-
-    Each merged version is written as a new run of the ``clip_table`` stage, so a reader always
-    sees a complete version and a failed merge leaves the previous version in place.  The export
-    is first landed once, partitioned by upload day, so each day's merge reads only its own
-    partition instead of scanning the whole export again.
-    """
-    landing_run = store.new_run("clip_uploads")
-    landed = store.write(
-        raw_clips.withColumn("upload_day", F.to_date("uploaded_at")), "clip_uploads", landing_run, "by_day",
-        partition_by=["upload_day"],
-    )
-    # One row per upload day: bounded by the calendar span, not by the number of clips.
-    days = [
-        r[0]
-        for r in landed.select("upload_day").where(F.col("upload_day").isNotNull()).distinct().orderBy("upload_day").collect()
-    ]
-    table = None
-    for day in days:
-        batch_raw = landed.where(F.col("upload_day") == F.lit(day)).drop("upload_day")
-        merged = merge_clip_batch(table, prepare.prepare_clips(batch_raw))
-        run_id = store.new_run("clip_table")
-        table = store.write(merged, "clip_table", run_id, "clips")
-        store.commit("clip_table", run_id, str(day))
-    if table is None:
-        return prepare.prepare_clips(raw_clips.where(F.lit(False)))
-    return table
-
-
 def export_followup_report(spark: SparkSession, followup: DataFrame, path: str) -> DataFrame:
     """Write the follow-up list as a CSV report at ``path`` and return its data lines as text."""
     write_report(followup.select(*FOLLOWUP_COLUMNS), path)
@@ -163,5 +93,3 @@ WHERE Employee_ID IS NOT NULL AND Clip_Start IS NOT NULL AND Clip_End IS NOT NUL
 SHIFT_EXPORT_INGEST_SQL = "WITH " + AUDIT_CTES + r"""
 SELECT * FROM shifts_clean
 WHERE Employee_ID IS NOT NULL AND Shift_Start IS NOT NULL AND Shift_End IS NOT NULL AND Shift_End > Shift_Start"""
-# After the last daily merge the staged table holds exactly the cleaned clips.
-CLIP_UPSERT_MERGE_SQL = prepare.PREPARE_CLIPS_SQL

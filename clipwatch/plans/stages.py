@@ -28,9 +28,9 @@ from clipwatch.operators.profile import profile_columns
 from clipwatch.plans import activity, audit, prepare, reconciliation, screening
 from clipwatch.session import work_folder
 from clipwatch.sources.reports import write_report
-from clipwatch.sources.schemas import CLEAN_CLIP_COLUMNS, CLEAN_ROSTER_COLUMNS, CLEAN_SHIFT_COLUMNS, RAW_SCHEMAS
+from clipwatch.sources.schemas import CLEAN_CLIP_COLUMNS, CLEAN_ROSTER_COLUMNS, CLEAN_SHIFT_COLUMNS
 from clipwatch.sources.staging import StageStore
-from clipwatch.sources.tables import load_tables
+from clipwatch.sources.tables import EXPORTS, load_tables
 
 AUDIT, ACTIVITY, RECONCILIATION = "audit", "activity", "reconciliation"
 
@@ -41,7 +41,7 @@ def default_store(spark: SparkSession) -> StageStore:
 
 def audit_fingerprint(spark: SparkSession, data_dir: str, cfg: AuditConfig) -> str:
     """Settings and state of the input files; it changes when any of them is replaced or added."""
-    paths = [os.path.join(data_dir, f"{name}.parquet") for name in RAW_SCHEMAS]
+    paths = [os.path.join(data_dir, f"{name}.parquet") for name in EXPORTS]
     files = spark.read.format("binaryFile").load(paths).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
     count, state = files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
     return f"{AUDIT}|{data_dir}|{count}|{state}|{cfg!r}"

@@ -8,7 +8,7 @@ lazy DataFrames, and each analysis prunes the columns it needs so the scans read
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,10 @@ class AuditTables:
     facility_sites: DataFrame
 
 
+#: Names of the tables that every audit reads.
+EXPORTS = tuple(field.name for field in fields(AuditTables))
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw export with its declared schema.
 

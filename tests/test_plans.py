@@ -6,7 +6,6 @@ import pytest
 
 from clipwatch import jobs
 from clipwatch.operators.intervals import split_fixed
-from clipwatch.plans import ingest, prepare
 from tests.conftest import data_root
 
 FORBIDDEN = [
@@ -56,34 +55,6 @@ def test_hourly_scan_reads_only_needed_columns(spark):
         assert "uploaded_at" not in line and "employee_role" not in line and "duration_seconds" not in line
 
 
-def _shuffled(plan: str, needle: str) -> bool:
-    """True when a line containing ``needle`` sits under a shuffle exchange in the plan tree."""
-    lines = plan.splitlines()
-    for i, line in enumerate(lines):
-        if "Exchange" in line and "BroadcastExchange" not in line:
-            depth = len(line) - len(line.lstrip(" :+-"))
-            for sub in lines[i + 1:]:
-                if len(sub) - len(sub.lstrip(" :+-")) <= depth:
-                    break
-                if needle in sub:
-                    return True
-    return False
-
-
-def test_daily_merge_scans_the_stored_table_without_shuffling_it(spark, scratch_dir):
-    from pyspark.sql import functions as F
-
-    raw = spark.read.parquet(os.path.join(data_root(), "sf0.001", "camera_clips.parquet"))
-    stored_path = os.path.join(scratch_dir, "stored_clips")
-    prepare.prepare_clips(raw).write.parquet(stored_path)
-    stored = spark.read.parquet(stored_path)
-    day = raw.select(F.min(F.to_date("uploaded_at"))).first()[0]
-    batch = prepare.prepare_clips(raw.where(F.to_date("uploaded_at") == F.lit(day)))
-    plan = plan_text(ingest.merge_clip_batch(stored, batch))
-    assert "stored_clips" in plan
-    assert not _shuffled(plan, "stored_clips")
-
-
 def test_histogram_values_are_not_shuffled_by_metric(spark):
     from clipwatch.operators.histogram import equal_width_histogram
 

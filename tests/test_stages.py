@@ -83,32 +83,6 @@ def test_full_analysis_resumes_after_a_stop(spark, store):
     assert _rows(act) == _rows(jobs.facility_activity(spark, d))
 
 
-def test_daily_merge_equals_clean_clips_and_is_idempotent(spark, store):
-    d = os.path.join(data_root(), "odd")
-    raw = jobs.analysis(spark, d).t.camera_clips
-    table = ingest.merge_uploads_by_day(spark, store, raw)
-    assert_same(table, d, ingest.CLIP_UPSERT_MERGE_SQL)
-    first_day = raw.select(F.min(F.to_date("uploaded_at"))).first()[0]
-    batch = prepare.prepare_clips(raw.where(F.to_date("uploaded_at") == F.lit(first_day)))
-    again = ingest.merge_clip_batch(table, batch)
-    assert _rows(again) == _rows(table)
-
-
-def test_merge_keeps_later_upload(spark):
-    import datetime as dt
-
-    cols = ["Clip_ID", "Employee_ID", "Camera_Serial_Number", "Footage_Job_Type", "duration_seconds",
-            "Duration_Hours", "Clip_Start", "Clip_End", "Uploaded_At"]
-    t0 = dt.datetime(2019, 4, 1, 8)
-    old = spark.createDataFrame([("1", "7", "C", "R", 60.0, 60 / 3600, t0, t0, dt.datetime(2019, 4, 2))], cols)
-    newer = spark.createDataFrame([("1", "8", "C", "R", 60.0, 60 / 3600, t0, t0, dt.datetime(2019, 4, 3))], cols)
-    older = spark.createDataFrame([("1", "9", "C", "R", 60.0, 60 / 3600, t0, t0, dt.datetime(2019, 4, 1)),
-                                   ("2", "9", "C", "R", None, None, None, None, dt.datetime(2019, 4, 1))], cols)
-    assert ingest.merge_clip_batch(old, newer).first().Employee_ID == "8"
-    merged = {r.Clip_ID: r.Employee_ID for r in ingest.merge_clip_batch(old, older).collect()}
-    assert merged == {"1": "7", "2": "9"}
-
-
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 def test_followup_report_round_trip(spark, scratch_dir, sample):
     d = os.path.join(data_root(), sample)
