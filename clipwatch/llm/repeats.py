@@ -10,6 +10,9 @@ pick the same gram at the same distance from their start.
 2.  Of the others, those whose gram occurs elsewhere lie near the ends of repeats.  Their
     neighbourhoods meet by gram; there all strings are ordered by the hash of their full length and
     compared with their neighbours in that order.
+3.  A gram with too many neighbourhoods to meet in one task, such as a phrase on every page, is spread:
+    its neighbourhoods are cut into parts that are named by the bytes all strings of the part share.
+    Parts with a name of their own are done; the strings of the others are named and counted one by one.
 
 Names and order come from 64-bit hashes, so a string can count as repeated by accident with a chance of
 about the number of strings over 2^64.
@@ -32,8 +35,10 @@ GRAM = 32
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
 LETTERS = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
-#: Neighbourhoods that are compared at once in a task.
+#: Neighbourhoods that are compared at once in a task; grams with more are spread over tasks.
 NEIGHBOURHOODS = 20_000
+#: Neighbouring strings in one part of a spread neighbourhood.
+PART = 22
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -112,7 +117,8 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each sampled position with its neighbours in the order of names; drop those whose gram is unique.
 
     ``whole``: the neighbourhood occurs elsewhere.  ``open``: others with the same gram do not, or may
-    not, so its text is needed; of equal neighbourhoods one or two are marked.
+    not, so its text is needed; of equal neighbourhoods at least one is marked.  The first and the last
+    position of a task are always open, as their neighbours in other tasks are not seen.
     """
     names = ["gram", "around"]
     before, waiting = None, None
@@ -126,6 +132,8 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         previous, following = slice(first, first + len(rows)), slice(first + 1, first + 1 + len(rows))
         whole = same[previous] | same[following]
         other = (same_gram & ~same)[previous] | (same_gram & ~same)[following]
+        other[0] |= before is None
+        other[-1] |= after is None
         marked = rows.append_column("whole", pa.array(whole)).append_column("open", pa.array(other)).filter(pa.array(whole | other))
         return marked.drop_columns(["around"]).combine_chunks().to_batches(max_chunksize=None)
 
@@ -204,15 +212,46 @@ def _meet(length: int):
     return meet
 
 
+def _name_parts(length: int, strings: int, part: int):
+    """Cut runs of ``strings`` string starts into parts of ``part``, named by the bytes common to their strings."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, names, found = [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for key, text, runs in zip(batch["key"].to_pylist(), batch["text"], batch["runs"].to_pylist(), strict=True):
+                data = _bytes(text)
+                start = np.unique(np.array(runs)[:, None] + np.arange(0, strings, part))
+                start = start[(start + part > 0) & (start + length <= len(data))]
+                names.append(Hashes(data).between(start + part - 1, start + length).view(np.int64))
+                found.append(start)
+                keys.append(np.full(len(start), key, np.int64))
+            columns = [np.concatenate(c) for c in (names, [*keys, found[0]], found)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["name", "key", "start"])
+
+    return name
+
+
+def _repeated_parts(docs: DataFrame, runs: DataFrame, length: int, strings: int, part: int) -> DataFrame:
+    """``key`` and ``start`` of the parts of ``runs`` whose name occurs more than once."""
+    listed = runs.groupBy("key").agg(F.collect_set("start").alias("runs"))
+    named = docs.join(listed, "key").mapInArrow(_name_parts(length, strings, part), "name long, key long, start long")
+    twice = named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+    return named.join(twice, "name", "left_semi").select("key", "start")
+
+
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """Parts of texts that are covered by repeated strings: ``key``, ``start``, ``end`` in bytes.
 
     ``docs`` has ``doc_id``, ``text`` and ``key``, which tells rows apart that differ.  Spans may overlap.
     """
     sample = docs.select("key", "text").mapInArrow(_sample(length), "key long, at long, gram long, around long")
-    ordered = sample.repartition("gram").sortWithinPartitions("gram", "around")
+    # Ranges split even a gram or a neighbourhood that a third of all documents holds.
+    ranges = stored(sample, "positions").repartitionByRange("gram", "around", "key", "at")
+    ordered = ranges.sortWithinPartitions("gram", "around")
     marked = stored(ordered.mapInArrow(_mark, "key long, at long, gram long, whole boolean, open boolean"), "repeats")
-    places = marked.where("open").groupBy("key").agg(F.collect_list(F.struct("at", "gram", "whole")).alias("open"))
+    unsure = marked.where("open")
+    crowded = unsure.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > NEIGHBOURHOODS).select("gram")
+    places = unsure.join(crowded, "gram", "left_anti").groupBy("key").agg(F.collect_list(F.struct("at", "gram", "whole")).alias("open"))
     # All columns of the documents pass, so that this join and the last one share one shuffle of the texts.
     texts = docs.join(places, "key").mapInArrow(
         _fetch(length), "gram long, key long, start long, single boolean, bytes binary"
@@ -221,7 +260,10 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     inside = marked.where("whole").select(
         "key", F.greatest(F.lit(0), F.col("at") + GRAM - length).alias("start"), (F.col("at") + length).alias("end")
     )
-    return inside.unionByName(near_ends)
+    runs = unsure.join(crowded, "gram", "left_semi").select("key", (F.col("at") + GRAM - length).alias("start"))
+    parts = _repeated_parts(docs, runs, length, length - GRAM + 1, PART)
+    spread = _repeated_parts(docs, parts, length, PART, 1).withColumn("end", F.col("start") + length)
+    return inside.unionByName(near_ends).unionByName(spread)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -147,7 +147,9 @@ def test_near_codes_for_any_number_of_blocks(spark):
         assert together(lambda c: roots.get(c, c)) == together(groups.get)
 
 
-def test_repeated_strings(docs, rows):
+@pytest.mark.parametrize("at_once", [repeats.NEIGHBOURHOODS, 1])
+def test_repeated_strings(docs, rows, monkeypatch, at_once):
+    monkeypatch.setattr(repeats, "NEIGHBOURHOODS", at_once)
     found = by_id(repeats.remove_repeats(docs, 60))
     expected = brute.without_repeats([t for _, t in rows], 60)
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in (found[i] for i, _ in rows)] == expected
