@@ -9,11 +9,14 @@ Stage runs that write reports and staged tables (``audit_run`` and friends) live
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clipwatch.config import DEFAULT_CONFIG, AuditConfig
-from clipwatch.plans import activity, audit, exact, ingest, monitoring, prepare, reconciliation, registers, screening, stages, uploads
+from clipwatch.plans import (
+    activity, audit, causes, exact, ingest, monitoring, prepare, reconciliation, registers, release, screening, stages, uploads,
+)
 from clipwatch.session import reliable_checkpoint, unique_name, work_folder
 from clipwatch.sources.tables import AuditTables, load_tables, read_table
 
@@ -403,6 +406,30 @@ def unknown_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mismatch_causes_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mismatch report as exported and with wearers and workers corrected from the registers."""
+    a = analysis(spark, data_dir, materialize=True)
+    return causes.mismatch_causes(
+        stages.default_store(spark), prepare.prepare_clips(a.t.camera_clips), prepare.prepare_shifts(a.t.shift_records),
+        audit.roster(a.t), a.cohort(), _register(spark, data_dir, "camera_assignments"), _register(spark, data_dir, "shift_attendance"), a.cfg,
+    )
+
+
+def anonymized_release(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Write clips, shifts, roster and sites under new names for people, cameras and sites; returns the clips.
+
+    The same ``secret`` gives the same names again.  Without one a random secret is used and forgotten.
+    """
+    t = analysis(spark, data_dir).t
+    tables = {
+        "clips": prepare.prepare_clips(t.camera_clips),
+        "shifts": prepare.prepare_shifts(t.shift_records),
+        "roster": audit.roster(t),
+        "facility_sites": t.facility_sites,
+    }
+    return release.write_release(stages.default_store(spark), tables, secret or secrets.token_hex(32))["clips"]
+
+
 # --- staged runs, ingestion and reports -----------------------------------------------------
 
 

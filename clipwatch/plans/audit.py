@@ -72,14 +72,18 @@ def secure_sites(t: AuditTables) -> DataFrame:
 
 def eligible_cohort(t: AuditTables, cfg: AuditConfig) -> DataFrame:
     """Roster staff who must record during the window: covered role, secure site, employed, trained."""
-    r = roster(t)
+    return cohort_of(roster(t), secure_sites(t), cfg)
+
+
+def cohort_of(staff: DataFrame, secure: DataFrame, cfg: AuditConfig) -> DataFrame:
+    """The cohort among cleaned roster rows ``staff``, given the secure sites' ``HR_Location``."""
     return (
-        r.where(
+        staff.where(
             F.col("HR_Job_Type").isin(list(cfg.covered_roles))
             & (F.col("Termination_Date").isNull() | (F.col("Termination_Date") >= F.lit(cfg.window_start)))
             & (F.col("Hire_Date") <= F.lit(cfg.hire_cutoff))
         )
-        .join(secure_sites(t), "HR_Location", "left_semi")
+        .join(secure, "HR_Location", "left_semi")
         .select(*CLEAN_ROSTER_COLUMNS)
     )
 

@@ -66,13 +66,8 @@ def camera_custody_audit(clips: DataFrame, roster: DataFrame, assignments: DataF
     )
 
 
-def shift_attendance_audit(clips: DataFrame, cohort_shifts: DataFrame, attendance: DataFrame, cfg: AuditConfig) -> DataFrame:
-    """Each valid cohort shift judged by who worked it.
-
-    ``Recorded_Seconds`` is the part of the shift during which the person who worked it was recording,
-    ``Own_Seconds`` the same for the person it was planned for.  A shift without a usable attendance
-    status counts as worked as planned.
-    """
+def shift_workers(shifts: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Add each shift's attendance ``Status`` and ``Worker_ID``, who worked it; null if nobody known did."""
     status = F.lower(F.regexp_replace("status", r"^\s+|\s+$", ""))
     known = attendance.select(
         F.col("shift_id").alias("Shift_ID"),
@@ -82,7 +77,17 @@ def shift_attendance_audit(clips: DataFrame, cohort_shifts: DataFrame, attendanc
     worker = F.when(F.col("Status") == "swapped", F.col("_stand_in")).when(
         F.col("Status").isNull() | (F.col("Status") == "worked"), F.col("Employee_ID")
     )
-    shifts = valid_shifts(cohort_shifts).join(known, "Shift_ID", "left").withColumn("Worker_ID", worker)
+    return shifts.join(known, "Shift_ID", "left").withColumn("Worker_ID", worker).drop("_stand_in")
+
+
+def shift_attendance_audit(clips: DataFrame, cohort_shifts: DataFrame, attendance: DataFrame, cfg: AuditConfig) -> DataFrame:
+    """Each valid cohort shift judged by who worked it.
+
+    ``Recorded_Seconds`` is the part of the shift during which the person who worked it was recording,
+    ``Own_Seconds`` the same for the person it was planned for.  A shift without a usable attendance
+    status counts as worked as planned.
+    """
+    shifts = shift_workers(valid_shifts(cohort_shifts), attendance)
     people = shifts.select(
         "Shift_ID", "Shift_Start", "Shift_End", F.explode(F.array_distinct(F.array("Employee_ID", "Worker_ID"))).alias("Employee_ID")
     ).where(F.col("Employee_ID").isNotNull())
