@@ -25,6 +25,10 @@ class AuditConfig:
     session_gap_seconds:        idle time that ends a recording session.
     sweep_bucket_seconds:       time grain used to split per-employee sequence work into bounded tasks.
     histogram_bins:             number of equal-width bins in the distribution tables.
+    little_footage_share:       red flag from this share of scheduled hours with footage down.
+    frequent_sessions_per_day:  red flag from this number of recording sessions per day with footage.
+    long_gaps_per_day:          red flag from this number of significant gaps per day with footage.
+    unmatched_share:            red flag from this share of camera-hours outside any shift.
     extract_employee_id / extract_cutoff: defaults of the single-employee case-file extract.
     """
 
@@ -40,6 +44,10 @@ class AuditConfig:
     session_gap_seconds: int = 900
     sweep_bucket_seconds: int = 3600
     histogram_bins: int = 30
+    little_footage_share: float = 0.25
+    frequent_sessions_per_day: float = 8.0
+    long_gaps_per_day: float = 2.0
+    unmatched_share: float = 0.5
     extract_employee_id: str = "7000001"
     extract_cutoff: dt.datetime = dt.datetime(2019, 4, 3, 0, 0, 0)
 

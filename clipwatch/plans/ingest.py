@@ -1,9 +1,9 @@
 """Ingesting exports: validation with a quarantine, and report export.
 
 ``ingest_clips`` / ``ingest_shifts`` clean an export, keep rows that can be analysed (known
-employee, both times present, end after start) and send every other row to a quarantine table
-with the first failing reason.  Accepted rows are written partitioned by start date, so later
-jobs that read a date range touch only those folders.
+employee, both times present, end after start) and quarantine every other row with the first
+failing reason.  Rows are written partitioned by verdict and start date, so later jobs that read a
+date range touch only those folders.
 """
 
 from __future__ import annotations
@@ -34,18 +34,15 @@ def rejection_reason(emp: Column, start: Column, end: Column) -> Column:
 def _ingest(
     store: StageStore, stage: str, clean: DataFrame, columns: list[str], start: str, end: str
 ) -> tuple[DataFrame, DataFrame]:
+    """Clean rows are written once, in folders by verdict and date; large dates are split over several files."""
     run_id = store.new_run(stage)
-    checked = clean.withColumn("Reason", rejection_reason(F.col("Employee_ID"), F.col(start), F.col(end)))
-    quarantine = store.write(checked.where(F.col("Reason").isNotNull()), stage, run_id, "quarantine")
-    accepted = store.write(
-        checked.where(F.col("Reason").isNull()).select(*columns).withColumn("Start_Date", F.to_date(start)),
-        stage,
-        run_id,
-        "accepted",
-        partition_by=["Start_Date"],
-    )
+    reason = rejection_reason(F.col("Employee_ID"), F.col(start), F.col(end))
+    checked = clean.withColumns({"Reason": reason, "Verdict": F.when(reason.isNull(), "accepted").otherwise("quarantined"), "Start_Date": F.to_date(start)})
+    by_date = checked.hint("rebalance", F.col("Verdict"), F.col("Start_Date"))
+    written = store.write(by_date, stage, run_id, "checked", partition_by=["Verdict", "Start_Date"])
     store.commit(stage, run_id, stage)
-    return accepted.select(*columns), quarantine
+    accepted, quarantined = (written.where(F.col("Verdict") == verdict) for verdict in ("accepted", "quarantined"))
+    return accepted.select(*columns), quarantined.select(*columns, "Reason")
 
 
 def ingest_clips(store: StageStore, raw_clips: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipwatch import jobs
+from clipwatch.config import DEFAULT_CONFIG
 from clipwatch.plans import screening
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -107,3 +108,21 @@ def test_positions_split_a_hot_key_across_partitions(spark):
 def test_no_red_flag_for_a_sign_that_is_absent(spark):
     flags = jobs.red_flag_screen(spark, os.path.join(data_root(), "sf0.001"))
     assert flags.where("Long_Gaps and Gaps_per_Day = 0 or Unmatched_Clips and Unmatched_Footage_Share = 0").count() == 0
+
+
+def test_red_flags_have_fixed_limits(spark):
+    """Employee a records well, b shows every sign, c was on shift without footage, d has no data."""
+    frame = spark.createDataFrame
+    cohort = frame([(e, "Harbor") for e in "abcd"], "Employee_ID string, HR_Location string")
+    activity = frame([("a", 2, 10.0, 0.0), ("b", 1, 2.0, 2.0)], "Employee_ID string, Days_With_Footage long, Footage_Hours double, Average_Gaps_per_Day double")
+    hours = [("a", 3600, 3600)] * 10 + [("b", 3600, None)] * 2 + [("b", None, 3600)] * 8 + [("c", None, 3600)]
+    aligned = frame(hours, "Employee_ID string, Footage_Duration_Within_Interval long, Shift_Duration_Within_Interval long")
+    sessions = frame([("a",)] * 4 + [("b",)] * 8, "Employee_ID string")
+    flags = ["Little_Footage", "Frequent_On_Off", "Long_Gaps", "Unmatched_Clips", "Red_Flags"]
+    screen = screening.red_flag_screen(cohort, activity, aligned, sessions, DEFAULT_CONFIG)
+    assert {r[0]: tuple(r)[1:] for r in screen.select("Employee_ID", *flags).collect()} == {
+        "a": (False, False, False, False, 0),
+        "b": (True, True, True, True, 4),
+        "c": (True, False, False, False, 1),
+        "d": (False, False, False, False, 0),
+    }
