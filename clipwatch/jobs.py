@@ -1,7 +1,8 @@
 """Entry points: one function per report, each taking ``(spark, data_dir)``.
 
 ``data_dir`` is a folder holding the four exports as ``<name>.parquet``.  Every function returns
-a lazy DataFrame over the whole tables; nothing runs until the caller writes or collects it.
+a DataFrame over the whole tables.  Most run when that is read; staged runs and reports that read an
+intermediate result several times write that result when called.
 Stage runs that write reports and staged tables (``audit_run`` and friends) live in
 :mod:`clipwatch.plans.stages`; streaming ingestion lives in :mod:`clipwatch.streaming`.
 """
