@@ -9,8 +9,10 @@ are found on many pages are removed, and what is left of a page without an artic
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,8 @@ INLINE = frozenset(
 )
 #: Elements around the article, not of it; a header inside an article holds its headline.
 CHROME = frozenset("nav footer aside form menu dialog button fieldset".split())
+#: Those that can also be wrapped around a whole page.
+WRAPPERS = frozenset("form fieldset".split())
 #: Words of class, id and role names that mark such elements.
 CHROME_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
@@ -38,6 +42,11 @@ CHROME_NAME = re.compile(
     r"breadcrumbs?|pagination|footer|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names of elements whose articles are comments or teasers, never the page's own.
+APART_NAME = re.compile(
+    r"(?:^|[\s_-])(?:comments?|replies|respond|disqus|related|recommended|navigation|complementary|contentinfo)(?:$|[\s_-])",
+    re.IGNORECASE,
+)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 UNSEEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 
@@ -50,55 +59,92 @@ SHARD_CHARS = 4_000_000
 BROADCAST_HOSTS = 100_000
 
 
-def _is_chrome(tag: str, attributes: str) -> bool:
-    if tag in CHROME:
-        return True
-    if "=" not in attributes and "hidden" not in attributes.lower():
-        return False
+def _chrome(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element is chrome by its tag or names, and whether it is so whatever it holds."""
+    if tag in ("html", "body"):
+        return False, False
+    apart = tag in CHROME and tag not in WRAPPERS
+    if apart or ("=" not in attributes and "hidden" not in attributes.lower()):
+        return tag in CHROME, apart
     names = " ".join("".join(found) for found in NAMES.findall(attributes))
-    return bool(names and CHROME_NAME.search(names)) or bool(UNSEEN.search(attributes))
+    apart = bool(APART_NAME.search(names) or UNSEEN.search(attributes))
+    return apart or tag in CHROME or bool(CHROME_NAME.search(names)), apart
+
+
+class Element(NamedTuple):
+    """An open element with what it is or lies in."""
+
+    tag: str = ""
+    #: Numbers of the elements that are chrome unless they are wrapped around the page.
+    around: frozenset[int] = frozenset()
+    apart: bool = False
+    in_article: bool = False
+    in_main: bool = False
+    linked: bool = False
+
+
+def _page_wrappers(blocks: list[tuple[str, int, Element]]) -> frozenset[int]:
+    """Elements that look like chrome but are wrapped around the page's main text.
+
+    These hold over half of the page's text outside links, or its only article or main element.
+    """
+    held = Counter()
+    for _, size, place in blocks:
+        held.update(dict.fromkeys(place.around, size))
+    most = sum(size for _, size, _ in blocks) / 2
+    wrappers = frozenset(number for number, size in held.items() if size > most)
+    marked = [p.around - wrappers for _, _, p in blocks if p.in_article] or [p.around - wrappers for _, _, p in blocks if p.in_main]
+    least = min(map(len, marked), default=0)
+    if any(p.in_main and p.around <= wrappers for _, _, p in blocks):
+        return wrappers
+    return wrappers.union(*(around for around in marked if len(around) == least))
 
 
 def split_page(html: str | None) -> tuple[str, list[str], list[bool]]:
     """The article's text, the other blocks of text in page order, and which of these may be main text.
 
     White space is one space, character references are decoded.  A page with ``main`` but no
-    ``article`` has its main element as article.
+    ``article`` has its main element as article.  Forms and elements with names like ``has-sidebar`` are
+    chrome, but not where they are wrapped around the article or most of the page.
     """
     html = HIDDEN.sub(" ", html or "")
-    article, main, other, may_be = [], [], [], []
-    # Open elements, each with whether it is or lies in chrome, an article, a main element.
-    open_tags: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+    open_tags = [Element()]
+    # Text, its length outside links, and the element it lies in.
+    blocks: list[tuple[str, int, Element]] = []
     parts: list[str] = []
+    size = number = 0
+
+    def add(part: str) -> None:
+        nonlocal size
+        parts.append(part)
+        if not open_tags[-1].linked:
+            size += len(part.strip())
 
     def end_block() -> None:
+        nonlocal size
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, chrome, in_article, in_main = open_tags[-1]
-            if in_article and not chrome:
-                article.append(text)
-            elif in_main and not chrome:
-                main.append(text)
-            else:
-                other.append(text)
-                may_be.append(not chrome)
+            blocks.append((text, size, open_tags[-1]))
+        size = 0
 
     at = 0
     for found in TAG.finditer(html):
-        parts.append(html[at : found.start()])
+        add(html[at : found.start()])
         at = found.end()
         closing, tag, attributes = found[1], (found[2] or "").lower(), found[3] or ""
         if not tag:
             continue
         inline = tag in INLINE
-        if not inline or _is_chrome(tag, attributes):
+        chrome, apart = _chrome(tag, attributes)
+        if not inline or chrome:
             end_block()
         if closing:
             for depth in range(len(open_tags) - 1, 0, -1):
-                name = open_tags[depth][0]
+                name = open_tags[depth].tag
                 if name == tag:
-                    if open_tags[depth][1] != open_tags[depth - 1][1]:
+                    inner, outer = open_tags[depth], open_tags[depth - 1]
+                    if (inner.around, inner.apart) != (outer.around, outer.apart):
                         end_block()
                     del open_tags[depth:]
                     break
@@ -107,13 +153,28 @@ def split_page(html: str | None) -> tuple[str, list[str], list[bool]]:
         elif tag not in VOID:
             if not inline:
                 # A new block ends an open paragraph, a new item the one before it.
-                while open_tags[-1][0] in INLINE or open_tags[-1][0] == "p" or open_tags[-1][0] == tag == "li":
+                while open_tags[-1].tag in INLINE or open_tags[-1].tag == "p" or open_tags[-1].tag == tag == "li":
                     open_tags.pop()
-            _, chrome, in_article, in_main = open_tags[-1]
-            chrome |= _is_chrome(tag, attributes)
-            open_tags.append((tag, chrome, in_article or tag == "article", in_main or tag == "main"))
-    parts.append(html[at:])
+            _, around, was_apart, in_article, in_main, linked = open_tags[-1]
+            # Nothing inside an article is wrapped around it.
+            apart = was_apart or apart or (chrome and in_article)
+            if chrome and not apart:
+                number += 1
+                around |= {number}
+            open_tags.append(Element(tag, around, apart, in_article or tag == "article", in_main or tag == "main", linked or tag == "a"))
+    add(html[at:])
     end_block()
+    wrappers = _page_wrappers([b for b in blocks if not b[2].apart])
+    article, main, other, may_be = [], [], [], []
+    for text, _, place in blocks:
+        clean = not place.apart and place.around <= wrappers
+        if clean and place.in_article:
+            article.append(text)
+        elif clean and place.in_main:
+            main.append(text)
+        else:
+            other.append(text)
+            may_be.append(clean)
     if not article:
         article = main
     elif main:
