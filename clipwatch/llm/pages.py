@@ -1,9 +1,10 @@
 """Main text of web pages: markup names the article, repetition within the host shows boilerplate.
 
 Text inside a page's article is its main text.  Everything else on the page, or the whole page if it
-marks no article, goes into a stream of tokens.  The streams of a host's pages are laid end to end and
-their suffixes sorted; equal neighbours are runs that pages share, such as menus and notices.  Runs that
-are found on many pages are removed, and what is left of a page without an article is its main text.
+marks no article, goes into a stream of tokens.  The streams of some pages at a time are laid end to end
+and their suffixes sorted; equal neighbours are runs that pages share, such as menus and notices.  The pages
+of each run are then added up over the whole host.  Runs that are found on several pages are removed, and
+what is left of a page without an article is its main text.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipwatch.session import reliable_checkpoint
+from clipwatch.llm.text import stored
 
 #: Comments, and elements whose content is not text of the page.
 HIDDEN = re.compile(
@@ -50,13 +52,14 @@ APART_NAME = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 UNSEEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 
-#: Tokens in a run, a power of two; pages that share it at least, and their part of the pages compared.
+#: Tokens in a run, a power of two, and how many pages of a host share it at least if it is not main text.
 RUN_TOKENS = 8
-RUN_PAGES, RUN_SHARE = 3, 0.1
-#: HTML characters of one host that are compared in one task.
-SHARD_CHARS = 4_000_000
-#: Rows of a table of hosts up to which it is broadcast.
-BROADCAST_HOSTS = 100_000
+RUN_PAGES = 3
+#: Tokens, about, whose suffixes are sorted together.
+PART_TOKENS = 1_000_000
+#: Odd factor between the hashes of neighbouring tokens in the hash of a run.
+FACTOR = 0x9E3779B97F4A7C15
+RUNS = "run long, pages long, places array<struct<page:long,at:int>>"
 
 
 def _chrome(tag: str, attributes: str) -> tuple[bool, bool]:
@@ -183,77 +186,106 @@ def split_page(html: str | None) -> tuple[str, list[str], list[bool]]:
     return " ".join(article), other, may_be
 
 
-def shared_tokens(tokens: np.ndarray, page: np.ndarray, pages: int) -> np.ndarray:
-    """Which tokens lie in a run of ``RUN_TOKENS`` that many of the ``pages`` share.
+def run_ranks(tokens: np.ndarray) -> np.ndarray:
+    """A number for each suffix of ``tokens``, equal where suffixes agree in a whole run of ``RUN_TOKENS``.
 
-    Sorts the suffixes of the concatenated streams by doubling: ranks by the first 1, 2, 4, ... tokens,
-    until suffixes of equal rank agree in a whole run.
+    Sorts the suffixes by doubling: ranks by the first 1, 2, 4, ... tokens.
     """
     rank, length = tokens, 1
-    ends = np.searchsorted(page, page, "right")
     while length < RUN_TOKENS:
         after = np.full(len(rank), -1, np.int64)
         after[:-length] = rank[length:]
         _, rank = np.unique(rank * (len(tokens) + 2) + after + 1, return_inverse=True)
         length *= 2
-    whole = np.flatnonzero(np.arange(len(tokens)) + RUN_TOKENS <= ends)
-    on_page = np.unique(rank[whole] * pages + page[whole])
-    pages_with = np.bincount(on_page // pages, minlength=len(tokens))
-    shared = whole[pages_with[rank[whole]] >= max(RUN_PAGES, RUN_SHARE * pages)]
-    steps = np.zeros(len(tokens) + 1, np.int64)
-    np.add.at(steps, shared, 1)
-    np.add.at(steps, shared + RUN_TOKENS, -1)
-    return np.cumsum(steps[:-1]) > 0
-
-
-def _main_texts(group: pd.DataFrame) -> pd.DataFrame:
-    """Main text of each page of one host, or of a part of its pages."""
-    words = [block.split() for blocks in group["other"] for block in blocks]
-    lengths = [len(w) for w in words]
-    page = np.repeat(np.repeat(np.arange(len(group)), group["other"].map(len)), lengths)
-    flat = np.array([w for own in words for w in own], object)
-    may_be = np.repeat(np.array([m for own in group["may_be"] for m in own], bool), lengths)
-    texts = group["article"].tolist()
-    if len(flat) > RUN_TOKENS:
-        kept = may_be & ~shared_tokens(pd.factorize(flat)[0].astype(np.int64), page, len(group))
-    else:
-        kept = may_be
-    bounds = np.searchsorted(page, np.arange(len(group) + 1))
-    for n, text in enumerate(texts):
-        if not text:
-            own = slice(bounds[n], bounds[n + 1])
-            texts[n] = " ".join(flat[own][kept[own]])
-    return pd.DataFrame({"page_id": group["page_id"], "url": group["url"], "text": texts})
+    return rank
+
+
+def runs_of_pages(pages: pd.DataFrame) -> pa.RecordBatch:
+    """The different runs of each host among some pages, with the columns of ``RUNS``.
+
+    ``run`` is a hash of the host and the tokens, ``pages`` the number of pages with the run, and
+    ``places`` says where it is on those that need their boilerplate removed.
+    """
+    words = [" ".join(blocks).split() for blocks in pages["other"]]
+    page = np.repeat(np.arange(len(pages)), [len(w) for w in words])
+    tokens, names = pd.factorize(np.array([w for own in words for w in own], object))
+    hosts, host_names = pd.factorize(pages["host"].to_numpy(object))
+    whole = np.flatnonzero(np.arange(len(page)) + RUN_TOKENS <= np.searchsorted(page, page, "right"))
+    rank = run_ranks(tokens.astype(np.int64)) if len(whole) else tokens
+    group = rank[whole] * len(host_names) + hosts[page[whole]]
+    order = np.argsort(group, kind="stable")
+    whole, group = whole[order], group[order]
+    new_run = np.diff(group, prepend=-1) != 0
+    first = np.flatnonzero(new_run)
+    own_page = page[whole]
+    new_page = new_run | (np.diff(own_page, prepend=-1) != 0)
+    run = pd.util.hash_array(host_names)[hosts[own_page[first]]]
+    hashes = pd.util.hash_array(names)[tokens]
+    for n in range(RUN_TOKENS):
+        run = run * np.uint64(FACTOR) + hashes[whole[first] + n]
+    number = np.cumsum(new_run) - 1
+    needed = ~pages["marked"].to_numpy(bool)[own_page]
+    ends = np.cumsum(np.bincount(number[needed], minlength=len(first)))
+    at = whole - np.searchsorted(page, own_page)
+    places = pa.StructArray.from_arrays(
+        [pa.array(pages["page"].to_numpy()[own_page[needed]], pa.int64()), pa.array(at[needed], pa.int32())], ["page", "at"]
+    )
+    counts = np.bincount(number[new_page], minlength=len(first))
+    lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), places)
+    return pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), pa.array(counts, pa.int64()), lists], ["run", "pages", "places"])
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pages = batch.to_pandas()
+        # A token has a character and a space at least.
+        sizes = pages["other"].map(lambda blocks: sum(map(len, blocks)) // 2)
+        for _, part in pages.groupby(sizes.cumsum() // PART_TOKENS):
+            yield runs_of_pages(part)
+
+
+def _without_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Main text of pages without an article: blocks that may be main text, without the runs at ``shared``."""
+    for batch in batches:
+        texts = []
+        for other, may_be, shared in zip(batch["other"], batch["may_be"], batch["shared"], strict=True):
+            words = [block.split() for block in other]
+            kept = np.repeat(np.array(may_be, bool), [len(w) for w in words])
+            if shared is not None:
+                kept[(np.asarray(shared, np.int64)[:, None] + np.arange(RUN_TOKENS)).ravel()] = False
+            texts.append(" ".join(w for w, keep in zip((w for own in words for w in own), kept, strict=True) if keep))
+        yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text``, from ``page_id``, ``url`` and ``html``.
 
     The text of a null or empty page, or of one without main text, is empty.  Pages without a URL are
-    compared with each other.  A host with much HTML is compared in parts of ``SHARD_CHARS``, each with
-    pages from all over the host, as boilerplate is on many pages of any part.  Repeated rows each get
-    their text.
+    compared with each other.  A run of ``RUN_TOKENS`` tokens is boilerplate if ``RUN_PAGES`` pages of the
+    host have it, however large the host is.  Repeated rows each get their text and count as pages.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
-    hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    large = reliable_checkpoint(
-        hosted.groupBy(F.col("host").alias("_host"))
-        .agg(F.ceil(F.sum(F.length("html")) / SHARD_CHARS).alias("parts"))
-        .where("parts > 1")
-    )
-    if large.count() <= BROADCAST_HOSTS:
-        large = F.broadcast(large)
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = pd.DataFrame([split_page(html) for html in batch["html"]], columns=["article", "other", "may_be"])
-            yield pd.concat([batch[["page_id", "url", "host", "part"]].reset_index(drop=True), found], axis=1)
-
-    kind = hosted.schema["page_id"].dataType.simpleString()
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))).alias("part")
-    dealt = hosted.join(large, F.col("host") == F.col("_host"), "left").select("page_id", "url", "html", "host", part)
-    streams = dealt.mapInPandas(
-        split,
-        f"page_id {kind}, url string, host string, part long, article string, other array<string>, may_be array<boolean>",
+            found = pd.DataFrame([split_page(html) for html in batch["html"]], columns=["text", "other", "may_be"])
+            yield pd.concat([batch[["page_id", "url", "host"]].reset_index(drop=True), found], axis=1)
+
+    kind = pages.schema["page_id"].dataType.simpleString()
+    result = f"page_id {kind}, url string, text string"
+    streams = pages.select("page_id", "url", "html", host.alias("host")).mapInPandas(
+        split, f"page_id {kind}, url string, host string, text string, other array<string>, may_be array<boolean>"
+    )
+    split_pages = stored(streams.withColumn("page", F.monotonically_increasing_id()), "pages")
+    marked = F.col("text") != ""
+    runs = split_pages.select("page", "host", "other", marked.alias("marked")).mapInArrow(_count_runs, RUNS)
+    shared = (
+        runs.withColumn("_all", F.sum("pages").over(Window.partitionBy("run")))
+        .where(F.col("_all") >= RUN_PAGES)
+        .select(F.explode("places").alias("_place"))
+        .groupBy(F.col("_place.page").alias("_page"))
+        .agg(F.collect_list("_place.at").alias("shared"))
     )
-    return streams.groupBy("host", "part").applyInPandas(_main_texts, f"page_id {kind}, url string, text string")
+    rest = split_pages.where(~marked).join(shared, F.col("page") == F.col("_page"), "left")
+    cleaned = rest.select("page_id", "url", "other", "may_be", "shared").mapInPandas(_without_runs, result)
+    return split_pages.where(marked).select("page_id", "url", "text").union(cleaned)

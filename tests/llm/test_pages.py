@@ -25,3 +25,16 @@ def test_wrappers_do_not_hide_the_article(html):
 def test_wrapped_page_without_article_may_be_main_text():
     _, other, may_be = pages.split_page(f"<form class='nav-open'>{MENU}<div>A story of some length</div></form>")
     assert dict(zip(other, may_be)) == {"Home News": False, "A story of some length": True}
+
+
+def test_boilerplate_of_a_section_on_a_large_host(spark, monkeypatch):
+    """Four of 100 pages have a menu of their own; pages are compared in parts of one."""
+    monkeypatch.setattr(pages, "PART_TOKENS", 1)
+    menu = "<div>Rugby Tennis Golf Cricket Rowing Sailing Boxing Judo Fencing</div>"
+    story = lambda n: " ".join(f"s{n}w{i}" for i in range(12))
+    rows = [(n, "http://a.example/x", (menu if n % 25 == 0 else "") + f"<p>{story(n)}</p>") for n in range(100)]
+    rows += [(n, "http://b.example/x", f"{menu}<p>{story(n)}</p>") for n in (100, 101)]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(7))
+    own = {n: story(n) for n in range(100)}
+    few = {n: f"Rugby Tennis Golf Cricket Rowing Sailing Boxing Judo Fencing {story(n)}" for n in (100, 101)}
+    assert {r.page_id: r.text for r in found.collect()} == own | few
