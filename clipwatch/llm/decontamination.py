@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipwatch.llm.text import LOWER, UPPER, indices
+from clipwatch.llm.text import LOWER, ROW_KEY, UPPER, indices, with_row_keys
 from clipwatch.session import reliable_checkpoint
 
 #: A word is a run of ASCII letters or digits and any characters beyond ASCII.
@@ -99,6 +99,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> Da
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage; all columns stay."""
-    hit = contamination(docs, benchmark, length).where("n_hit > 0").select(F.col("doc_id").alias("_hit"))
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_hit")), "left_anti")
+    """``docs`` without the documents that hold a benchmark passage; all columns stay.
+
+    Every row is judged by its own text, also where IDs are null or repeated.
+    """
+    keyed = with_row_keys(docs)
+    by_row = keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")
+    hit = contamination(by_row, benchmark, length).where("n_hit > 0").select(F.col("doc_id").alias("_hit"))
+    kept = keyed.join(hit, F.col(ROW_KEY) == F.col("_hit"), "left_anti")
+    return kept if ROW_KEY in docs.columns else kept.drop(ROW_KEY)

@@ -11,6 +11,9 @@ from clipwatch.session import unique_name, work_folder
 WORD = r"[^\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: Column with a number of its own for every row of a table of documents.
+ROW_KEY = "_row_key"
+
 #: Elements that one block of :func:`running_sum` covers.
 SUM_BLOCK = 256
 
@@ -83,3 +86,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = work_folder(df.sparkSession, unique_name(name))
     df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``ROW_KEY``.  Keys must not change between reads, so documents without are written once."""
+    if ROW_KEY in docs.columns:
+        return docs
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed")

@@ -3,6 +3,9 @@
 ``run(spark, data_dir)`` takes the tables ``documents``, ``labels`` and ``benchmark`` of a folder
 through all of ``STAGES``.  Each stage works on every document that the one before it kept; its result
 is written as Parquet under the folder named by ``spark.checkpoint.dir`` and read from there.
+
+The first stage numbers the rows it keeps.  Later stages remove documents by that number, so a row stays or
+goes for its own text, whether its ID is null, repeated or its own.
 """
 
 from __future__ import annotations
@@ -12,13 +15,14 @@ from pyspark.sql import functions as F
 
 from clipwatch.llm import decontamination, lines, mixing, simhash, toxicity
 from clipwatch.llm.jobs import table
+from clipwatch.llm.text import ROW_KEY, with_row_keys
 from clipwatch.session import unique_name, work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the classifier chain, fitted on the labelled ones, does not call toxic."""
+    """Documents that the classifier chain, fitted on the labelled ones, does not call toxic, with row keys."""
     chain = toxicity.fit_chain(toxicity.labelled_sample(docs, table(spark, data_dir, "labels")))
-    return toxicity.remove_category(docs, chain, "toxic")
+    return toxicity.remove_category(docs, chain, "toxic").withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,10 +32,13 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest ID, of each group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_copy")), "left_anti")
+    """One row, that with the smallest ID, of each group of near-duplicates; null IDs come last."""
+    keyed = with_row_keys(docs)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(ROW_KEY).alias("row"))
+    groups = simhash.near_duplicate_groups(keyed.select(rank.alias("doc_id"), "text"))
+    copies = groups.where("doc_id.row != component_id.row").select(F.col("doc_id.row").alias("_copy"))
+    kept = keyed.join(copies, F.col(ROW_KEY) == F.col("_copy"), "left_anti")
+    return kept if ROW_KEY in docs.columns else kept.drop(ROW_KEY)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
