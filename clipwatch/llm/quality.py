@@ -1,9 +1,9 @@
 """Quality rules whose cutoffs carry a guarantee.
 
 Each rule measures one sign of poor text.  Documents labelled good are the holdout: for a candidate
-cutoff, the number of good documents that it would reject is binomial, and an exact bound tells
-whether its true rate of false rejection can exceed the limit.  In every stratum each rule takes the
-strictest cutoff that passes, with the error probability divided among all tests.
+cutoff, the number of good documents that the rules would reject together is binomial, and an exact
+bound tells whether their true rate of false rejection can exceed the limit.  In every stratum cutoffs
+are tested from the loosest to stricter ones until one fails; the last that passes is taken.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from clipwatch.session import reliable_checkpoint
 SYMBOLS = r"[#*$%&|<>]"
 #: Measures, each a rate between 0 and 1 that rises as text gets worse.
 RULES = ("symbol_rate", "capital_rate", "exclamation_rate", "repeat_rate", "dup_line_rate")
-#: Candidate cutoffs of a rule are 1/CUTOFFS, 2/CUTOFFS, ... 1; a document is rejected at or above.
+#: Candidate cutoffs are 1/CUTOFFS, 2/CUTOFFS, ... 1; a document with any rate at or above is rejected.
 CUTOFFS = 50
 #: Terms of a binomial tail that are summed: this many, and so many standard deviations.
 TAIL_TERMS, TAIL_DEVIATIONS = 60, 12
@@ -124,36 +124,37 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 def certified_cutoffs(
     measures: DataFrame, labels: DataFrame, false_rejection: float = 0.02, error: float = 0.05
 ) -> DataFrame:
-    """The strictest safe cutoff of each rule in each stratum: ``stratum``, ``rule``, ``cutoff``.
+    """The strictest safe cutoff of the rules in each stratum: ``stratum``, ``rule``, ``cutoff``.
 
     ``measures`` comes from :func:`text_measures`, ``labels`` has ``doc_id`` and ``quality`` (1: good).
     With probability 1 - ``error``, in every stratum at once, all rules together reject at most the
-    share ``false_rejection`` of good documents: each rule gets an equal part of that share, and
-    ``error`` is divided by the number of strata, rules and cutoffs tested.  A rule without a safe
-    cutoff, as where good documents with labels are few, has no row and rejects nothing.
+    share ``false_rejection`` of good documents.  All rules of a stratum have one cutoff.  A stricter
+    one rejects all that a looser one does, so the tests form a fixed sequence that ends with the first
+    failure, and ``error`` is divided by the number of strata only.  A stratum without a safe cutoff,
+    as where good documents with labels are few, has no rows, and its rules reject nothing.
     """
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
-    limit = false_rejection / len(RULES)
+    worst = F.array_max(F.transform(rule_rates(), lambda r: r.rate))
     counts = (
         measures.join(good, F.col("doc_id") == F.col("_good"))
-        .select("stratum", F.explode(rule_rates()).alias("_rule"))
-        .groupBy("stratum", "_rule.rule", F.floor(F.col("_rule.rate") * CUTOFFS + 1e-9).alias("_step"))
+        .groupBy("stratum", F.floor(worst * CUTOFFS + 1e-9).alias("_step"))
         .agg(F.count("*").alias("_count"))
     )
-    everyone = counts.groupBy("stratum", "rule").agg(
+    everyone = counts.groupBy("stratum").agg(
         F.sum("_count").alias("_good"), F.collect_list(F.struct("_step", "_count")).alias("_steps")
     )
-    strata = F.count("*").over(Window.partitionBy())
     at_or_above = F.aggregate(
         F.filter("_steps", lambda s: s["_step"] >= F.col("_cutoff")), F.lit(0).cast("long"), lambda a, s: a + s["_count"]
     )
     return (
-        everyone.withColumn("_tests", strata * CUTOFFS)
+        everyone.withColumn("_strata", F.count("*").over(Window.partitionBy()))
         .withColumn("_cutoff", F.explode(F.sequence(F.lit(1), F.lit(CUTOFFS))))
         .withColumn("_rejected", at_or_above)
-        .where(binomial_tail(F.col("_rejected"), F.col("_good"), limit) <= error / F.col("_tests"))
-        .groupBy("stratum", "rule")
+        # The tail grows with the rejected, so the least cutoff that passes is the last before a failure.
+        .where(binomial_tail(F.col("_rejected"), F.col("_good"), false_rejection) <= error / F.col("_strata"))
+        .groupBy("stratum")
         .agg((F.min("_cutoff") / CUTOFFS).alias("cutoff"))
+        .select("stratum", F.explode(F.array(*map(F.lit, RULES))).alias("rule"), "cutoff")
     )
 
 
