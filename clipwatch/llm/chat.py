@@ -3,6 +3,9 @@
 A template is any function from turns to text.  The formatter renders longer and longer prefixes of a
 conversation and compares each output with the one before: what is new is the turn's span.  A template
 whose output changes before that point rewrites history, which is reported with the turn.
+
+Rendering all prefixes takes time with the square of a conversation's length.  A template marked with
+:func:`turnwise` formats each turn by itself, so its turns are rendered one at a time.
 """
 
 from __future__ import annotations
@@ -18,9 +21,6 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[Sequence[Turn]], str]
 
-#: Turns in one rendering at most: the conversation's first and the latest ones.
-WINDOW_TURNS = 8
-
 PIECES = "conv_id long, position long, role string, piece string, start long, loss_start int, loss_end int, rewritten long"
 TURN = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>\n", re.DOTALL)
 
@@ -34,6 +34,13 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
+def turnwise(template: Template) -> Template:
+    """Declare that ``template`` writes each turn alike whatever turns are around it, and nothing else."""
+    template.turnwise = True
+    return template
+
+
+@turnwise
 def tagged(turns: Sequence[Turn]) -> str:
     """The default template: each turn between marks that cannot occur in its escaped role and text."""
     return "".join(f"<|turn|>{escape(role)}<|text|>{escape(text)}<|end|>\n" for role, text in turns)
@@ -63,30 +70,31 @@ def _frame(template: Template, before: list[Turn], role: str) -> tuple[int, int]
 
 
 class TurnLocator:
-    """Renders one conversation turn by turn in bounded memory."""
+    """Renders one conversation turn by turn, each with all turns before it unless the template is turnwise."""
 
     def __init__(self, template: Template, loss_roles: Sequence[str]):
         self.template, self.loss_roles = template, loss_roles
         self.turns: list[Turn] = []
-        self.output, self.length = "", 0
+        self.turnwise = getattr(template, "turnwise", False)
+        # The latest rendering, and where it starts in the formatted conversation.
+        self.output, self.offset = "", 0
 
     def add(self, role: str, text: str) -> tuple:
         """Piece of the new turn, its start in the formatted conversation, the loss span inside the
         piece (both 0 if the turn is not learned), and the characters of earlier output it changes."""
-        if len(self.turns) == WINDOW_TURNS:
-            self.turns = [self.turns[0], *self.turns[-(WINDOW_TURNS // 2) :]]
-            self.output = self.template(self.turns)
+        if self.turnwise:
+            self.offset += len(self.output)
+            self.turns, self.output = [], ""
         output = self.template([*self.turns, (role, text)])
         same = _common(self.output, output)
         rewritten = len(self.output) - same
-        start = self.length - rewritten
         loss = (0, 0)
         if role in self.loss_roles:
             head, tail = _frame(self.template, self.turns, role)
             loss = (max(0, head - same), len(output) - tail - same)
         self.turns.append((role, text))
-        self.output, self.length = output, start + len(output) - same
-        return output[same:], start, *loss, rewritten
+        self.output = output
+        return output[same:], self.offset + same, *loss, rewritten
 
 
 def format_conversations(
@@ -102,9 +110,10 @@ def format_conversations(
 
     Turns are in the order of ``turn``, null first, ties by role and text; repeated rows are turns of
     their own.  Null roles and texts are empty; rows without a
-    ``conv_id`` belong to no conversation and are left out.  A template sees the first turn and the latest ones, up
-    to ``WINDOW_TURNS``, so a conversation of any length takes time in proportion to its turns and
-    little memory.  The rows of a conversation stay together and in order within a partition.
+    ``conv_id`` belong to no conversation and are left out.  A template sees all turns up to the new one;
+    with one marked :func:`turnwise`, as the default is, a conversation of any length takes time in
+    proportion to its turns and little memory.  The rows of a conversation stay together and in order
+    within a partition.
     """
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
