@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: A decimal number, with an exponent or without; a cast alone also takes names and type suffixes.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,2})?$"
+
 
 def clean_id(c: str | Column) -> Column:
     """Strip leading and trailing white space; empty text becomes null.  Inner text is kept as is."""
@@ -20,6 +23,6 @@ def numeric_id_text(c: str | Column) -> Column:
 
 
 def to_number(c: str | Column) -> Column:
-    """Numeric text to double; null, blank or non-numeric text (``n/a``) gives null."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.trim(col).try_cast("double")
+    """Decimal text to double; anything else (``n/a``, ``NaN``, ``inf``, ``12d``, blank) gives null."""
+    text = F.trim(F.col(c) if isinstance(c, str) else c)
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))

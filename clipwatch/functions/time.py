@@ -51,6 +51,12 @@ def from_epoch_seconds(secs: str | Column) -> Column:
     return F.timestamp_add("SECOND", _col(secs), epoch_ntz())
 
 
+def seconds_up(ts: str | Column) -> Column:
+    """Like :func:`epoch_seconds`, but a part of a second counts as a whole one."""
+    whole = epoch_seconds(ts)
+    return F.when(from_epoch_seconds(whole) < _col(ts), whole + 1).otherwise(whole)
+
+
 def floor_seconds(secs: str | Column, width: int, origin: int = 0) -> Column:
     """Start of the ``width``-second bucket (anchored at ``origin``) holding ``secs``."""
     s = _col(secs)

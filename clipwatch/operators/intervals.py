@@ -1,6 +1,7 @@
 """Splitting intervals into time buckets, building time grids and joining overlapping intervals.
 
-All operators work on whole wall-clock seconds (see :mod:`clipwatch.functions.time`).  Splitting is
+Splitting works on whole wall-clock seconds (see :mod:`clipwatch.functions.time`); grids and joins
+compare full timestamps.  Splitting is
 a per-row ``explode(sequence(...))``: every row generates its own buckets inside one task, so it
 needs no grid table, no join and no shuffle, and a long row's buckets are spread over reducers by
 the bucket key of whatever aggregates them.
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipwatch.functions.time import epoch_seconds, floor_seconds, from_epoch_seconds
+from clipwatch.functions.time import epoch_seconds, floor_seconds, from_epoch_seconds, seconds_up
 
 # Sunday 1970-01-04 00:00:00 is 3 days after the epoch; weeks starting Sunday are anchored there.
 SUNDAY_ORIGIN_SECONDS = 3 * 86400
@@ -141,8 +142,9 @@ def time_grid(
     :data:`GRID_CHUNK` buckets that are spread over tasks.
     """
     w = int(width_seconds)
-    s, e = epoch_seconds(start_col), epoch_seconds(end_col)
-    bounds = df.where(_valid(s, e)).agg(F.min(s).alias("lo"), F.max(e).alias("hi")).where(F.col("lo").isNotNull())
+    s, e = F.col(start_col), F.col(end_col)
+    bounds = df.where(_valid(s, e)).agg(F.min(s).alias("_s"), F.max(e).alias("_e")).where("_s is not null")
+    bounds = bounds.select(epoch_seconds("_s").alias("lo"), seconds_up("_e").alias("hi"))
     lo = floor_seconds(F.col("lo"), w, origin_seconds)
     hi_floor = floor_seconds(F.col("hi") - F.lit(1), w, origin_seconds)
     step, chunk = F.lit(w).cast("bigint"), F.lit(GRID_CHUNK * w).cast("bigint")
@@ -173,18 +175,17 @@ def overlap_join(
     Spark would plan a range condition as a nested-loop join.  Instead both sides are exploded
     into ``bin_seconds`` bins they touch and equi-joined on ``keys`` plus the bin, which shuffles by
     (key, bin) -- so one busy key is spread over many tasks -- and each pair is kept only in the bin
-    holding the later of the two starts, so it is emitted exactly once.  Adds ``Overlap_Seconds``
-    (0 for touching pairs).  Column names of the two sides must not clash apart from ``keys``.
+    holding the later of the two starts, so it is emitted exactly once.  Adds ``Overlap_Seconds``, the
+    whole seconds of the overlap (0 for touching pairs).  Column names of the two sides must not clash apart from ``keys``.
     """
     b = int(bin_seconds)
 
     def binned(df: DataFrame, s_col: str, e_col: str, tag: str) -> DataFrame:
-        s, e = epoch_seconds(s_col), epoch_seconds(e_col)
-        staged = df.withColumns({f"__s{tag}": s, f"__e{tag}": e}).where(
+        staged = df.withColumns({f"__s{tag}": F.col(s_col), f"__e{tag}": F.col(e_col)}).where(
             _valid(F.col(f"__s{tag}"), F.col(f"__e{tag}"))
         )
-        first = floor_seconds(F.col(f"__s{tag}"), b)
-        last = floor_seconds(F.col(f"__e{tag}"), b)
+        first = floor_seconds(epoch_seconds(f"__s{tag}"), b)
+        last = floor_seconds(epoch_seconds(f"__e{tag}"), b)
         return explode_buckets(staged, first, last, b, "__bin")
 
     lb = binned(left, left_start, left_end, "l")
@@ -193,7 +194,7 @@ def overlap_join(
     cond_open = (F.col("__sl") < F.col("__er")) & (F.col("__el") > F.col("__sr"))
     later_start = F.greatest(F.col("__sl"), F.col("__sr"))
     joined = lb.join(rb, keys + ["__bin"], "inner").where(
-        (cond_touch if closed else cond_open) & (floor_seconds(later_start, b) == F.col("__bin"))
+        (cond_touch if closed else cond_open) & (floor_seconds(epoch_seconds(later_start), b) == F.col("__bin"))
     )
-    overlap = F.least(F.col("__el"), F.col("__er")) - later_start
+    overlap = F.timestamp_diff("SECOND", later_start, F.least(F.col("__el"), F.col("__er")))
     return joined.withColumn("Overlap_Seconds", overlap).drop("__sl", "__el", "__sr", "__er", "__bin")

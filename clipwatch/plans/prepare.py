@@ -92,8 +92,8 @@ clips_clean AS (
          nullif(regexp_replace(employee_id, '^\s+|\s+$', '', 'g'), '') AS Employee_ID,
          camera_serial_number AS Camera_Serial_Number,
          employee_role AS Footage_Job_Type,
-         try_cast(trim(duration_seconds) AS DOUBLE) AS duration_seconds,
-         try_cast(trim(duration_seconds) AS DOUBLE) / 3600.0 AS Duration_Hours,
+         CASE WHEN isfinite(try_cast(trim(duration_seconds) AS DOUBLE)) THEN try_cast(trim(duration_seconds) AS DOUBLE) END AS duration_seconds,
+         CASE WHEN isfinite(try_cast(trim(duration_seconds) AS DOUBLE)) THEN try_cast(trim(duration_seconds) AS DOUBLE) END / 3600.0 AS Duration_Hours,
          try_cast(regexp_replace(trim(created_date_record_start), '(Z|[+-][0-9]{2}:?[0-9]{2})$', '') AS TIMESTAMP) AS Clip_Start,
          try_cast(regexp_replace(trim(date_record_end), '(Z|[+-][0-9]{2}:?[0-9]{2})$', '') AS TIMESTAMP) AS Clip_End,
          uploaded_at AS Uploaded_At

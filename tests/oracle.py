@@ -27,9 +27,7 @@ def norm_value(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
-        if math.isnan(v) or math.isinf(v):
-            return None
-        return v
+        return v if math.isfinite(v) else str(v)
     if isinstance(v, int):
         return v
     if isinstance(v, dt.datetime):

@@ -98,10 +98,10 @@ def test_followup_report_round_trip(spark, scratch_dir, sample):
 
 def test_replaced_exports_start_a_new_audit(spark, store, scratch_dir):
     source, folder = os.path.join(data_root(), "sf0.001"), os.path.join(scratch_dir, "exports")
-    shutil.copytree(source, folder, ignore=lambda d, names: [n for n in names if n.split(".")[0] not in RAW_SCHEMAS])
+    shutil.copytree(source, folder, ignore=lambda d, names: [n for n in names if n.split(".")[0] not in RAW_SCHEMAS], copy_function=shutil.copyfile)
     first = stages.ensure_audit(spark, folder, store)
     assert stages.ensure_audit(spark, folder, store) == first
-    shutil.copy(os.path.join(data_root(), "odd", "hr_roster.parquet"), folder)
+    shutil.copyfile(os.path.join(data_root(), "odd", "hr_roster.parquet"), os.path.join(folder, "hr_roster.parquet"))
     spark.catalog.refreshByPath(folder)
     assert stages.ensure_audit(spark, folder, store) != first
 
