@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipwatch.llm import decontamination, lines, mixing, pages, pii, quality, repeats, simhash, toxicity
+from clipwatch.llm import decontamination, filters, lines, mixing, pages, pii, quality, repeats, search, shards, simhash, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,22 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of every document inside strings of 200 bytes that occur elsewhere, and a digest of the rest."""
     kept = repeats.remove_repeats(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and place of every document, with shards of nearly equal size in bytes.
+
+    ``law`` names what is equal.  ``grown_shard`` is null, as another number of shards moves many documents.
+    """
+    placed = shards.shard_documents(table(spark, data_dir, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see where its text may come from."""
+    return search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each language, in every order of filters."""
+    return filters.audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))

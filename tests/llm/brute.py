@@ -1,7 +1,9 @@
 """Plain single-process versions of the corpus measures, for comparison on small rows."""
 
+import math
 import re
 from collections import Counter
+from itertools import permutations
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ITEM_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -99,3 +101,59 @@ def near_groups(codes, radius=3):
                 if root[b] < root[a] and (codes[a] ^ codes[b]).bit_count() <= radius:
                     root[a], changed = root[b], True
     return root
+
+
+TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def best_documents(docs, items, top=10):
+    """``docs`` and ``items`` are lists of ID and text; returns (item, rank, document, score)."""
+    terms = lambda text: TERM.findall((text or "").translate(LOWER))
+    counted = [(i, Counter(terms(t))) for i, t in docs if terms(t)]
+    everything = sum(c.total() for _, c in counted)
+    in_docs = Counter(t for _, c in counted for t in c)
+    found = []
+    for item, text in items:
+        scores = []
+        for doc_id, own in counted:
+            m = 25 + 75 * own.total() * len(counted) // everything
+            score = 0
+            for t in terms(text):
+                weight = math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * in_docs[t] + 1)))
+                score += weight * (1_000_000_000 * own[t] // (1000 * own[t] + 8 * m))
+            if score:
+                scores.append((-score, doc_id))
+        found += [(item, n + 1, doc_id, -score) for n, (score, doc_id) in enumerate(sorted(scores)[:top])]
+    return found
+
+
+def filter_orders(docs, labels):
+    """Apply the filters one after the other; ``docs`` has ID, text and language, ``labels`` ID, quality, toxic."""
+    texts = [(i, t or "", lang or "") for i, t, lang in docs]
+    smaller = {t: min(i for i, other, _ in texts if other == t) for _, t, _ in texts}
+    fails = {
+        "A": lambda i, t: len(WORD.findall(t)) < 100,
+        "B": lambda i, t: 100 * len(set(WORD.findall(t))) < 80 * len(WORD.findall(t)),
+        "C": lambda i, t: 100 * len(re.findall("[A-Z]", t)) > 10 * len(t),
+        "D": lambda i, t: bool(re.search(r"[#$%&*|]", t)),
+        "E": lambda i, t: smaller[t] < i,
+    }
+    good, toxic = ({i for i, *values in labels if values[n] == 1} for n in (0, 1))
+    found = {}
+    for part in {lang for *_, lang in texts}:
+        own = [(i, {f for f, test in fails.items() if test(i, t)}) for i, t, lang in texts if lang == part]
+        total = Counter()
+        for order in map("".join, permutations("ABCDE")):
+            left = own
+            for step, f in enumerate(order, 1):
+                gone = [i for i, failed in left if f in failed]
+                left = [(i, failed) for i, failed in left if f not in failed]
+                before = set(order[: step - 1])
+                redundant = sum(f in failed and bool(failed & before) for _, failed in own)
+                unique = sum(failed == {f} for _, failed in own)
+                found[part, order, step] = (len(left), len(gone), redundant, unique, len(good & {*gone}), len(toxic & {*gone}))
+                total[f] += len(gone)
+        for (name, order, step), values in found.items():
+            if name == part:
+                found[name, order, step] = (*values, total[order[step - 1]])
+    return found
