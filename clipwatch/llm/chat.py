@@ -5,7 +5,8 @@ conversation and compares each output with the one before: what is new is the tu
 whose output changes before that point rewrites history, which is reported with the turn.
 
 Rendering all prefixes takes time with the square of a conversation's length.  A template marked with
-:func:`turnwise` formats each turn by itself, so its turns are rendered one at a time.
+:func:`turnwise` formats each turn by itself, so each turn is rendered with the one before it only; that also
+shows whether the mark is right.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def _frame(template: Template, before: list[Turn], role: str) -> tuple[int, int]
 
 
 class TurnLocator:
-    """Renders one conversation turn by turn, each with all turns before it unless the template is turnwise."""
+    """Renders one conversation turn by turn, each with all turns before it, or the last if the template is turnwise."""
 
     def __init__(self, template: Template, loss_roles: Sequence[str]):
         self.template, self.loss_roles = template, loss_roles
@@ -81,20 +82,25 @@ class TurnLocator:
 
     def add(self, role: str, text: str) -> tuple:
         """Piece of the new turn, its start in the formatted conversation, the loss span inside the
-        piece (both 0 if the turn is not learned), and the characters of earlier output it changes."""
-        if self.turnwise:
-            self.offset += len(self.output)
-            self.turns, self.output = [], ""
+        piece (both 0 if the turn is not learned), and the characters of earlier output it changes.
+
+        For a turnwise template, the characters that it would write otherwise for the turn alone count too."""
         output = self.template([*self.turns, (role, text)])
         same = _common(self.output, output)
+        start, piece = self.offset + same, output[same:]
         rewritten = len(self.output) - same
         loss = (0, 0)
         if role in self.loss_roles:
             head, tail = _frame(self.template, self.turns, role)
             loss = (max(0, head - same), len(output) - tail - same)
-        self.turns.append((role, text))
-        self.output = output
-        return output[same:], self.offset + same, *loss, rewritten
+        if self.turnwise:
+            alone = self.template([(role, text)])
+            rewritten += max(len(alone), len(piece)) - _common(alone, piece)
+            self.turns, self.output, self.offset = [(role, text)], alone, start
+        else:
+            self.turns.append((role, text))
+            self.output = output
+        return piece, start, *loss, rewritten
 
 
 def format_conversations(

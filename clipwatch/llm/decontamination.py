@@ -1,12 +1,15 @@
 """Removal of benchmark passages from training documents.
 
-Benchmark items are cut into windows of consecutive normalised words.  A set of the windows' hashes
-travels to every task, where the windows of each document are looked up as the text is read; only
-windows found in the set leave the scan, and a join on their words confirms them.
+Benchmark items are cut into windows of consecutive normalised words.  A set of the windows' hashes, one bit
+for each, travels to every task, where the windows of each document are looked up as the text is read; only
+windows found in the set leave the scan, and a join on their words confirms them.  A set too large for the tasks
+goes out in blocks, one after the other.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +18,8 @@ from clipwatch.session import reliable_checkpoint
 
 #: A word is a run of ASCII letters or digits and any characters beyond ASCII.
 ITEM_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Most window hashes that are sent to every task.
-SET_LIMIT = 200_000
+#: Bits of the hash set for each window, and windows in the block of it that is sent to every task.
+BITS, BLOCK_WINDOWS = 16, 4_000_000
 
 
 def normal_words(text: Column) -> Column:
@@ -45,28 +48,60 @@ def item_windows(benchmark: DataFrame, length: int = 10) -> DataFrame:
     )
 
 
-def scan_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words`` and ``found``: windows of the document that may be in ``windows``, each
-    with ``start`` (word number), ``window_words`` and ``window``.
+def hash_set(windows: DataFrame) -> DataFrame:
+    """The hashes of ``windows`` as bits, one row per block: ``block``, ``bits`` (an array of longs).
+
+    A block has a bit for every hash modulo its size, set if a window has that hash.  Blocks share the windows
+    among them, up to ``BLOCK_WINDOWS`` each, so a block has at most 8 MB.
+    """
+    spark = windows.sparkSession
+    count = windows.count()
+    blocks = max(1, -(-count // BLOCK_WINDOWS))
+    size = 1 << max(6, (BITS * count // blocks).bit_length())
+    code = F.xxhash64(F.split("window", " "))
+    place = code.bitwiseAND(F.lit(size - 1))
+    filled = (
+        windows.select(F.pmod(F.hash("window"), F.lit(blocks)).alias("block"), place.alias("_place"))
+        .select("block", F.shiftright("_place", 6).alias("id"), F.expr("shiftleft(1L, int(_place & 63))").alias("_bit"))
+        .groupBy("block", "id")
+        .agg(F.bit_or("_bit").alias("_bits"))
+    )
+    longs = spark.range(size // 64).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    whole = longs.join(filled, ["block", "id"], "left").groupBy("block").agg(
+        F.array_sort(F.collect_list(F.struct("id", F.coalesce("_bits", F.lit(0).cast("long")).alias("bits")))).alias("_longs")
+    )
+    return reliable_checkpoint(whole.select("block", F.col("_longs.bits").alias("bits")))
+
+
+def _in_set(code: Column) -> Column:
+    """Whether the hash ``code`` has its bit in column ``bits``."""
+    place = code.bitwiseAND(F.size("bits").cast("long") * 64 - 1)
+    return F.getbit(F.get("bits", F.shiftright(place, 6).cast("int")), place.bitwiseAND(F.lit(63)).cast("int")) == 1
+
+
+def scan_windows(docs: DataFrame, windows: DataFrame) -> list[DataFrame]:
+    """Windows of the documents that may be in ``windows``, one table per block of :func:`hash_set`.
 
-    Up to ``SET_LIMIT`` windows, those of the documents are held against the set of their hashes as the
-    text is read.  Beyond that, ``found`` has all windows of a document.
+    Each has ``doc_id`` and ``n_words`` of every document, and ``found``: possible windows with ``start``
+    (word number), ``window_words`` and ``window``.
     """
     lengths = [r[0] for r in windows.select("window_words").distinct().collect()]
-    hashed = [r[0] for r in windows.select(F.xxhash64(F.split("window", " "))).limit(SET_LIMIT + 1).collect()]
     words = docs.select("doc_id", normal_words(F.col("text")).alias("_words"))
 
     def candidates(length: int) -> Column:
-        starts = indices(F.size("_words") - length + 1)
-        if len(hashed) <= SET_LIMIT:
-            starts = F.filter(starts, lambda i: F.xxhash64(_window(F.col("_words"), i, length)).isin(hashed))
+        starts = F.filter(indices(F.size("_words") - length + 1), lambda i: _in_set(F.xxhash64(_window(F.col("_words"), i, length))))
         text = lambda i: F.array_join(_window(F.col("_words"), i, length), " ")
         return F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(length).alias("window_words"), text(i).alias("window")))
 
     none = F.array().cast("array<struct<start:int,window_words:int,window:string>>")
     found = F.flatten(F.array(*map(candidates, sorted(lengths)))) if lengths else none
-    scanned = words.select("doc_id", F.size("_words").cast("long").alias("n_words"), found.alias("found"))
-    return reliable_checkpoint(scanned) if len(hashed) <= SET_LIMIT else scanned
+    hashes = hash_set(windows)
+    scans = []
+    for block in range(hashes.count()):
+        bits = F.broadcast(hashes.where(F.col("block") == block))
+        held = words.withColumn("block", F.lit(block)).join(bits, "block")
+        scans.append(reliable_checkpoint(held.select("doc_id", F.size("_words").cast("long").alias("n_words"), found.alias("found"))))
+    return scans
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
@@ -77,10 +112,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> Da
     words.  Rows that repeat a ``doc_id`` each get the hits of all of them.
     """
     windows = reliable_checkpoint(item_windows(benchmark, length))
-    scanned = scan_windows(docs, windows)
+    scans = scan_windows(docs, windows)
     inside = F.transform("_spans", lambda s: F.sequence(s.start, s.start + s.window_words - 1))
     hits = (
-        scanned.select(F.col("doc_id").alias("_doc"), F.explode("found").alias("_found"))
+        reduce(DataFrame.union, scans)
+        .select(F.col("doc_id").alias("_doc"), F.explode("found").alias("_found"))
         .select("_doc", "_found.*")
         .join(windows, ["window", "window_words"])
         .groupBy("_doc")
@@ -90,7 +126,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> Da
         )
         .select("_doc", F.size(F.array_distinct(F.flatten(inside))).cast("long").alias("n_hit"), "item_ids")
     )
-    return scanned.join(hits, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(
+    return scans[0].join(hits, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

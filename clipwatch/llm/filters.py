@@ -31,6 +31,8 @@ INNER_BYTES = bytes(range(0x80, 0xC0))
 #: Counters for each document and hash functions.  With more documents than ``MOST_COUNTERS`` allow for,
 #: fewer texts are cleared, and the result stays the same.
 COUNTERS, HASHES, MOST_COUNTERS = 8, 3, 1 << 26
+#: Tasks over which documents with one text are spread.
+SPREAD = 16
 #: Counters in one piece of a sketch while sketches are merged.
 PIECE = 1 << 16
 VERDICTS = "doc_id long, part string, mask int, text_key binary"
@@ -121,9 +123,10 @@ def mark_copies(judged: DataFrame) -> DataFrame:
     """``judged`` with the last filter in ``mask``; only texts that may repeat are grouped."""
     marked = mark_possible_repeats(judged)
     repeats = marked.where("may_repeat")
-    firsts = repeats.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
+    firsts = repeats.groupBy("text_key").agg(F.min("doc_id").alias("first_id")).withColumn("_task", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     copied = F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False)).cast("int")
-    judged_repeats = repeats.join(firsts, "text_key").withColumn("mask", F.col("mask") + copied * (1 << FILTERS.index("E")))
+    spread = repeats.withColumn("_task", F.pmod(F.hash("doc_id"), F.lit(SPREAD)))
+    judged_repeats = spread.join(firsts, ["text_key", "_task"]).withColumn("mask", F.col("mask") + copied * (1 << FILTERS.index("E")))
     columns = ["doc_id", "part", "mask"]
     return marked.where("not may_repeat").select(columns).union(judged_repeats.select(columns))
 

@@ -163,7 +163,7 @@ def words_taken(docs: DataFrame) -> DataFrame:
     taken = mix(sizes, targets).groupBy(F.col("doc_id").alias("_doc")).agg(F.sum("n_words").alias("taken"))
     per_source = targets.withColumnRenamed("source", "_source")
     return (
-        sizes.join(F.broadcast(per_source), F.col("source").eqNullSafe(F.col("_source")))
+        sizes.join(per_source, F.col("source").eqNullSafe(F.col("_source")))
         .join(taken, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )

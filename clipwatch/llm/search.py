@@ -24,7 +24,9 @@ from clipwatch.session import reliable_checkpoint
 #: Letters and digits stay, A to Z in lower case, and so do all bytes beyond ASCII; anything else parts terms.
 TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 32 for b in range(256)).lower()
 #: Bits of a signature for each entry, and slices that an entry sets; fewest bits of a signature.
-BITS, SLICES, LEAST_BITS = 10, 3, 256
+BITS, SLICES, LEAST_BITS = 24, 7, 256
+#: Occurrences from which a term has an entry at level 0, 1, 2, ...
+LEVELS = np.array([1, 2, 3, 4, 5, 6, 7, 8, *(n << b for b in range(2, 60) for n in (3, 4))])
 #: Bits in a block of signatures, about.
 BLOCK_BITS = 1 << 24
 #: Different terms whose documents one task counts before it passes the counts on.
@@ -63,7 +65,7 @@ def _hashes(terms: Iterable[bytes]) -> np.ndarray:
 
 
 class Block:
-    """Documents whose signatures have one width; a term found 2^n times or more has an entry at level n."""
+    """Documents whose signatures have one width."""
 
     def __init__(self, width: int):
         self.width = width
@@ -102,8 +104,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             times = Counter(own)
             term_docs.update(times.keys())
-            # The level of a term found 1, 2-3, 4-7, ... times is 0, 1, 2, ...; it has entries up to it.
-            entries = np.frexp(np.fromiter(times.values(), float))[1]
+            # A term has entries from level 0 up to its own.
+            entries = np.searchsorted(LEVELS, np.fromiter(times.values(), np.int64), "right")
             levels = np.arange(entries.sum()) - np.repeat(np.cumsum(entries) - entries, entries)
             width = max(LEAST_BITS, 1 << int(BITS * len(levels)).bit_length())
             block = blocks.setdefault(width, Block(width))
@@ -196,8 +198,8 @@ def score_bounds(slices: np.ndarray, sizes: np.ndarray, queries: list[Query], co
     while len(left):
         for places in _positions(hashes[left], level, len(slices)):
             present[left] &= slices[places]
-        # At this level a term occurs fewer than twice 2^level times, or it has an entry at the next.
-        value = saturated(np.minimum(sizes, (2 << level) - 1), length)
+        # A term occurs fewer times than the next level asks for, or it has an entry there too.
+        value = saturated(np.minimum(sizes, LEVELS[level + 1] - 1), length)
         found = np.unpackbits(present[left], axis=1, count=len(sizes))
         at = np.full(len(terms), -1)
         at[left] = np.arange(len(left))
@@ -206,7 +208,7 @@ def score_bounds(slices: np.ndarray, sizes: np.ndarray, queries: list[Query], co
             if (here >= 0).any():
                 bounds[n] += (weight[here >= 0] @ found[here[here >= 0]].astype(float)).astype(np.int64) * (value - below)
         below, level = value, level + 1
-        left = left[present[left].any(axis=1)] if (1 << level) <= sizes.max() else left[:0]
+        left = left[present[left].any(axis=1)] if LEVELS[level] <= sizes.max() else left[:0]
     return bounds
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,12 +25,14 @@ from clipwatch.session import reliable_checkpoint
 #: Toxicity comes after low quality, as shouting and spam hint at it.
 CATEGORIES = ("low_quality", "toxic")
 #: Labelled documents that the models learn from, about; a random but repeatable choice.
-SAMPLE_ROWS = 8_000
+SAMPLE_ROWS = 20_000
 FOLDS = 4
+#: Labelled documents whose features the driver writes out in full at a time.
+BLOCK_ROWS = 1_024
 #: Letters of a stem; longer words have one of each length.
 SHORT, LONG = 5, 7
 #: Features of a category at most, and how many standard deviations from chance they must be.
-FEATURES, DEVIATIONS = 250, 5.0
+FEATURES, DEVIATIONS = 500, 5.0
 LEAST_DOCS = 3
 RIDGE = 0.3
 #: A document is in a category from this probability on.
@@ -59,11 +62,12 @@ def stem_features(text: str | None, stems: dict[str, int]) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``text``, ``low_quality`` and ``toxic`` of about ``SAMPLE_ROWS`` documents with both labels."""
-    known = labels.select(
-        F.col("doc_id").alias("_labelled"),
-        (1 - F.col("quality")).cast("double").alias("low_quality"),
-        F.col("toxic").cast("double").alias("toxic"),
+    """``doc_id``, ``text``, ``low_quality`` and ``toxic`` of about ``SAMPLE_ROWS`` documents with both labels.
+
+    A document with several rows of labels is in a category if any of them says so; null labels say nothing.
+    """
+    known = labels.groupBy(F.col("doc_id").alias("_labelled")).agg(
+        (1 - F.min("quality")).cast("double").alias("low_quality"), F.max("toxic").cast("double").alias("toxic")
     ).dropna()
     share = min(1.0, SAMPLE_ROWS / max(1, known.count()))
     drawn = F.pmod(F.xxhash64(F.lit("sample"), "_labelled"), F.lit(1 << 30)) < int(share * (1 << 30))
@@ -71,51 +75,100 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).drop("_labelled")
 
 
-def choose_stems(labelled: DataFrame, categories: Sequence[str]) -> dict[str, int]:
-    """Number the stems whose share of documents in some category is far from that of all documents."""
+def fold_of(doc_id: str) -> Column:
+    """The fold of a document; rows with one ID are in one fold."""
+    return F.pmod(F.xxhash64(F.lit("fold"), doc_id), F.lit(FOLDS)).cast("int")
+
+
+def choose_stems(labelled: DataFrame, categories: Sequence[str]) -> list[list[str]]:
+    """Stems whose share of documents in some category is far from that of all documents.
+
+    The first list is chosen on all documents, the others each on those outside one fold, so that a fold's
+    labels have no part in what its documents are judged by.
+    """
     kind = ", ".join(f"{c} double" for c in categories)
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = [sorted(set(stems_of(t.as_py()))) for t in batch["text"]]
-            rows = np.repeat(np.arange(len(own)), [len(s) for s in own])
+            rows = pa.array(np.repeat(np.arange(len(own)), [len(s) for s in own]))
             columns = [pa.array([s for stems in own for s in stems], pa.string())]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, *(batch[c].take(pa.array(rows)) for c in categories)], ["stem", *categories]
-            )
-
-    totals = labelled.agg(F.count("*").alias("docs"), *(F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in categories)).first()
-    counts = (
-        labelled.mapInArrow(distinct, f"stem string, {kind}")
-        .groupBy("stem")
-        .agg(F.count("*").alias("docs"), *(F.sum(c).alias(c) for c in categories))
-        .where(F.col("docs") >= LEAST_DOCS)
+            names = ["fold", *categories]
+            yield pa.RecordBatch.from_arrays([*columns, *(batch[c].take(rows) for c in names)], ["stem", *names])
+
+    def sums(left_out: int | None) -> list[Column]:
+        inside = F.lit(True) if left_out is None else F.col("fold") != left_out
+        named = {f"docs_{left_out}": F.lit(1), **{f"{c}_{left_out}": F.col(c) for c in categories}}
+        return [F.coalesce(F.sum(F.when(inside, value)), F.lit(0)).cast("double").alias(name) for name, value in named.items()]
+
+    choices = [None, *range(FOLDS)]
+    every_sum = [column for n in choices for column in sums(n)]
+    folded = labelled.withColumn("fold", fold_of("doc_id"))
+    totals = folded.agg(*every_sum).first()
+    counts = folded.select("text", "fold", *categories).mapInArrow(distinct, f"stem string, fold int, {kind}").groupBy("stem").agg(*every_sum)
+    far = {}
+    for n in choices:
+        docs, everything = F.col(f"docs_{n}"), totals[f"docs_{n}"]
+        for category in categories:
+            share = totals[f"{category}_{n}"] / max(1.0, everything)
+            expected = docs * share
+            spread = F.sqrt(expected * (1 - share) * (1 - docs / (everything + 1)))
+            distance = F.abs(F.try_divide(F.col(f"{category}_{n}") - expected, spread))
+            far[f"{category}_{n}"] = F.when(docs >= LEAST_DOCS, distance)
+    telling = reliable_checkpoint(
+        counts.select("stem", *(value.alias(f"far_{name}") for name, value in far.items())).where(" or ".join(f"far_{name} > {DEVIATIONS}" for name in far))
     )
-    far = []
-    for category in categories:
-        share = totals[category] / max(1, totals["docs"])
-        expected = F.col("docs") * share
-        spread = F.sqrt(expected * (1 - share) * (1 - F.col("docs") / (totals["docs"] + 1)))
-        far.append(F.coalesce(F.abs(F.try_divide(F.col(category) - expected, spread)), F.lit(0.0)).alias(category))
-    telling = reliable_checkpoint(counts.select("stem", *far).where(" or ".join(f"{c} > {DEVIATIONS}" for c in categories)))
-    chosen: set[str] = set()
-    for category in categories:
-        best = telling.where(F.col(category) > DEVIATIONS).orderBy(F.desc(category), "stem").limit(FEATURES)
-        chosen |= {r["stem"] for r in best.select("stem").collect()}
-    return {stem: n for n, stem in enumerate(sorted(chosen))}
-
-
-def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression with ridge penalty, by Newton's method."""
-    weights = np.zeros(x.shape[1])
-    for _ in range(20):
-        p = _chance(x, weights)
-        slope = (x * (p * (1 - p)).astype(x.dtype)[:, None]).T @ x + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(slope, x.T @ (p - y) + RIDGE * weights)
-        weights -= step
-        if np.abs(step).max() < 1e-6:
-            break
-    return weights
+    chosen: list[set[str]] = [set() for _ in choices]
+    best = [
+        telling.where(F.col(f"far_{c}_{n}") > DEVIATIONS).orderBy(F.desc(f"far_{c}_{n}"), "stem").limit(FEATURES).select(F.lit(at).alias("at"), "stem")
+        for at, n in enumerate(choices)
+        for c in categories
+    ]
+    for row in reduce(DataFrame.union, best).collect():
+        chosen[row["at"]].add(row["stem"])
+    return [sorted(stems) for stems in chosen]
+
+
+class Sample:
+    """Features of labelled documents on the driver: only those that are not zero."""
+
+    def __init__(self, places: list[bytes], values: list[bytes]):
+        sizes = [len(p) // 4 for p in places]
+        self.start = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+        self.place = np.frombuffer(b"".join(places), np.int32)
+        self.value = np.frombuffer(b"".join(values), np.float32)
+
+    def blocks(self, rows: np.ndarray, columns: np.ndarray, more: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some ``rows`` at a time with their chosen ``columns``, then the columns of ``more`` and a constant."""
+        width = int(self.place.max(initial=-1)) + 1
+        to = np.full(max(width, int(columns.max(initial=-1)) + 1), -1)
+        to[columns] = np.arange(len(columns))
+        for first in range(0, len(rows), BLOCK_ROWS):
+            own = rows[first : first + BLOCK_ROWS]
+            block = np.ones((len(own), len(columns) + more.shape[1] + 1), np.float32)
+            block[:, : len(columns)] = 0
+            block[:, len(columns) : -1] = more[own]
+            for n, row in enumerate(own):
+                part = slice(self.start[row], self.start[row + 1])
+                at = to[self.place[part]]
+                block[n, at[at >= 0]] = self.value[part][at >= 0]
+            yield own, block
+
+    def fit(self, rows: np.ndarray, columns: np.ndarray, more: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Weights of a logistic regression with ridge penalty, by Newton's method, summed block by block."""
+        size = len(columns) + more.shape[1] + 1
+        weights = np.zeros(size)
+        for _ in range(20):
+            slope, down = RIDGE * np.eye(size), RIDGE * weights
+            for own, x in self.blocks(rows, columns, more):
+                p = _chance(x, weights)
+                slope += x.T @ (x * (p * (1 - p)).astype(np.float32)[:, None])
+                down += x.T @ (p - y[own]).astype(np.float32)
+            step = np.linalg.solve(slope, down)
+            weights -= step
+            if np.abs(step).max() < 1e-4:
+                break
+        return weights
 
 
 def _chance(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -125,32 +178,38 @@ def _chance(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> Chain:
     """Fit the models in turn on ``doc_id``, ``text`` and a 0/1 column per category.
 
-    The driver gets at most ``FEATURES`` numbers per category for each labelled document, however long
-    its text.  A category without positive examples is never predicted.
+    The driver gets the features of each labelled document that are not zero, a few thousand numbers at most
+    however long its text.  A category without positive examples is never predicted.
     """
-    stems = choose_stems(labelled, categories)
+    chosen = choose_stems(labelled, categories)
+    stems = {stem: n for n, stem in enumerate(dict.fromkeys(stem for own in chosen for stem in own))}
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            x = [stem_features(text, stems).astype(np.float32).tobytes() for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "x": x} | {c: batch[c] for c in categories})
-
-    kind = labelled.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, x binary, " + ", ".join(f"{c} double" for c in categories)
-    rows = labelled.mapInPandas(features, schema).toPandas().sort_values("doc_id", ignore_index=True)
-    x = np.frombuffer(b"".join(rows.pop("x")), np.float32).reshape(len(rows), len(stems))
-    fold = np.random.default_rng(0).integers(FOLDS, size=len(rows))
-    constant = np.ones((len(rows), 1), np.float32)
+            found = [stem_features(text, stems) for text in batch["text"]]
+            place = [np.flatnonzero(x).astype(np.int32).tobytes() for x in found]
+            value = [x[x != 0].astype(np.float32).tobytes() for x in found]
+            yield pd.DataFrame({"fold": batch["fold"], "place": place, "value": value} | {c: batch[c] for c in categories})
+
+    schema = "fold int, place binary, value binary, " + ", ".join(f"{c} double" for c in categories)
+    rows = labelled.withColumn("fold", fold_of("doc_id")).mapInPandas(features, schema).toPandas()
+    # The order of rows must not depend on how they are spread over tasks.
+    rows = rows.sort_values(["fold", "place", "value", *categories], ignore_index=True)
+    sample, fold = Sample(rows.pop("place"), rows.pop("value")), rows["fold"].to_numpy()
+    columns = [np.array([stems[s] for s in own], np.int64) for own in chosen]
+    everyone = np.arange(len(rows))
     earlier = np.empty((len(rows), 0), np.float32)
     weights = []
     for category in categories:
-        known, y = np.hstack([x, earlier, constant]), rows[category].to_numpy()
-        held_out = np.zeros(len(rows), np.float32)
+        y = rows[category].to_numpy()
+        held_out = np.zeros((len(rows), 1), np.float32)
         for n in range(FOLDS):
-            held_out[fold == n] = _chance(known[fold == n], _fit(known[fold != n], y[fold != n]))
-        weights.append(_fit(known, y))
-        earlier = np.hstack([earlier, held_out[:, None]])
-    return Chain(stems, tuple(categories), tuple(weights))
+            known = sample.fit(everyone[fold != n], columns[n + 1], earlier, y)
+            for own, x in sample.blocks(everyone[fold == n], columns[n + 1], earlier):
+                held_out[own, 0] = _chance(x, known)
+        weights.append(sample.fit(everyone, columns[0], earlier, y))
+        earlier = np.hstack([earlier, held_out])
+    return Chain({stem: n for n, stem in enumerate(chosen[0])}, tuple(categories), tuple(weights))
 
 
 def chances(chain: Chain, text: Column) -> Column:

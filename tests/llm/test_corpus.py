@@ -74,11 +74,13 @@ def test_benchmark_passages(spark, docs, rows):
     assert {r.doc_id for r in kept.collect()} == {i for i, t in rows if not brute.benchmark_hits(t, items)[1]}
 
 
-def test_many_windows_give_the_same_hits(spark, docs, monkeypatch):
-    items = spark.createDataFrame([(2, "the cat sat on a mat")], "item_id long, text string")
-    few = sorted(map(str, decontamination.contamination(docs, items).collect()))
-    monkeypatch.setattr(decontamination, "SET_LIMIT", 0)
-    assert sorted(map(str, decontamination.contamination(docs, items).collect())) == few
+def test_hash_set_in_blocks_gives_the_same_hits(spark, docs, rows, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_WINDOWS", 60)
+    items = [(1, "the cat sat on a mat"), (2, rows[12][1]), (3, rows[13][1])]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    assert decontamination.hash_set(decontamination.item_windows(table)).count() > 2
+    found = by_id(decontamination.contamination(docs, table))
+    assert {i: (r.n_words, r.n_hit, r.item_ids) for i, r in found.items()} == {i: brute.benchmark_hits(t, items) for i, t in rows}
 
 
 def test_personal_data(docs, rows):
