@@ -88,13 +88,19 @@ def scan_windows(docs: DataFrame, windows: DataFrame) -> list[DataFrame]:
     lengths = [r[0] for r in windows.select("window_words").distinct().collect()]
     words = docs.select("doc_id", normal_words(F.col("text")).alias("_words"))
 
+    def codes(length: int) -> Column:
+        starts = indices(F.size("_words") - length + 1)
+        return F.transform(starts, lambda i: F.xxhash64(_window(F.col("_words"), i, length))).alias(f"_codes_{length}")
+
     def candidates(length: int) -> Column:
-        starts = F.filter(indices(F.size("_words") - length + 1), lambda i: _in_set(F.xxhash64(_window(F.col("_words"), i, length))))
+        starts = F.filter(indices(F.size(f"_codes_{length}")), lambda i: _in_set(F.get(f"_codes_{length}", i)))
         text = lambda i: F.array_join(_window(F.col("_words"), i, length), " ")
         return F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(length).alias("window_words"), text(i).alias("window")))
 
     none = F.array().cast("array<struct<start:int,window_words:int,window:string>>")
     found = F.flatten(F.array(*map(candidates, sorted(lengths)))) if lengths else none
+    # The join with the set keeps the hashes from being computed again for every use.
+    words = words.select("*", *map(codes, lengths))
     hashes = hash_set(windows)
     scans = []
     for block in range(hashes.count()):

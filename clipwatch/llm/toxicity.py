@@ -25,10 +25,8 @@ from clipwatch.session import reliable_checkpoint
 #: Toxicity comes after low quality, as shouting and spam hint at it.
 CATEGORIES = ("low_quality", "toxic")
 #: Labelled documents that the models learn from, about; a random but repeatable choice.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 8_000
 FOLDS = 4
-#: Labelled documents whose features the driver writes out in full at a time.
-BLOCK_ROWS = 1_024
 #: Letters of a stem; longer words have one of each length.
 SHORT, LONG = 5, 7
 #: Features of a category at most, and how many standard deviations from chance they must be.
@@ -129,57 +127,48 @@ def choose_stems(labelled: DataFrame, categories: Sequence[str]) -> list[list[st
     return [sorted(stems) for stems in chosen]
 
 
-class Sample:
-    """Features of labelled documents on the driver: only those that are not zero."""
-
-    def __init__(self, places: list[bytes], values: list[bytes]):
-        sizes = [len(p) // 4 for p in places]
-        self.start = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-        self.place = np.frombuffer(b"".join(places), np.int32)
-        self.value = np.frombuffer(b"".join(values), np.float32)
-
-    def blocks(self, rows: np.ndarray, columns: np.ndarray, more: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Some ``rows`` at a time with their chosen ``columns``, then the columns of ``more`` and a constant."""
-        width = int(self.place.max(initial=-1)) + 1
-        to = np.full(max(width, int(columns.max(initial=-1)) + 1), -1)
-        to[columns] = np.arange(len(columns))
-        for first in range(0, len(rows), BLOCK_ROWS):
-            own = rows[first : first + BLOCK_ROWS]
-            block = np.ones((len(own), len(columns) + more.shape[1] + 1), np.float32)
-            block[:, : len(columns)] = 0
-            block[:, len(columns) : -1] = more[own]
-            for n, row in enumerate(own):
-                part = slice(self.start[row], self.start[row + 1])
-                at = to[self.place[part]]
-                block[n, at[at >= 0]] = self.value[part][at >= 0]
-            yield own, block
-
-    def fit(self, rows: np.ndarray, columns: np.ndarray, more: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """Weights of a logistic regression with ridge penalty, by Newton's method, summed block by block."""
-        size = len(columns) + more.shape[1] + 1
-        weights = np.zeros(size)
-        for _ in range(20):
-            slope, down = RIDGE * np.eye(size), RIDGE * weights
-            for own, x in self.blocks(rows, columns, more):
-                p = _chance(x, weights)
-                slope += x.T @ (x * (p * (1 - p)).astype(np.float32)[:, None])
-                down += x.T @ (p - y[own]).astype(np.float32)
-            step = np.linalg.solve(slope, down)
-            weights -= step
-            if np.abs(step).max() < 1e-4:
+def _fit(x: np.ndarray, y: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression with ridge penalty on some rows and columns (both 0 or 1); others get 0.
+
+    Newton's method; each step is found by conjugate gradients, so neither parts of ``x`` nor a matrix of all
+    pairs of columns are made.
+    """
+    weights = np.zeros(x.shape[1])
+    times = lambda w: (x @ w.astype(np.float32)).astype(float)
+    sums = lambda r: ((rows * r).astype(np.float32) @ x).astype(float) * columns
+    score = times(weights)
+    loss = lambda s, w: rows @ (np.logaddexp(0, s) - y * s) + RIDGE / 2 * w @ w
+    for _ in range(30):
+        p = _chance(score)
+        left = -(sums(p - y) + RIDGE * weights)
+        way, step, size = left, np.zeros(len(weights)), left @ left
+        enough = 0.01 * size
+        for _ in range(50):
+            curved = sums(p * (1 - p) * times(way)) + RIDGE * way
+            far = size / (way @ curved)
+            step, left = step + far * way, left - far * curved
+            size, before = left @ left, size
+            if size < enough:
                 break
-        return weights
+            way = left + size / before * way
+        now, change = loss(score, weights), times(step)
+        while loss(score + change, weights + step) > now and np.abs(step).max() > 1e-4:
+            step, change = step / 2, change / 2
+        weights, score = weights + step, score + change
+        if now - loss(score, weights) < 1e-5 * now:
+            break
+    return weights
 
 
-def _chance(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x @ weights.astype(x.dtype), -30, 30)))
+def _chance(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
 def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> Chain:
     """Fit the models in turn on ``doc_id``, ``text`` and a 0/1 column per category.
 
-    The driver gets the features of each labelled document that are not zero, a few thousand numbers at most
-    however long its text.  A category without positive examples is never predicted.
+    The driver holds at most ``FEATURES`` numbers per category and fold for each labelled document, however long
+    its text; as folds mostly agree on their stems, it is about ``FEATURES`` per category.  A category without positive examples is never predicted.
     """
     chosen = choose_stems(labelled, categories)
     stems = {stem: n for n, stem in enumerate(dict.fromkeys(stem for own in chosen for stem in own))}
@@ -195,20 +184,26 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> Ch
     rows = labelled.withColumn("fold", fold_of("doc_id")).mapInPandas(features, schema).toPandas()
     # The order of rows must not depend on how they are spread over tasks.
     rows = rows.sort_values(["fold", "place", "value", *categories], ignore_index=True)
-    sample, fold = Sample(rows.pop("place"), rows.pop("value")), rows["fold"].to_numpy()
-    columns = [np.array([stems[s] for s in own], np.int64) for own in chosen]
-    everyone = np.arange(len(rows))
-    earlier = np.empty((len(rows), 0), np.float32)
+    fold = rows.pop("fold").to_numpy()
+    # All stems, then the categories and a constant.
+    x = np.zeros((len(rows), len(stems) + len(categories) + 1), np.float32)
+    x[:, -1] = 1
+    for n, (place, value) in enumerate(zip(rows.pop("place"), rows.pop("value"), strict=True)):
+        x[n, np.frombuffer(place, np.int32)] = np.frombuffer(value, np.float32)
     weights = []
-    for category in categories:
+    for c, category in enumerate(categories):
         y = rows[category].to_numpy()
-        held_out = np.zeros((len(rows), 1), np.float32)
+        columns = np.zeros((FOLDS + 1, x.shape[1]))
+        columns[:, [*range(len(stems), len(stems) + c), -1]] = 1
+        for own, names in zip(columns, chosen, strict=True):
+            own[[stems[s] for s in names]] = 1
+        held_out = np.zeros(len(rows))
         for n in range(FOLDS):
-            known = sample.fit(everyone[fold != n], columns[n + 1], earlier, y)
-            for own, x in sample.blocks(everyone[fold == n], columns[n + 1], earlier):
-                held_out[own, 0] = _chance(x, known)
-        weights.append(sample.fit(everyone, columns[0], earlier, y))
-        earlier = np.hstack([earlier, held_out])
+            held_out[fold == n] = _chance(x[fold == n] @ _fit(x, y, fold != n, columns[n + 1]).astype(np.float32))
+        model = _fit(x, y, np.ones(len(rows)), columns[0])
+        # Stems chosen for folds only come last and have no weight here.
+        weights.append(np.concatenate((model[: len(chosen[0])], model[len(stems) : len(stems) + c], model[-1:])))
+        x[:, len(stems) + c] = held_out
     return Chain({stem: n for n, stem in enumerate(chosen[0])}, tuple(categories), tuple(weights))
 
 
@@ -221,7 +216,7 @@ def chances(chain: Chain, text: Column) -> Column:
             if content and not content.isspace():
                 known = stem_features(content, chain.stems)
                 for c, weights in enumerate(chain.weights):
-                    result[n, c] = _chance(np.concatenate((known, result[n, :c], [1.0])), weights)
+                    result[n, c] = _chance(np.concatenate((known, result[n, :c], [1.0])) @ weights)
         return pd.DataFrame(result, columns=list(chain.categories))
 
     return F.pandas_udf(predict, ", ".join(f"{c} double" for c in chain.categories))(text)
