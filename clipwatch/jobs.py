@@ -9,14 +9,19 @@ Stage runs that write reports and staged tables (``audit_run`` and friends) live
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import secrets
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipwatch.config import DEFAULT_CONFIG, AuditConfig
+from clipwatch.functions.time import ntz_literal
 from clipwatch.plans import (
-    activity, audit, causes, exact, ingest, monitoring, prepare, reconciliation, registers, release, screening, stages, uploads,
+    activity, audit, causes, comparison, exact, ingest, matching, monitoring, prepare, reconciliation, registers, release, screening, stages,
+    timing, uncertainty, uploads,
 )
 from clipwatch.session import reliable_checkpoint, unique_name, work_folder
 from clipwatch.sources.tables import AuditTables, load_tables, read_table
@@ -380,6 +385,33 @@ def monitor_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.monitor_review_sample(a.cohort_clips(), a.cohort_shifts(), a.cfg)
 
 
+def time_to_first_clip(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return timing.time_to_first_clip(a.cohort_clips(), a.cohort_shifts(), a.cohort(), a.cfg)
+
+
+def site_outage_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return timing.site_outage_days(a.cohort_clips(), a.cohort_shifts(), a.cohort(), a.cfg)
+
+
+def camera_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir, materialize=True)
+    return timing.camera_clock_offset(a.cohort_clips(), a.cohort_shifts(), a.cfg)
+
+
+def coverage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uncertainty.coverage_intervals(analysis(spark, data_dir, materialize=True).aligned())
+
+
+def dock_owner_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match footage without a shift with colleagues' shifts, and write the cohort's clips under their likely wearers."""
+    a, store = analysis(spark, data_dir, materialize=True), stages.default_store(spark)
+    matched = reliable_checkpoint(matching.dock_owner_matching(exact.recording_sessions(a.cohort_clips(), a.cfg), a.cohort_shifts(), a.cohort(), a.cfg))
+    store.write(matching.clips_of_wearers(a.cohort_clips(), matched), "dock_owners", store.new_run("dock_owners"), "clips")
+    return matched
+
+
 # --- registers of cameras and attendance ----------------------------------------------------
 
 
@@ -462,6 +494,27 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(stages.RECONCILIATION, "mismatch_summary", runs[stages.RECONCILIATION])
 
 
+def _written_reports(a: Analysis) -> dict[str, DataFrame]:
+    return {
+        "employee_scorecard": reconciliation.employee_scorecard(a.hour_comparison(), a.shift_comparison(), a.employee_activity()),
+        "facility_activity": activity.facility_activity(a.clip_gaps(), a.cohort(), a.cfg),
+        "facility_coverage": reconciliation.facility_coverage(a.shift_coverage()),
+        "mismatch_summary": reconciliation.mismatch_summary(a.aligned()),
+    }
+
+
+def report_comparison(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2019, 4, 29)) -> DataFrame:
+    """Figures of the written reports that clips uploaded from ``cutoff`` on have changed."""
+    t, store = analysis(spark, data_dir).t, stages.default_store(spark)
+    early = replace(t, camera_clips=t.camera_clips.where(F.col("uploaded_at").cast("timestamp_ntz") < ntz_literal(cutoff)))
+    figures = []
+    for tables in (early, t):
+        reports = _written_reports(Analysis(tables, materialize=True))
+        layouts = {name: report.schema for name, report in reports.items()}
+        figures.append(comparison.report_figures(spark, comparison.write_reports(store, reports), layouts))
+    return comparison.changed_figures(*figures)
+
+
 def clip_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, _ = ingest.ingest_clips(stages.default_store(spark), analysis(spark, data_dir).t.camera_clips)
     return accepted
