@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clipwatch.config import DEFAULT_CONFIG, AuditConfig
 from clipwatch.functions.time import ntz_literal
 from clipwatch.plans import (
-    activity, audit, causes, comparison, exact, ingest, matching, monitoring, prepare, reconciliation, registers, release, screening, stages,
+    activity, audit, causes, comparison, dashboard, docks, exact, ingest, matching, monitoring, prepare, reconciliation, registers, release, screening, stages,
     timing, uncertainty, uploads,
 )
 from clipwatch.session import reliable_checkpoint, unique_name, work_folder
@@ -404,6 +404,20 @@ def coverage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return uncertainty.coverage_intervals(analysis(spark, data_dir, materialize=True).aligned())
 
 
+def docked_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir, materialize=True)
+    return docks.docked_gap_audit(a.cohort_clips(), prepare.prepare_clips(a.t.camera_clips), a.cohort_shifts(), a.cfg)
+
+
+def clip_dashboard_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dashboard's table as a new run, which replaces the last for its readers."""
+    a, store = analysis(spark, data_dir, materialize=True), stages.default_store(spark)
+    run = store.new_run("dashboard")
+    store.write(dashboard.clip_dashboard(a.clip_gaps(), a.cohort(), a.cfg), "dashboard", run, "clips")
+    store.commit("dashboard", run, data_dir)
+    return store.read("dashboard", "clips", run)
+
+
 def dock_owner_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match footage without a shift with colleagues' shifts, and write the cohort's clips under their likely wearers."""
     a, store = analysis(spark, data_dir, materialize=True), stages.default_store(spark)

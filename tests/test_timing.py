@@ -8,11 +8,13 @@ import pytest
 
 from clipwatch import jobs
 from clipwatch.config import DEFAULT_CONFIG
-from clipwatch.plans import timing, uncertainty
+from clipwatch.plans import dashboard, docks, timing, uncertainty
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
 CASES = {
+    "clip_dashboard_build": (jobs.clip_dashboard_build, dashboard.CLIP_DASHBOARD_SQL),
+    "docked_gap_audit": (jobs.docked_gap_audit, docks.DOCKED_GAP_AUDIT_SQL),
     "time_to_first_clip": (jobs.time_to_first_clip, timing.TIME_TO_FIRST_CLIP_SQL),
     "site_outage_days": (jobs.site_outage_days, timing.SITE_OUTAGE_DAYS_SQL),
     "camera_clock_offset": (jobs.camera_clock_offset, timing.CAMERA_CLOCK_OFFSET_SQL),
