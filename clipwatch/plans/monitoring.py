@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clipwatch.config import AuditConfig
 from clipwatch.functions.aggregates import count_where, lenient_sum
 from clipwatch.functions.time import epoch_seconds, floor_seconds, from_epoch_seconds, ntz_literal
-from clipwatch.operators.intervals import overlap_join
+from clipwatch.operators.intervals import explode_buckets, overlap_join
 from clipwatch.plans.audit import AUDIT_CTES
 from clipwatch.plans.exact import EXACT_CTES, valid_shifts
 
@@ -63,8 +63,11 @@ def monitor_review_sample(
             from_epoch_seconds(F.col("_moment.minute")).alias("Moment"),
         )
     )
+    # Clips and moments meet by hour, so that the clips of a shared login are spread over tasks.
+    hour = lambda c: floor_seconds(epoch_seconds(c), 3600)
+    clips = cohort_clips.select("Employee_ID", "Clip_ID", "Clip_Start", "Clip_End")
     running = (
-        cohort_clips.select("Employee_ID", "Clip_ID", "Clip_Start", "Clip_End").join(drawn, "Employee_ID")
+        explode_buckets(clips, hour("Clip_Start"), hour("Clip_End"), 3600, "_hour").join(drawn.withColumn("_hour", hour("Moment")), ["Employee_ID", "_hour"])
         .where((F.col("Clip_Start") <= F.col("Moment")) & (F.col("Moment") < F.col("Clip_End")))
         .groupBy("Employee_ID", "Draw").agg(F.array_sort(F.collect_set("Clip_ID")).alias("_clips"))
     )
