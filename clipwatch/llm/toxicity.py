@@ -142,6 +142,8 @@ def _fit(x: np.ndarray, y: np.ndarray, rows: np.ndarray, columns: np.ndarray) ->
         p = _chance(score)
         left = -(sums(p - y) + RIDGE * weights)
         way, step, size = left, np.zeros(len(weights)), left @ left
+        if not size:
+            break
         enough = 0.01 * size
         for _ in range(50):
             curved = sums(p * (1 - p) * times(way)) + RIDGE * way
