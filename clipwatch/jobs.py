@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from clipwatch.config import DEFAULT_CONFIG, AuditConfig
 from clipwatch.functions.time import ntz_literal
 from clipwatch.plans import (
-    activity, audit, causes, comparison, dashboard, docks, exact, ingest, matching, monitoring, prepare, reconciliation, registers, release, screening, stages,
-    timing, uncertainty, uploads,
+    activity, audit, causes, comparison, dashboard, docks, exact, incidents, ingest, matching, monitoring, prepare, presence, reconciliation, registers,
+    release, screening, stages, timing, uncertainty, uploads,
 )
 from clipwatch.session import reliable_checkpoint, unique_name, work_folder
 from clipwatch.sources.tables import AuditTables, load_tables, read_table
@@ -453,6 +453,36 @@ def unknown_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incident_case_file(
+    spark: SparkSession, data_dir: str, site: str = incidents.SITE, start: dt.datetime = incidents.START, end: dt.datetime = incidents.END
+) -> DataFrame:
+    """Who was on duty at a site during an incident, who was recording, and which clips to watch."""
+    t = analysis(spark, data_dir).t
+    return incidents.incident_case_file(
+        prepare.prepare_clips(t.camera_clips), prepare.prepare_shifts(t.shift_records), audit.roster(t),
+        _register(spark, data_dir, "camera_assignments"), _register(spark, data_dir, "shift_attendance"), site, start, end,
+    )
+
+
+def role_at_the_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = analysis(spark, data_dir).t
+    return incidents.role_at_the_time(prepare.prepare_clips(t.camera_clips), audit.roster(t), _register(spark, data_dir, "camera_assignments"))
+
+
+def minute_presence_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the index of minutes with footage as a new run, which replaces the last for its readers."""
+    store = stages.default_store(spark)
+    run = store.new_run("presence")
+    index = presence.minute_presence_index(prepare.prepare_clips(analysis(spark, data_dir).t.camera_clips))
+    store.write(index, "presence", run, "minutes")
+    store.commit("presence", run, data_dir)
+    return store.read("presence", "minutes", run)
+
+
+def recording_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return presence.recording_change_points(recorded_union_coverage(spark, data_dir))
+
+
 def mismatch_causes_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mismatch report as exported and with wearers and workers corrected from the registers."""
     a = analysis(spark, data_dir, materialize=True)
