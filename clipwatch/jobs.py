@@ -547,6 +547,12 @@ def _written_reports(a: Analysis) -> dict[str, DataFrame]:
     }
 
 
+def report_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the reports and return what their columns hold, to check them before they are handed on."""
+    reports = _written_reports(analysis(spark, data_dir, materialize=True))
+    return comparison.report_overview(spark, comparison.write_reports(stages.default_store(spark), reports))
+
+
 def report_comparison(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2019, 4, 29)) -> DataFrame:
     """Figures of the written reports that clips uploaded from ``cutoff`` on have changed."""
     t, store = analysis(spark, data_dir).t, stages.default_store(spark)

@@ -44,10 +44,19 @@ def _with_reason(df: DataFrame, reason: str) -> DataFrame:
     return df.withColumn("Reason", F.lit(reason))
 
 
+def _clean_clips(t: AuditTables) -> DataFrame:
+    """Clean clip columns; exports that are not cleaned yet may repeat rows."""
+    return t.camera_clips if t.cleaned else prepare.clean_clips(t.camera_clips)
+
+
+def _clean_shifts(t: AuditTables) -> DataFrame:
+    return t.shift_records if t.cleaned else prepare.clean_shifts(t.shift_records)
+
+
 def clip_ids(t: AuditTables) -> DataFrame:
     """Distinct non-null cleaned employee IDs that occur in the clip export."""
     return (
-        t.camera_clips.select(prepare.clip_employee_id(t.camera_clips).alias("Employee_ID"))
+        _clean_clips(t).select("Employee_ID")
         .where(F.col("Employee_ID").isNotNull())
         .distinct()
     )
@@ -56,7 +65,7 @@ def clip_ids(t: AuditTables) -> DataFrame:
 def shift_ids(t: AuditTables) -> DataFrame:
     """Distinct non-null employee IDs (as text) that occur in the shift export."""
     return (
-        t.shift_records.select(numeric_id_text("employee_id").alias("Employee_ID"))
+        _clean_shifts(t).select("Employee_ID")
         .where(F.col("Employee_ID").isNotNull())
         .distinct()
     )
@@ -103,9 +112,8 @@ def label_mismatch(t: AuditTables) -> DataFrame:
     never count as disagreement.
     """
     r = roster(t)
-    clips = prepare.clean_clips(t.camera_clips)
-    clip_roles = clips.select("Employee_ID", "Footage_Job_Type").distinct()
-    shift_labels = prepare.clean_shifts(t.shift_records).select(
+    clip_roles = _clean_clips(t).select("Employee_ID", "Footage_Job_Type").distinct()
+    shift_labels = _clean_shifts(t).select(
         "Employee_ID", "Shift_Job_Type", "Shift_Location"
     ).distinct()
     combined = r.join(clip_roles, "Employee_ID", "left").join(shift_labels, "Employee_ID", "left")
@@ -170,7 +178,7 @@ def _clips_per_employee(t: AuditTables) -> DataFrame:
     Summing per employee first (map-side partial aggregation) means the share reports join one
     row per employee with the ID lists, however many clips a single login holds.
     """
-    clips = prepare.prepare_clips(t.camera_clips)
+    clips = t.camera_clips if t.cleaned else prepare.prepare_clips(t.camera_clips)
     return clips.groupBy("Employee_ID").agg(
         F.count(F.lit(1)).alias("__clips"), F.sum("Duration_Hours").alias("__hours")
     )
@@ -188,7 +196,7 @@ def quality_exclusion_share(t: AuditTables, cfg: AuditConfig) -> DataFrame:
 
 
 def _of_cohort(keyed: DataFrame, t: AuditTables, cfg: AuditConfig, employee_id: str | None) -> DataFrame:
-    """Raw rows whose cleaned ID ``_emp`` is in the cohort, and is ``employee_id`` if given."""
+    """Rows whose cleaned ID ``_emp`` is in the cohort, and is ``employee_id`` if given."""
     if employee_id is not None:
         keyed = keyed.where(F.col("_emp") == F.lit(employee_id))
     cohort_keys = eligible_cohort(t, cfg).select(F.col("Employee_ID").alias("_emp"))
@@ -201,6 +209,8 @@ def cohort_clips(t: AuditTables, cfg: AuditConfig, employee_id: str | None = Non
     Both filters run on the raw rows before de-duplication, so that only the rows that stay are
     shuffled for it.
     """
+    if t.cleaned:
+        return _of_cohort(t.camera_clips.withColumn("_emp", F.col("Employee_ID")), t, cfg, employee_id)
     keyed = t.camera_clips.withColumn("_emp", prepare.clip_employee_id(t.camera_clips))
     kept = prepare.distinct_records(_of_cohort(keyed, t, cfg, employee_id), "clip_id")
     return prepare.clean_clips(kept).select(*CLEAN_CLIP_COLUMNS)
@@ -208,6 +218,8 @@ def cohort_clips(t: AuditTables, cfg: AuditConfig, employee_id: str | None = Non
 
 def cohort_shifts(t: AuditTables, cfg: AuditConfig, employee_id: str | None = None) -> DataFrame:
     """Clean shifts of cohort staff, all dates kept; of one employee if ``employee_id`` is given."""
+    if t.cleaned:
+        return _of_cohort(t.shift_records.withColumn("_emp", F.col("Employee_ID")), t, cfg, employee_id)
     keyed = t.shift_records.withColumn("_emp", numeric_id_text("employee_id"))
     kept = prepare.distinct_records(_of_cohort(keyed, t, cfg, employee_id), "shift_id")
     return prepare.clean_shifts(kept).select(*CLEAN_SHIFT_COLUMNS)

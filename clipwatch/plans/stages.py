@@ -1,6 +1,6 @@
 """The three stages of the analysis as staged, restartable runs.
 
-* ``run_audit``          raw exports -> column profiles, cohort, staged cohort clips and shifts
+* ``run_audit``          raw exports -> cleaned clips and shifts (written once), column profiles, cohort, staged cohort clips and shifts
                          (partitioned by date), follow-up list (table and CSV report), both
                          exclusion shares.
 * ``run_activity``       staged cohort clips and cohort -> employee and facility metrics and their
@@ -19,6 +19,7 @@ stages read files instead of recomputing the audit.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +52,14 @@ def run_audit(spark: SparkSession, data_dir: str, store: StageStore, cfg: AuditC
     """Run the audit stage into a new run folder; returns the run id once it is complete."""
     # Taken first: files replaced while the stage runs make it stale.
     fingerprint = audit_fingerprint(spark, data_dir, cfg)
-    t = load_tables(spark, data_dir)
+    raw = load_tables(spark, data_dir)
     rid = store.new_run(AUDIT)
-    store.write(screening.column_profile(prepare.prepare_clips(t.camera_clips)), AUDIT, rid, "profile_clips")
-    store.write(profile_columns(prepare.prepare_shifts(t.shift_records)), AUDIT, rid, "profile_shifts")
+    # Every later output reads the cleaned tables, and of these only the columns that it needs.
+    clips = store.write(prepare.prepare_clips(raw.camera_clips), AUDIT, rid, "clean_clips")
+    shifts = store.write(prepare.prepare_shifts(raw.shift_records), AUDIT, rid, "clean_shifts")
+    t = replace(raw, camera_clips=clips, shift_records=shifts, cleaned=True)
+    store.write(screening.column_profile(clips), AUDIT, rid, "profile_clips")
+    store.write(profile_columns(shifts), AUDIT, rid, "profile_shifts")
     store.write(profile_columns(prepare.prepare_roster(t.hr_roster)), AUDIT, rid, "profile_roster")
     store.write(audit.eligible_cohort(t, cfg), AUDIT, rid, "cohort")
     store.write(

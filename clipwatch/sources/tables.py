@@ -8,7 +8,7 @@ lazy DataFrames, and each analysis prunes the columns it needs so the scans read
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,14 +18,17 @@ from clipwatch.sources.schemas import RAW_SCHEMAS
 
 @dataclass(frozen=True)
 class AuditTables:
+    """The exports as they are, or with ``cleaned`` clips and shifts, one row per record."""
+
     camera_clips: DataFrame
     shift_records: DataFrame
     hr_roster: DataFrame
     facility_sites: DataFrame
+    cleaned: bool = False
 
 
 #: Names of the tables that every audit reads.
-EXPORTS = tuple(field.name for field in fields(AuditTables))
+EXPORTS = ("camera_clips", "shift_records", "hr_roster", "facility_sites")
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:

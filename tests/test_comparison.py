@@ -57,3 +57,20 @@ def test_changed_figures_of_written_reports(spark, scratch_dir):
     assert sorted(tuple(r)[1:] for r in found.collect()) == [
         ("007", "Clips", 3.0, 4.0), ("08", "Hours", None, 2.0), ("10", "Clips", None, 1.0), ("9", "Clips", 1.0, None), ("9", "Hours", 4.0, None),
     ]
+
+
+def test_overview_shows_holes(spark, scratch_dir):
+    """Made-up report with a blank in a column name, a missing number and repeated text."""
+    rows = [("a", 1.5, 3), ("a", 2.5, None), (None, 2.5, 4)]
+    paths = comparison.write_reports(StageStore(spark, scratch_dir), {"staff": spark.createDataFrame(rows, "`Home Site` string, Hours double, Clips long")})
+    found = comparison.report_overview(spark, paths)
+    assert [tuple(r) for r in found.collect()] == [("staff", "Home_Site", 2, None), ("staff", "Hours", 2, 6.5), ("staff", "Clips", 3, None)]
+
+
+def test_overview_of_all_reports(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    found = {(r.Report, r.Column): r.Distinct_Values for r in jobs.report_overview(spark, data_dir).collect()}
+    for report, sql in REPORTS.items():
+        columns, rows = duck_rows(data_dir, sql)
+        assert {c for r, c in found if r == report} == set(columns)
+        assert found[report, columns[0]] == len({row[0] for row in rows})
