@@ -130,16 +130,18 @@ def certified_cutoffs(
     With probability 1 - ``error``, in every stratum at once, all rules together reject at most the
     share ``false_rejection`` of good documents.  All rules of a stratum have one cutoff.  A stricter
     one rejects all that a looser one does, so the tests form a fixed sequence that ends with the first
-    failure, and ``error`` is divided by the number of strata only.  A stratum without a safe cutoff,
+    failure, and ``error`` is divided by the number of strata only.  Rows that repeat an ID are one trial,
+    judged by the worst of them, as copies say nothing new about other documents.  A stratum without a safe cutoff,
     as where good documents with labels are few, has no rows, and its rules reject nothing.
     """
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
     worst = F.array_max(F.transform(rule_rates(), lambda r: r.rate))
-    counts = (
+    trials = (
         measures.join(good, F.col("doc_id") == F.col("_good"))
-        .groupBy("stratum", F.floor(worst * CUTOFFS + 1e-9).alias("_step"))
-        .agg(F.count("*").alias("_count"))
+        .groupBy("stratum", "_good")
+        .agg(F.max(F.floor(worst * CUTOFFS + 1e-9)).alias("_step"))
     )
+    counts = trials.groupBy("stratum", "_step").agg(F.count("*").alias("_count"))
     everyone = counts.groupBy("stratum").agg(
         F.sum("_count").alias("_good"), F.collect_list(F.struct("_step", "_count")).alias("_steps")
     )

@@ -127,6 +127,10 @@ def choose_stems(labelled: DataFrame, categories: Sequence[str]) -> list[list[st
     return [sorted(stems) for stems in chosen]
 
 
+#: Score of documents in a category of which no example is known.
+NEVER = -30.0
+
+
 def _fit(x: np.ndarray, y: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Weights of a logistic regression with ridge penalty on some rows and columns (both 0 or 1); others get 0.
 
@@ -203,6 +207,8 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> Ch
         for n in range(FOLDS):
             held_out[fold == n] = _chance(x[fold == n] @ _fit(x, y, fold != n, columns[n + 1]).astype(np.float32))
         model = _fit(x, y, np.ones(len(rows)), columns[0])
+        if not y.any():
+            model[-1] = NEVER
         # Stems chosen for folds only come last and have no weight here.
         weights.append(np.concatenate((model[: len(chosen[0])], model[len(stems) : len(stems) + c], model[-1:])))
         x[:, len(stems) + c] = held_out

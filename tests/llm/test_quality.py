@@ -23,3 +23,11 @@ def test_cutoffs_stop_before_good_documents(spark):
     labels = spark.createDataFrame([(n, 1) for n in range(400)], "doc_id long, quality int")
     found = quality.certified_cutoffs(quality.text_measures(docs), labels).collect()
     assert {r.rule: r.cutoff for r in found} == dict.fromkeys(quality.RULES, 0.34)
+
+
+def test_copies_are_one_trial(spark):
+    """Three hundred copies of one good document certify nothing."""
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text, "en")] * 300, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    assert quality.certified_cutoffs(quality.text_measures(docs), labels).count() == 0
