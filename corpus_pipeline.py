@@ -47,8 +47,14 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """For each document, the words that the weighted mix of sources takes from it."""
-    return mixing.words_taken(docs)
+    """For each document, the words that the weighted mix of sources takes from it.
+
+    Rows with one ID count separately.  The mixed text itself is :func:`clipwatch.llm.mixing.mix` joined with
+    the documents that the stage before kept.
+    """
+    row = F.struct(F.col("doc_id").alias("id"), F.col(ROW_KEY).alias("row"))
+    taken = mixing.words_taken(with_row_keys(docs).withColumn("doc_id", row))
+    return taken.withColumn("doc_id", F.col("doc_id.id"))
 
 
 STAGES = [
