@@ -125,7 +125,8 @@ def recorded_seconds(clips: DataFrame, shifts: DataFrame, cfg: AuditConfig) -> D
     )
     overlap = F.least("__fe", "__is_e") - F.greatest("__fs", "__is_s")
     return (
-        shift_slices.join(islands, ["Employee_ID", "__bucket"], "inner")
+        # Slices are many times the shifts by whose file size Spark would choose to broadcast them.
+        shift_slices.hint("merge").join(islands, ["Employee_ID", "__bucket"], "inner")
         .where(overlap > 0)
         .groupBy("Shift_ID", "Employee_ID")
         .agg(F.sum(overlap).alias("Covered_Seconds"))

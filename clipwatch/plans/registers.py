@@ -77,7 +77,8 @@ def shift_workers(shifts: DataFrame, attendance: DataFrame) -> DataFrame:
     worker = F.when(F.col("Status") == "swapped", F.col("_stand_in")).when(
         F.col("Status").isNull() | (F.col("Status") == "worked"), F.col("Employee_ID")
     )
-    return shifts.join(known, "Shift_ID", "left").withColumn("Worker_ID", worker).drop("_stand_in")
+    # One row per shift packs into a small file, by whose size Spark would copy the register to every executor.
+    return shifts.join(known.hint("merge"), "Shift_ID", "left").withColumn("Worker_ID", worker).drop("_stand_in")
 
 
 def shift_attendance_audit(clips: DataFrame, cohort_shifts: DataFrame, attendance: DataFrame, cfg: AuditConfig) -> DataFrame:
@@ -91,16 +92,12 @@ def shift_attendance_audit(clips: DataFrame, cohort_shifts: DataFrame, attendanc
     people = shifts.select(
         "Shift_ID", "Shift_Start", "Shift_End", F.explode(F.array_distinct(F.array("Employee_ID", "Worker_ID"))).alias("Employee_ID")
     ).where(F.col("Employee_ID").isNotNull())
-    seconds = recorded_seconds(clips, people, cfg)
-
-    def of(person: str, name: str) -> DataFrame:
-        return seconds.select("Shift_ID", F.col("Employee_ID").alias(person), F.col("Covered_Seconds").alias(name))
-
-    recorded, own = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("_worker_seconds", "_own_seconds"))
+    by_person = F.map_from_entries(F.collect_list(F.struct("Employee_ID", "Covered_Seconds"))).alias("_seconds")
+    seconds = recorded_seconds(clips, people, cfg).groupBy("Shift_ID").agg(by_person)
+    recorded, own = (F.coalesce(F.col("_seconds")[F.col(person)], F.lit(0)).cast("bigint") for person in ("Worker_ID", "Employee_ID"))
     away = F.col("Status").isin("absent", "swapped")
     return (
-        shifts.join(of("Worker_ID", "_worker_seconds"), ["Shift_ID", "Worker_ID"], "left")
-        .join(of("Employee_ID", "_own_seconds"), ["Shift_ID", "Employee_ID"], "left")
+        shifts.join(seconds, "Shift_ID", "left")
         .select(
             "Shift_ID", "Employee_ID", "Status", "Worker_ID", recorded.alias("Recorded_Seconds"), own.alias("Own_Seconds"),
             F.when(away & (own > 0), "recorded though away")

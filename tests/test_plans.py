@@ -1,6 +1,7 @@
 """Physical-plan properties that keep the reports scalable."""
 
 import os
+import re
 
 import pytest
 
@@ -38,6 +39,13 @@ def test_no_nested_loop_or_python(spark, name):
     assert not [op for op in FORBIDDEN if op in plan]
 
 
+@pytest.mark.parametrize("name", ["shift_attendance_audit", "recorded_union_coverage", "interval_overlap_join"])
+def test_slices_are_not_broadcast(spark, name):
+    """Even small files may hold shifts whose slices exceed the memory of one machine."""
+    plan = plan_text(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
+    assert re.search(r"SortMergeJoin \[Employee_ID#\d+, __b(ucket|in)#", plan)
+
+
 def test_split_needs_no_exchange(spark):
     df = spark.read.parquet(os.path.join(data_root(), "sf0.001", "camera_clips.parquet")).selectExpr(
         "clip_id", "try_cast(substr(created_date_record_start, 1, 19) as timestamp_ntz) s",
