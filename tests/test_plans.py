@@ -46,6 +46,13 @@ def test_slices_are_not_broadcast(spark, name):
     assert re.search(r"SortMergeJoin \[Employee_ID#\d+, __b(ucket|in)#", plan)
 
 
+@pytest.mark.parametrize("name", ["prepare_clips", "prepare_shifts", "cohort_clips"])
+def test_copies_are_not_sought_before_records_are_dealt_out(spark, name):
+    plan = plan_text(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
+    record = re.split(r"Exchange hashpartitioning\((?:clip|shift)_id#", plan)
+    assert len(record) == 2 and "SortAggregate" not in record[1]
+
+
 def test_split_needs_no_exchange(spark):
     df = spark.read.parquet(os.path.join(data_root(), "sf0.001", "camera_clips.parquet")).selectExpr(
         "clip_id", "try_cast(substr(created_date_record_start, 1, 19) as timestamp_ntz) s",
