@@ -52,7 +52,8 @@ class OverdueFootage:
             return
         before = self._log("reached").agg(F.max("Time")).first()[0] or EPOCH
         clips = clean_clips(raw_clips).select("Employee_ID", "Clip_Start", "Clip_End", "Uploaded_At")
-        shown = overlap_join(clips, self.shifts, ["Employee_ID"], "Clip_Start", "Clip_End", "Shift_Start", "Shift_End", closed=False)
+        # By day, since every batch meets all shifts and these last for many hours.
+        shown = overlap_join(clips, self.shifts, ["Employee_ID"], "Clip_Start", "Clip_End", "Shift_Start", "Shift_End", bin_seconds=86400, closed=False)
         self._add("footage", shown.groupBy("Shift_ID", "Due_Day").agg(F.min("Uploaded_At").alias("Footage_At")).select("Shift_ID", "Footage_At", "Due_Day"))
         if latest <= before:
             return
