@@ -79,3 +79,20 @@ def test_clips_go_to_their_wearer(spark):
         spark.createDataFrame(matched, "Shift_ID string, Wearer_ID string, Owner_ID string, Duty_Start timestamp_ntz, Duty_End timestamp_ntz, Overlap_Seconds long"),
     )
     assert {r.Clip_ID: r.Employee_ID for r in found.collect()} == {"1": "b", "2": "a", "3": None, "4": "a"}
+
+
+def test_a_long_chain_of_choices_takes_few_rounds(spark, monkeypatch):
+    """Each duty but the first likes a shift best that the one before it gets; the chain is made up for the test."""
+    rounds = []
+    checkpoint = matching.reliable_checkpoint
+    monkeypatch.setattr(matching, "reliable_checkpoint", lambda df: rounds.append(1) or checkpoint(df))
+    at = lambda n: dt.datetime(2019, 4, 1, 8, n)
+    pairs = [(f"o{n:02}", at(0), "N", at(m), at(m + 30), 100 - n - m, 0) for n in range(15) for m in (n - 1, n) if m >= 0]
+    groups = [("N", at(m), at(m + 30), 1, f"E{m:02}") for m in range(15)]
+    shift = "HR_Location string, Shift_Start timestamp_ntz, Shift_End timestamp_ntz"
+    found = matching.best_pairs(
+        spark.createDataFrame(pairs, f"Owner_ID string, Duty_Start timestamp_ntz, {shift}, _overlap long, _apart long"),
+        spark.createDataFrame(groups, f"{shift}, _place int, Shift_ID string"),
+    )
+    assert {(r.Owner_ID, r.Shift_Start) for r in found.collect()} == {(f"o{n:02}", at(n)) for n in range(15)}
+    assert len(rounds) <= 3
