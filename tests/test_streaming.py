@@ -78,3 +78,13 @@ def test_stream_ingest_and_hourly_survive_restart(spark, scratch_dir):
     )
     seven = hourly.where(F.hour("Interval_Start") == 7).first()
     assert seven.Footage_Duration_Within_Interval == 600 + 900
+
+
+def test_ids_already_seen_are_kept_on_disk(spark, scratch_dir):
+    landing, at = os.path.join(scratch_dir, "landing"), lambda name: os.path.join(scratch_dir, name)
+    _land(spark, landing, BATCH_1)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    query = stream.start_clip_ingest(spark, landing, at("clips"), at("checkpoint"))
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
