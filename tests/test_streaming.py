@@ -88,3 +88,12 @@ def test_ids_already_seen_are_kept_on_disk(spark, scratch_dir):
     query.awaitTermination()
     assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
+def test_hourly_footage_keeps_ids_already_seen_on_disk(spark, scratch_dir):
+    landing, at = os.path.join(scratch_dir, "landing"), lambda name: os.path.join(scratch_dir, name)
+    _land(spark, landing, BATCH_1)
+    cohort = spark.createDataFrame([("7000001",)], "Employee_ID string")
+    query = stream.start_hourly_footage(spark, landing, cohort, at("slices"), at("checkpoint"))
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
