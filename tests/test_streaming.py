@@ -97,3 +97,21 @@ def test_hourly_footage_keeps_ids_already_seen_on_disk(spark, scratch_dir):
     query = stream.start_hourly_footage(spark, landing, cohort, at("slices"), at("checkpoint"))
     query.awaitTermination()
     assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+
+
+def test_hourly_footage_state_is_small(spark, scratch_dir):
+    """One ID per cohort clip, in parts for the cores there are rather than for a large shuffle."""
+    landing, at = os.path.join(scratch_dir, "landing"), lambda name: os.path.join(scratch_dir, name)
+    _land(spark, landing, BATCH_1)
+    cohort = spark.createDataFrame([("7000002",)], "Employee_ID string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        query = stream.start_hourly_footage(spark, landing, cohort, at("slices"), at("checkpoint"))
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsUpdated"] == 1
+    assert state["numShufflePartitions"] == 2 * spark.sparkContext.defaultParallelism
