@@ -53,6 +53,11 @@ def test_copies_are_not_sought_before_records_are_dealt_out(spark, name):
     assert len(record) == 2 and "SortAggregate" not in record[1]
 
 
+def test_upload_times_are_read_without_dropping_copies(spark):
+    plan = plan_text(jobs.docked_gap_audit(spark, os.path.join(data_root(), "sf0.001")))
+    assert "Exchange hashpartitioning(clip_id#" not in plan
+
+
 def test_split_needs_no_exchange(spark):
     df = spark.read.parquet(os.path.join(data_root(), "sf0.001", "camera_clips.parquet")).selectExpr(
         "clip_id", "try_cast(substr(created_date_record_start, 1, 19) as timestamp_ntz) s",
@@ -92,8 +97,7 @@ def test_span_gaps_link_cameras_without_gathering_an_employees_hours(spark):
 
 def test_listing_is_shuffled_once_by_range(spark):
     """Positions come from the sorted range partitions; nothing is shuffled by partition number."""
-    from pyspark.sql import functions as F
-
+    
     from clipwatch.operators.ordering import global_position
 
     listed = global_position(spark.range(1000).select((F.col("id") * 7919 % 1000).alias("k")), [F.col("k")])
