@@ -27,6 +27,9 @@ from clipwatch.plans import prepare, reconciliation
 from clipwatch.session import reliable_checkpoint
 from clipwatch.sources.schemas import CLEAN_CLIP_COLUMNS
 
+#: Files per upload day that an export is laid out in.
+FILES_PER_DAY = 16
+
 HOUR = ["Employee_ID", "Camera_Serial_Number", "Interval_Start"]
 
 
@@ -40,10 +43,13 @@ def merge_clips(table_dir: str, raw_batch: DataFrame) -> None:
 
 
 def latest_clips(versions: DataFrame) -> DataFrame:
-    """One row per clip, its latest version."""
+    """One row per clip, its latest version.
+
+    Rows are dealt out by clip first, since a task would have to sort all that it reads to look for versions there.
+    """
     row = F.struct(*(c for c in CLEAN_CLIP_COLUMNS if c != "Clip_ID"))
     newest = F.max_by(row, F.struct("Uploaded_At", "Merged_At")).alias("_row")
-    return versions.groupBy("Clip_ID").agg(newest).select("Clip_ID", "_row.*").select(*CLEAN_CLIP_COLUMNS)
+    return versions.repartition("Clip_ID").groupBy("Clip_ID").agg(newest).select("Clip_ID", "_row.*").select(*CLEAN_CLIP_COLUMNS)
 
 
 def read_clips(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -59,10 +65,12 @@ def compact_clips(spark: SparkSession, table_dir: str, new_dir: str) -> None:
 def merge_clips_by_day(spark: SparkSession, folder: str, raw_clips: DataFrame) -> DataFrame:
     """Merge an export day by day, by date of upload, into a new clip table under ``folder``.
 
-    The export is first laid out by upload day, so that each merge reads only its own day.
+    The export is first laid out by upload day, so that each merge reads only its own day.  Parts of days are dealt out to
+    tasks, which sort what they write by day and would otherwise hold all that they read.
     """
     landing, table_dir = os.path.join(folder, "by_day"), os.path.join(folder, "clips")
-    raw_clips.withColumn("upload_day", F.to_date("uploaded_at")).write.partitionBy("upload_day").parquet(landing)
+    part = F.pmod(F.xxhash64("clip_id"), F.lit(FILES_PER_DAY))
+    raw_clips.withColumn("upload_day", F.to_date("uploaded_at")).repartition("upload_day", part).write.partitionBy("upload_day").parquet(landing)
     merge_clips(table_dir, raw_clips.limit(0))
     landed = spark.read.schema(raw_clips.schema.add("upload_day", "date")).parquet(landing)
     # One row per upload day: bounded by the calendar span, not by the number of clips.

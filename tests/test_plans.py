@@ -4,9 +4,11 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from clipwatch import jobs
 from clipwatch.operators.intervals import split_fixed
+from clipwatch.plans import prepare, uploads
 from tests.conftest import data_root
 
 FORBIDDEN = [
@@ -53,6 +55,13 @@ def test_copies_are_not_sought_before_records_are_dealt_out(spark, name):
     assert len(record) == 2 and "SortAggregate" not in record[1]
 
 
+def test_versions_are_not_sought_before_clips_are_dealt_out(spark):
+    raw = spark.read.parquet(os.path.join(data_root(), "sf0.001", "camera_clips.parquet"))
+    plan = plan_text(uploads.latest_clips(prepare.clean_clips(raw).withColumn("Merged_At", F.lit(1))))
+    by_clip = re.split(r"Exchange hashpartitioning\(Clip_ID#", plan)
+    assert len(by_clip) == 2 and "max_by" not in by_clip[1]
+
+
 def test_upload_times_are_read_without_dropping_copies(spark):
     plan = plan_text(jobs.docked_gap_audit(spark, os.path.join(data_root(), "sf0.001")))
     assert "Exchange hashpartitioning(clip_id#" not in plan
@@ -97,7 +106,8 @@ def test_span_gaps_link_cameras_without_gathering_an_employees_hours(spark):
 
 def test_listing_is_shuffled_once_by_range(spark):
     """Positions come from the sorted range partitions; nothing is shuffled by partition number."""
-    
+    from pyspark.sql import functions as F
+
     from clipwatch.operators.ordering import global_position
 
     listed = global_position(spark.range(1000).select((F.col("id") * 7919 % 1000).alias("k")), [F.col("k")])
