@@ -55,6 +55,11 @@ def test_copies_are_not_sought_before_records_are_dealt_out(spark, name):
     assert len(record) == 2 and "SortAggregate" not in record[1]
 
 
+def test_records_are_sorted_by_hash(spark):
+    plan = plan_text(jobs.prepare_clips(spark, os.path.join(data_root(), "sf0.001")))
+    assert re.search(r"Sort \[_hash#", plan)
+
+
 def test_versions_are_not_sought_before_clips_are_dealt_out(spark):
     raw = spark.read.parquet(os.path.join(data_root(), "sf0.001", "camera_clips.parquet"))
     plan = plan_text(uploads.latest_clips(prepare.clean_clips(raw).withColumn("Merged_At", F.lit(1))))
