@@ -114,8 +114,8 @@ def exact_shift_coverage(cohort_clips: DataFrame, cohort_shifts: DataFrame, cfg:
 def recorded_seconds(clips: DataFrame, shifts: DataFrame, cfg: AuditConfig) -> DataFrame:
     """``Shift_ID``, ``Employee_ID`` and ``Covered_Seconds``, where at least one clip ran inside the shift.
 
-    Clip slices are merged into disjoint islands per (employee, hour); shift slices of the same
-    (employee, hour) are matched to them by an equi-join and the overlaps summed.
+    Clip slices are merged into disjoint islands per (employee, time bucket); shift slices of the same
+    bucket are matched to them by an equi-join and the overlaps summed.
     """
     b = cfg.sweep_bucket_seconds
     clip_slices = seconds_slices(clips, "Clip_Start", "Clip_End", b, ["Employee_ID", "Clip_ID"])

@@ -11,6 +11,7 @@ import pytest
 
 from clipwatch import jobs
 from clipwatch.config import DEFAULT_CONFIG
+from clipwatch.operators.sweep import seconds_slices
 from clipwatch.plans import activity, exact
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -51,3 +52,8 @@ def test_small_buckets_match_reference(spark, name):
     data_dir = os.path.join(data_root(), "odd")
     df, sql = _cases(jobs.analysis(spark, data_dir))[name]
     assert_same(df, data_dir, sql)
+
+
+def test_a_shift_is_swept_in_one_piece(spark):
+    shift = spark.sql("SELECT 'a' AS e, timestamp_ntz'2019-04-02 06:00:00' AS s, timestamp_ntz'2019-04-02 14:00:00' AS t")
+    assert seconds_slices(shift, "s", "t", DEFAULT_CONFIG.sweep_bucket_seconds, ["e"]).count() == 1
