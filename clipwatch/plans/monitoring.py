@@ -26,6 +26,7 @@ from clipwatch.functions.time import epoch_seconds, floor_seconds, from_epoch_se
 from clipwatch.operators.intervals import explode_buckets, overlap_join
 from clipwatch.plans.audit import AUDIT_CTES
 from clipwatch.plans.exact import EXACT_CTES, valid_shifts
+from clipwatch.session import reliable_checkpoint
 
 # Upload delay bands, in hours: [0, 12), [12, 24), [24, 72) and 72 or more.
 UPLOAD_DELAY_BANDS_HOURS = (12, 24, 72)
@@ -126,8 +127,11 @@ def camera_sharing(clean_clips: DataFrame) -> DataFrame:
     clips = clean_clips.where(F.col("Employee_ID").isNotNull() & F.col("Clip_Start").isNotNull()).select(
         "Camera_Serial_Number", "Employee_ID", F.to_date("Clip_Start").alias("Day"), "Duration_Hours"
     )
-    per_wearer = clips.groupBy("Camera_Serial_Number", "Day", "Employee_ID").agg(
-        F.count(F.lit(1)).alias("__clips"), lenient_sum("Duration_Hours").alias("__hours")
+    # Read for days, for cameras and for wearers: without a copy, the export would be cleaned for each.
+    per_wearer = reliable_checkpoint(
+        clips.groupBy("Camera_Serial_Number", "Day", "Employee_ID").agg(
+            F.count(F.lit(1)).alias("__clips"), lenient_sum("Duration_Hours").alias("__hours")
+        )
     )
     per_day = per_wearer.groupBy("Camera_Serial_Number", "Day").agg(
         F.count(F.lit(1)).alias("Employees"),

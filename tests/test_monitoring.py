@@ -75,3 +75,8 @@ def test_camera_sharing_on_built_rows(spark):
         ("A", "2019-04-01"): (2, 2, 3.0, 2, 1, 2, "pool"),
         ("B", "2019-04-03"): (2, 2, 1.0, 3, 1, 2, "changed hands"),
     }
+
+
+def test_camera_sharing_reads_the_export_once(spark):
+    report = jobs.camera_sharing(spark, os.path.join(data_root(), "sf0.001"))
+    assert "camera_clips.parquet" not in report._jdf.queryExecution().executedPlan().toString()
