@@ -42,20 +42,23 @@ def monitor_review_sample(
 
     Every minute of the study window that lies wholly inside a shift of the employee is equally likely
     and drawn once at most.  Minutes are ranked by a hash of seed, employee and minute, so the draw
-    depends on nothing else, and each shift passes on only its own best ones.  An employee with fewer
+    depends on nothing else, and each shift passes on only its own best ones.  No two minutes of an
+    employee have the same hash, so a hash tells which minute it stands for.  An employee with fewer
     minutes gets them all.
     """
     day = lambda date: epoch_seconds(ntz_literal(dt.datetime.combine(date, dt.time())))
     start, end = epoch_seconds("Shift_Start"), epoch_seconds("Shift_End")
     first = F.greatest(floor_seconds(start + F.lit(59), 60), day(cfg.window_start))
     last = F.least(floor_seconds(end, 60), day(cfg.window_end + dt.timedelta(days=1))) - F.lit(60)
-    ranked = F.transform(
-        F.sequence("_first", "_last", F.lit(60).cast("bigint")),
-        lambda m: F.struct(F.xxhash64(F.lit(seed), "Employee_ID", m).alias("rank"), m.alias("minute")),
+    ranks = F.transform(F.sequence("_first", "_last", F.lit(60).cast("bigint")), lambda m: F.xxhash64(F.lit(seed), "Employee_ID", m))
+    best = F.transform(
+        F.slice(F.sort_array("_ranks"), 1, moments),
+        lambda r: F.struct(r.alias("rank"), (F.col("_first") + (F.array_position("_ranks", r) - 1) * 60).alias("minute")),
     )
     drawn = (
         cohort_shifts.where(end > start).select("Employee_ID", first.alias("_first"), last.alias("_last")).where("_first <= _last")
-        .select("Employee_ID", F.explode(F.slice(F.array_sort(ranked), 1, moments)).alias("_moment")).distinct()
+        .select("Employee_ID", "_first", ranks.alias("_ranks"))
+        .select("Employee_ID", F.explode(best).alias("_moment")).distinct()
         .withColumn("_place", F.row_number().over(Window.partitionBy("Employee_ID").orderBy("_moment")))
         .where(F.col("_place") <= moments)
         .select(
@@ -64,6 +67,8 @@ def monitor_review_sample(
             from_epoch_seconds(F.col("_moment.minute")).alias("Moment"),
         )
     )
+    # Few rows, read twice below.
+    drawn = reliable_checkpoint(drawn)
     # Clips and moments meet by hour, so that the clips of a shared login are spread over tasks.
     hour = lambda c: floor_seconds(epoch_seconds(c), 3600)
     clips = cohort_clips.select("Employee_ID", "Clip_ID", "Clip_Start", "Clip_End")

@@ -79,4 +79,9 @@ def test_camera_sharing_on_built_rows(spark):
 
 def test_camera_sharing_reads_the_export_once(spark):
     report = jobs.camera_sharing(spark, os.path.join(data_root(), "sf0.001"))
-    assert "camera_clips.parquet" not in report._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_review_sample_ranks_minutes_once(spark):
+    report = jobs.monitor_review_sample(spark, os.path.join(data_root(), "sf0.001"))
+    assert "xxhash64(1, Employee_ID" not in report._jdf.queryExecution().optimizedPlan().toString()
