@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clipwatch.config import AuditConfig
 from clipwatch.plans import reconciliation
-from clipwatch.plans.registers import CAMERA_CUSTODY_AUDIT_SQL, camera_custody_audit, shift_workers
+from clipwatch.plans.registers import CAMERA_CUSTODY_AUDIT_SQL, judged_clips, shift_workers
 from clipwatch.sources.staging import StageStore
 
 CAUSES = "mismatch_causes"
@@ -19,9 +19,8 @@ CAUSES = "mismatch_causes"
 
 def holder_clips(clips: DataFrame, roster: DataFrame, assignments: DataFrame) -> DataFrame:
     """``clips`` with wrong wearer IDs replaced by the camera's holder."""
-    judged = camera_custody_audit(clips, roster, assignments).select("Clip_ID", "Corrected_ID")
     corrected = F.coalesce("Corrected_ID", "Employee_ID")
-    return clips.join(judged, "Clip_ID", "left").withColumn("Employee_ID", corrected).select(*clips.columns)
+    return judged_clips(clips, roster, assignments).withColumn("Employee_ID", corrected).select(*clips.columns)
 
 
 def attended_shifts(shifts: DataFrame, attendance: DataFrame) -> DataFrame:
@@ -36,10 +35,11 @@ def mismatch_causes(
 ) -> DataFrame:
     """The mismatch report in four versions: ``exported``, ``holders``, ``attendance`` and ``both``.
 
-    The corrected clips and shifts are written to a new run of ``store``, as are the hourly tables,
-    which two versions each read.
+    Clips and shifts are written to a new run of ``store``, as exported and corrected, so that each is
+    worked out once, as are the hourly tables, which two versions each read.
     """
     run = store.new_run(CAUSES)
+    clips, shifts = store.write(clips, CAUSES, run, "clips"), store.write(shifts, CAUSES, run, "shifts")
     held = store.write(holder_clips(clips, roster, assignments), CAUSES, run, "corrected_clips")
     attended = store.write(attended_shifts(shifts, attendance), CAUSES, run, "corrected_shifts")
     of_cohort = lambda rows: rows.join(cohort.select("Employee_ID"), "Employee_ID", "left_semi")

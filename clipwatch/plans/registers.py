@@ -19,7 +19,14 @@ from clipwatch.plans.exact import recorded_seconds, valid_shifts
 
 
 def camera_custody_audit(clips: DataFrame, roster: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Each clip's wearer against the register: ``Holder_ID``, ``Finding`` and ``Corrected_ID``.
+    """Each clip's wearer against the register, see :func:`judged_clips`."""
+    return judged_clips(clips, roster, assignments).where(F.col("Finding").isNotNull()).select(
+        "Clip_ID", "Camera_Serial_Number", "Employee_ID", "Holder_ID", "Finding", "Corrected_ID"
+    )
+
+
+def judged_clips(clips: DataFrame, roster: DataFrame, assignments: DataFrame) -> DataFrame:
+    """``clips`` with ``Holder_ID``, ``Finding`` and ``Corrected_ID`` by the register of cameras.
 
     ``Finding`` is the first that applies: ``no holder`` (nobody known to HR held the camera that day),
     ``as assigned``, ``entry error`` (the wearer ID is missing, unknown or not employed that day),
@@ -60,8 +67,8 @@ def camera_custody_audit(clips: DataFrame, roster: DataFrame, assignments: DataF
     )
     same = (F.col("Camera_Serial_Number") == F.col("_camera")) & day.eqNullSafe(F.col("_day")) & F.col("Employee_ID").eqNullSafe(F.col("_wearer"))
     wrong = F.col("Finding").isin("entry error", "previous holder")
-    return clips.join(judged, same).select(
-        "Clip_ID", "Camera_Serial_Number", "Employee_ID", "Holder_ID", "Finding",
+    return clips.join(judged, same, "left").select(
+        *clips.columns, "Holder_ID", "Finding",
         F.when(wrong, F.col("Holder_ID")).otherwise(F.col("Employee_ID")).alias("Corrected_ID"),
     )
 

@@ -56,3 +56,16 @@ def test_released_tables_give_the_same_mismatch(spark, scratch_dir, sample):
         for column in set(table.columns) & set(release.KINDS):
             assert not given[name].join(table, column, "left_semi").count()
             assert given[name].select(column).distinct().count() == table.select(column).distinct().count()
+
+
+def test_exports_are_cleaned_once_for_the_mismatch_causes(spark, monkeypatch):
+    written = {}
+    write = StageStore.write
+
+    def recorded(store, table, stage, run, name, *args):
+        written[name] = table._jdf.queryExecution().optimizedPlan().toString()
+        return write(store, table, stage, run, name, *args)
+
+    monkeypatch.setattr(StageStore, "write", recorded)
+    jobs.mismatch_causes_run(spark, os.path.join(data_root(), "sf0.001"))
+    assert [name for name, plan in written.items() if "created_date_record_start" in plan] == ["clips"]
