@@ -74,3 +74,10 @@ def test_overview_of_all_reports(spark):
         columns, rows = duck_rows(data_dir, sql)
         assert {c for r, c in found if r == report} == set(columns)
         assert found[report, columns[0]] == len({row[0] for row in rows})
+
+
+def test_an_earlier_state_reads_the_cleaned_tables(spark):
+    full = jobs.analysis(spark, os.path.join(data_root(), "sf0.001"), materialize=True)
+    early = full.uploaded_before(dt.datetime(2019, 4, 15, 6)).cohort_clips()
+    assert 0 < early.count() < full.cohort_clips().count()
+    assert "FileScan" not in early._jdf.queryExecution().executedPlan().toString()
