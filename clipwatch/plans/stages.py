audit_run: profile columns with less memory in each task

Symptom: with little memory, the column profile of the audit spills to disk. Each task keeps every value it has met to count distinct ones, as text and beside the column's name.
Evidence: over 0.10 GB of exports the task that counts distinct values held up to 185 MB, more than any other, and its stage shuffled 274 MB. Most of that were times and clip IDs.
Fix: times are compared as times, columns are told apart by their place, and record IDs are no longer compared, since cleaned tables hold each of them once. Statistics and quantiles no longer turn every value into text.
Effect: at 1 GB of input CPU 3158 -> 1922 s, shuffle 5.21 -> 4.62 GB, spill 1.18 -> 0.00 GB, read 11.51 -> 11.10 GB, longest task 69 -> 17 s, peak JVM execution memory of a task 885 -> 614 MB; at 6 GB of input CPU 18144 -> 10351 s, shuffle 38.21 -> 36.07 GB, spill 8.97 -> 0.00 GB, read 75.35 -> 72.71 GB, longest task 89 -> 24 s, peak JVM execution memory of a task 906 -> 705 MB; with hot keys, at 1 GB of input CPU 3145 -> 2006 s, shuffle 5.16 -> 4.57 GB, spill 1.18 -> 0.00 GB, read 11.25 -> 10.84 GB, longest task 72 -> 17 s, peak JVM execution memory of a task 885 -> 614 MB.

@@ -59,7 +59,7 @@ def run_audit(spark: SparkSession, data_dir: str, store: StageStore, cfg: AuditC
     shifts = store.write(prepare.prepare_shifts(raw.shift_records), AUDIT, rid, "clean_shifts")
     t = replace(raw, camera_clips=clips, shift_records=shifts, cleaned=True)
     store.write(screening.column_profile(clips), AUDIT, rid, "profile_clips")
-    store.write(profile_columns(shifts), AUDIT, rid, "profile_shifts")
+    store.write(profile_columns(shifts, "Shift_ID"), AUDIT, rid, "profile_shifts")
     store.write(profile_columns(prepare.prepare_roster(t.hr_roster)), AUDIT, rid, "profile_roster")
     store.write(audit.eligible_cohort(t, cfg), AUDIT, rid, "cohort")
     store.write(

@@ -122,6 +122,12 @@ def test_listing_is_shuffled_once_by_range(spark):
     assert listed.where("Position != k + 1").count() == 0
 
 
+def test_profile_compares_neither_times_as_text_nor_record_ids(spark):
+    plan = plan_text(jobs.column_profile(spark, os.path.join(data_root(), "sf0.001")))
+    assert not re.search(r"cast\(Clip_Start#\d+ as string\)", plan)
+    assert not re.search(r"__key, Clip_ID#\d+", plan)
+
+
 def test_quantiles_of_a_frequent_value(spark):
     """Nine of ten values are equal; positions between ranks are interpolated."""
     import numpy as np

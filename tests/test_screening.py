@@ -1,5 +1,6 @@
 """Screening and monitoring reports: reference SQL where the result is exact, properties elsewhere."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clipwatch import jobs
 from clipwatch.config import DEFAULT_CONFIG
+from clipwatch.operators.profile import profile_columns
 from clipwatch.plans import screening
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -18,6 +20,20 @@ def test_column_profile_matches_sql(spark, sample):
     assert_same(jobs.column_profile(spark, d), d, screening.COLUMN_PROFILE_SQL)
 
 
+def test_profile_counts_distinct_values_of_every_type(spark):
+    rows = [
+        ("1", "a", 0.0, dt.date(2019, 4, 1), dt.datetime(2019, 4, 1, 8), True),
+        ("2", "", -0.0, dt.date(2019, 4, 1), dt.datetime(2019, 4, 1, 9), True),
+        ("3", "a", 0.0, None, dt.datetime(2019, 4, 1, 9), False),
+        (None, None, None, None, None, None),
+    ]
+    table = spark.createDataFrame(rows, "id string, s string, x double, d date, t timestamp_ntz, b boolean")
+    for record_id in (None, "id"):
+        got = {r.Column: (r.Distinct, r.Missing) for r in profile_columns(table, record_id).collect()}
+        assert got == {"id": (3, 1), "s": (2, 1), "x": (2, 1), "d": (1, 2), "t": (2, 1), "b": (2, 1)}
+    assert profile_columns(table.limit(0), "id").count() == 0
+
+
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 def test_ordered_listing_matches_sql(spark, sample):
     d = os.path.join(data_root(), sample)
